@@ -106,3 +106,39 @@ def map_first_match(df: DataFrame, code: Column, vocabularies: Sequence[DataFram
     return df.withColumn("_fm_code", code).join(
         best.withColumnRenamed("local_code", "_fm_code"), ["_fm_code"], "left"
     ).drop("_fm_code")
+
+
+def concept_lookup_table(concepts: DataFrame, sets: list[str]) -> DataFrame:
+    """(code_set, groupid, local_code) -> smallest cui, for tenant and shared rows."""
+    return one_per_key(concepts.where(F.col("code_set").isin(sets)), ["code_set", "groupid", "local_code"], "cui")
+
+
+def map_codes(df: DataFrame, concepts: DataFrame, codes: dict[str, tuple[str, str]], tenant: str = "groupid") -> DataFrame:
+    """Map several code columns to concepts, each through its own code set.
+
+    ``codes`` maps output column to (source column, code set).  Each column
+    is left-joined to its set's tenant rows and shared (NULL groupid) rows,
+    both reduced to one row per key; a tenant row beats a shared row.  A
+    NULL code gives MISSING and an unknown code UNMAPPED.
+    """
+    dic = concept_lookup_table(concepts, [s for _, s in codes.values()])
+    own = dic.where(F.col("groupid").isNotNull()).select(
+        F.col("code_set").alias("_set"), F.col("groupid").alias(tenant), F.col("local_code").alias("_code"), F.col("cui").alias("_own")
+    )
+    shared = dic.where(F.col("groupid").isNull()).select(
+        F.col("code_set").alias("_set"), F.col("local_code").alias("_code"), F.col("cui").alias("_shared")
+    )
+    out = df
+    for out_col, (src, set_name) in codes.items():
+        o = own.where(F.col("_set") == set_name).drop("_set").withColumnRenamed("_code", src).withColumnRenamed("_own", f"_o_{out_col}")
+        s = shared.where(F.col("_set") == set_name).drop("_set").withColumnRenamed("_code", src).withColumnRenamed(
+            "_shared", f"_s_{out_col}"
+        )
+        out = out.join(o, [tenant, src], "left").join(s, [src], "left")
+        out = out.withColumn(
+            out_col,
+            F.when(F.col(src).isNull(), F.lit(MISSING)).otherwise(
+                F.coalesce(F.col(f"_o_{out_col}"), F.col(f"_s_{out_col}"), F.lit(UNMAPPED))
+            ),
+        ).drop(f"_o_{out_col}", f"_s_{out_col}")
+    return out

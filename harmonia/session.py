@@ -23,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -41,24 +42,58 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
+_LOCAL_FALLBACK: dict[str, str] = {}
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, choosing a local one only if none is set.
+    """The session's shared work folder: ``spark.checkpoint.dir``, chosen locally only if unset.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used
-    as is.  A local scratch folder is created only when the setting is absent,
-    which happens in tests and single-machine runs.
+    as is (its configured value is stable across restarts, which resumable
+    jobs rely on).  A local scratch folder is created only when the setting
+    is absent, as in tests and single-machine runs, and reused for the rest
+    of the process.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="harmonia-ckpt-")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
+    if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_FALLBACK:
+        current = spark.sparkContext.getCheckpointDir()
+        if not current:
+            current = tempfile.mkdtemp(prefix="harmonia-ckpt-")
+            spark.sparkContext.setCheckpointDir(current)
+        _LOCAL_FALLBACK[app] = current
+    return _LOCAL_FALLBACK[app]
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def marker_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a marker written by ``write_marker`` exists (works on any file system Spark reads)."""
+    try:
+        spark.read.text(path).limit(1).collect()
+        return True
+    except Exception as err:  # a missing path surfaces as an analysis error
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return False
+        raise
+
+
+def write_marker(spark: SparkSession, path: str, value: str) -> None:
+    """Write a one-line marker dataset (committed atomically by Spark's file commit protocol)."""
+    spark.createDataFrame([(value,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    if not marker_exists(spark, path):
+        return None
+    rows = spark.read.text(path).collect()
+    return rows[0][0] if rows else None
+
