@@ -6,7 +6,7 @@ so it runs inside whole-stage code generation with no Python in the loop.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VALUE_TYPE = "decimal(38,10)"
@@ -66,8 +66,8 @@ def _bounded_number(num_text: Column) -> Column:
     return F.when(F.length(significant) <= 25, num_text.try_cast(VALUE_TYPE))
 
 
-def inferred_value(text: Column) -> Column:
-    """The numeric value found in a free-text result, or NULL.
+def with_inferred_value(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the numeric value found in the free-text column ``text``, or NULL.
 
     1. Wholly numeric text is that number.
     2. Otherwise lower-case and trim; a void phrase gives NULL and text from
@@ -77,33 +77,55 @@ def inferred_value(text: Column) -> Column:
     4. The first remaining number is the value, unless it stands beside a
        month name or a four-digit number, or follows "at" or "day".
     5. Over 25 significant characters gives NULL.
+
+    The cleaning runs in its own projection and the tests read its result,
+    so each regular expression runs once per row however many tests use it.
     """
-    raw = F.trim(text)
+    raw = F.trim(F.col(text))
     t = F.lower(raw)
-    void = t.rlike(_regex_alt(VOID_PHRASES))
     t = F.regexp_replace(t, f"({_regex_alt(TRAILER_PHRASES)}).*$", "")
     t = F.regexp_replace(t, r"(?<=[0-9]),(?=[0-9])", "")
     t = F.regexp_replace(t, r"10\*[0-9]+/[a-zµ]+", " ")
     t = F.regexp_replace(t, r"[0-9]+\++", " ")
     t = F.regexp_replace(t, r"[<>=≤≥]", " ")
-    is_range = t.rlike(r"[0-9]\s*-\s*[0-9.]")
-    is_date = t.rlike(r"[0-9]{1,4}\s*[/-]\s*[0-9]{1,2}\s*[/-]\s*[0-9]{1,4}") | t.rlike(r"[0-9]+/[0-9]+")
     pattern = rf"^(.*?)(-?(?:{NUMBER}))(.*)$"
-    before = F.regexp_extract(t, pattern, 1)
-    num = F.regexp_extract(t, pattern, 2)
-    after = F.regexp_extract(t, pattern, 3)
+    staged = df.withColumns(
+        {
+            "_lv_raw": raw,
+            "_lv_void": F.lower(raw).rlike(_regex_alt(VOID_PHRASES)),
+            # Text without a digit holds no number: skip the cleaning chain for it.
+            "_lv_t": F.when(raw.rlike("[0-9]"), t).otherwise(F.lit("")),
+        }
+    ).withColumns(
+        {
+            "_lv_shape": F.when(F.col("_lv_t").rlike(r"[0-9]\s*-\s*[0-9.]"), F.lit("range"))
+            .when(
+                F.col("_lv_t").rlike(r"[0-9]{1,4}\s*[/-]\s*[0-9]{1,2}\s*[/-]\s*[0-9]{1,4}") | F.col("_lv_t").rlike(r"[0-9]+/[0-9]+"),
+                F.lit("date"),
+            ),
+        }
+    )
     months = _regex_alt(MONTHS)
-    prev_word = F.regexp_extract(before, r"([a-z]+)\.?\s*$", 1)
-    next_word = F.regexp_extract(after, r"^\s*([a-z]+)", 1)
-    next_is_year = after.rlike(r"^\s*[0-9]{4}(?![0-9])")
+    before = F.regexp_extract(F.col("_lv_t"), pattern, 1)
+    num = F.regexp_extract(F.col("_lv_t"), pattern, 2)
+    after = F.regexp_extract(F.col("_lv_t"), pattern, 3)
+    staged = staged.withColumns({"_lv_before": before, "_lv_num": num, "_lv_after": after})
+    prev_word = F.regexp_extract(F.col("_lv_before"), r"([a-z]+)\.?\s*$", 1)
+    next_word = F.regexp_extract(F.col("_lv_after"), r"^\s*([a-z]+)", 1)
+    next_is_year = F.col("_lv_after").rlike(r"^\s*[0-9]{4}(?![0-9])")
     beside_month = prev_word.rlike(f"^({months})$") | next_word.rlike(f"^({months})$")
     blocked = beside_month | next_is_year | prev_word.isin("at", "day")
     extracted = F.when(
-        ~void & ~is_range & ~is_date & (num != "") & ~blocked,
-        _bounded_number(num),
+        ~F.col("_lv_void") & F.col("_lv_shape").isNull() & (F.col("_lv_num") != "") & ~blocked,
+        _bounded_number(F.col("_lv_num")),
+    )
+    value = (
+        F.when(F.col("_lv_raw").isNull(), F.lit(None).cast(VALUE_TYPE))
+        .when(F.col("_lv_raw").rlike(DECIMAL_TEXT), _bounded_number(F.col("_lv_raw")))
+        .otherwise(extracted)
     )
-    return F.when(raw.isNull(), F.lit(None).cast(VALUE_TYPE)).when(raw.rlike(DECIMAL_TEXT), _bounded_number(raw)).otherwise(
-        extracted
+    return staged.withColumn(out, value).drop(
+        "_lv_raw", "_lv_void", "_lv_t", "_lv_shape", "_lv_before", "_lv_num", "_lv_after"
     )
 
 

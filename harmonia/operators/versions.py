@@ -82,9 +82,16 @@ def survive_fields(
 
     ``newest`` is a sort key (usually ``struct(update_time, fileid)``) whose
     largest value marks the newest version; struct ordering puts NULL parts
-    first, which gives "newest first, NULL times last".  A single
-    aggregation with map-side partial results replaces one window per field.
+    first, which gives "newest first, NULL times last".  Versions tied on
+    ``newest`` resolve to the largest value, so the result is deterministic.
+    A single aggregation with map-side partial results replaces one window
+    per field.
     """
     return df.groupBy(*[_col(k) for k in keys]).agg(
-        *[F.max_by(expr, F.when(expr.isNotNull(), newest)).alias(name) for name, expr in fields.items()]
+        *[newest_non_null(expr, newest).alias(name) for name, expr in fields.items()]
     )
+
+
+def newest_non_null(value: Column, newest: Column) -> Column:
+    """Aggregate: ``value`` from the newest row where it is not NULL (ties: the largest value)."""
+    return F.max_by(value, F.when(value.isNotNull(), F.struct(newest.alias("o"), value.alias("v"))))

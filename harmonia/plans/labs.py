@@ -59,6 +59,7 @@ def lab_results(events: DataFrame, rules: DataFrame) -> DataFrame:
     kept = filter_by_rules(
         current, rules, "LABRESULT", "RESULT_STATUS_EXCLUDE", F.trim(F.col("result_status")), mode="exclude"
     ).where(F.col("result_status").isNull() | (F.trim(F.col("result_status")) != VOID_STATUS))
+    kept = L.with_inferred_value(kept, "result_val", "_inferred")
     text = F.col("result_val")
     out = kept.select(
         F.col("event_id").alias("labresultid"),
@@ -76,7 +77,7 @@ def lab_results(events: DataFrame, rules: DataFrame) -> DataFrame:
         ).alias("normalrange"),
         F.col("result_status").alias("resultstatus"),
         L.numeric_result(text).alias("localresult_numeric"),
-        L.inferred_value(text).alias("localresult_inferred"),
+        F.col("_inferred").alias("localresult_inferred"),
         L.relative_indicator(text).alias("relativeindicator"),
         L.inferred_units(text).alias("localunits_inferred"),
         L.result_type(text).alias("resulttype"),
@@ -93,7 +94,7 @@ def lab_result_versions(events: DataFrame) -> DataFrame:
 def extracted_lab_values(events: DataFrame) -> DataFrame:
     """Each LAB result version with the numeric value read from its text."""
     v = lab_result_versions(events)
-    return v.select("event_id", "updt_dt_tm", "result_val", L.inferred_value(F.col("result_val")).alias("value"))
+    return L.with_inferred_value(v, "result_val", "value").select("event_id", "updt_dt_tm", "result_val", "value")
 
 
 def annotated_lab_results(events: DataFrame) -> DataFrame:
@@ -190,19 +191,28 @@ def converted_lab_units(events: DataFrame, concepts: DataFrame, unit_rules: Data
     tests = lab_test_dictionary(concepts).select(
         F.col("groupid"), F.col("local_code").alias("event_cd"), F.col("cui").alias("test_cui"), F.col("mapped_value").alias("std_unit")
     )
-    rows = current.join(tests, ["groupid", "event_cd"], "left").select(
+    rows = L.with_inferred_value(current.join(tests, ["groupid", "event_cd"], "left"), "result_val", "value").select(
         "event_id",
         "test_cui",
         F.lower(F.trim("result_units")).alias("local_unit"),
         "std_unit",
-        L.inferred_value(F.col("result_val")).alias("value"),
+        "value",
     )
     out = convert_to_standard(rows, "value", "local_unit", "test_cui", "std_unit", unit_rules, "converted")
     return out.select("event_id", "test_cui", "local_unit", "std_unit", "value", "converted")
 
 
+NORMALIZED_LAB_COLUMNS = [
+    "labresultid", "groupid", "patientid", "test_cui", "unit_cui", "mappedunits", "localresult_inferred", "normalizedvalue",
+]
+
+
 def normalized_labs(lab_rows: DataFrame, concepts: DataFrame, unit_rules: DataFrame) -> DataFrame:
-    """Lab results with test and unit concepts and the value in the test's standard unit."""
+    """Lab result rows plus test and unit concepts and the value in the test's standard unit.
+
+    All input columns are kept, so callers that need other lab columns do
+    not join the result back to the lab table.
+    """
     tests = lab_test_dictionary(concepts).select(
         "groupid", F.col("local_code").alias("localcode"), F.col("cui").alias("_test_cui"), F.col("mapped_value").alias("mappedunits")
     )
@@ -219,15 +229,12 @@ def normalized_labs(lab_rows: DataFrame, concepts: DataFrame, unit_rules: DataFr
         rows, "localresult_inferred", "localunits", "_test_cui", "mappedunits", unit_rules, "normalizedvalue"
     )
     return rows.select(
-        "labresultid",
-        "groupid",
-        "patientid",
+        *lab_rows.columns,
         F.coalesce(F.col("_test_cui"), F.lit(UNMAPPED)).alias("test_cui"),
         F.when(F.col("_unit_key").isNull() | (F.col("_unit_key") == ""), F.lit(MISSING))
         .otherwise(F.coalesce(F.col("_unit_cui"), F.lit(UNMAPPED)))
         .alias("unit_cui"),
         "mappedunits",
-        "localresult_inferred",
         "normalizedvalue",
     )
 
@@ -247,9 +254,7 @@ CURRENT_DAILY_COLUMNS = [
 def current_results_daily(lab_rows: DataFrame, concepts: DataFrame, unit_rules: DataFrame) -> DataFrame:
     """Each patient's current result per test and day, in the test's standard unit."""
     norm = normalized_labs(lab_rows.where(F.col("datecollected").isNotNull()), concepts, unit_rules)
-    base = lab_rows.where(F.col("datecollected").isNotNull()).select("labresultid", "client_ds_id", "datecollected")
-    rows = norm.where(F.col("normalizedvalue").isNotNull()).join(base, ["labresultid"])
-    rows = rows.withColumn("result_date", F.to_date("datecollected"))
+    rows = norm.where(F.col("normalizedvalue").isNotNull()).withColumn("result_date", F.to_date("datecollected"))
     best = latest_record(
         rows,
         ["groupid", "client_ds_id", "patientid", "test_cui", "result_date"],
@@ -285,7 +290,7 @@ def lab_unit_conversion(spark: SparkSession, root: str) -> DataFrame:
 
 def normalized_lab_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
-    return normalized_labs(lab_results(s.clinical_events, s.rule_lists), s.concept_map, s.unit_rules)
+    return normalized_labs(lab_results(s.clinical_events, s.rule_lists), s.concept_map, s.unit_rules).select(*NORMALIZED_LAB_COLUMNS)
 
 
 def current_lab_results_by_day(spark: SparkSession, root: str) -> DataFrame:

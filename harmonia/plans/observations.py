@@ -115,7 +115,13 @@ def round_to(x: Column, places: Column, max_places: int = 6) -> Column:
 
 def standardized_observations(events: DataFrame, concepts: DataFrame, unit_rules: DataFrame) -> DataFrame:
     """Observation values standardized by their type's metadata."""
-    obs = observations(events, concepts, keep_meta=True)
+    obs = with_standard_value(observations(events, concepts, keep_meta=True), unit_rules)
+    return obs.select("observationid", "obstype", "localresult", "std_obs_unit", "obsresult")
+
+
+def with_standard_value(obs: DataFrame, unit_rules: DataFrame) -> DataFrame:
+    """Add ``obsresult`` to observation rows that carry their type metadata (``_meta``)."""
+    keep = obs.columns
     obs = with_compound_value(obs, F.col("localcode"), F.col("localresult"), unit_rules)
     meta = F.split(F.col("_meta"), r"\|")
     low, high = F.get(meta, 1).try_cast("decimal(20,6)"), F.get(meta, 2).try_cast("decimal(20,6)")
@@ -148,14 +154,13 @@ def standardized_observations(events: DataFrame, concepts: DataFrame, unit_rules
     converted = converted.cast(L.VALUE_TYPE)
     plausible = F.when((converted >= low) & (converted <= high), converted)
     result = round_to(plausible, places).cast(L.VALUE_TYPE)
-    return obs.select("observationid", "obstype", "localresult", "std_obs_unit", result.alias("obsresult"))
+    return obs.select(*keep, result.alias("obsresult"))
 
 
 def assessment_mart(events: DataFrame, rules: DataFrame, concepts: DataFrame, unit_rules: DataFrame, xwalk: DataFrame) -> DataFrame:
     """Labs and vital observations in one table per master patient."""
-    labs = lab_results(events, rules)
-    codes = normalized_labs(labs, concepts, unit_rules).select("labresultid", "test_cui")
-    lab_rows = labs.join(codes, ["labresultid"]).select(
+    labs = normalized_labs(lab_results(events, rules), concepts, unit_rules)
+    lab_rows = labs.select(
         "groupid", "client_ds_id", "patientid",
         F.lit("LAB").alias("source"),
         F.col("labresultid").alias("resultid"),
@@ -165,9 +170,8 @@ def assessment_mart(events: DataFrame, rules: DataFrame, concepts: DataFrame, un
         F.col("localresult_inferred").alias("numeric_value"),
         F.when(F.col("resulttype").isin("POSITIVE", "NEGATIVE", "MODERATE", "NORMAL"), F.col("resulttype")).alias("qualitative_value"),
     )
-    obs = observations(events, concepts)
-    std = standardized_observations(events, concepts, unit_rules).select("observationid", "obsresult")
-    obs_rows = obs.join(std, ["observationid"]).select(
+    obs = with_standard_value(observations(events, concepts, keep_meta=True), unit_rules)
+    obs_rows = obs.select(
         "groupid", "client_ds_id", "patientid",
         F.lit("OBS").alias("source"),
         F.col("observationid").alias("resultid"),

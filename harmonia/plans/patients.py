@@ -17,7 +17,7 @@ from harmonia.functions import text as T
 from harmonia.functions.hashing import composite_hash, sha256_hex
 from harmonia.operators.conform import conform
 from harmonia.operators.links import master_ids
-from harmonia.operators.versions import latest_record, newest_first, survive_fields
+from harmonia.operators.versions import latest_record, newest_first, newest_non_null, survive_fields
 from harmonia.operators.vocab import code_set, map_codes
 from harmonia.session import ensure_checkpoint_dir, read_marker, write_marker
 from harmonia.sources.tables import Staging
@@ -80,15 +80,13 @@ def patient_rollup(versions: DataFrame, current_fields: dict[str, Column] | None
     """
     order = newest()
     current_fields = dict(current_fields or {})
-    current = F.max_by(F.struct(F.col("active_ind").alias("active_ind"), *[v.alias(k) for k, v in current_fields.items()]), order)
+    current = F.struct(F.col("active_ind").alias("active_ind"), *[v.alias(k) for k, v in current_fields.items()])
     rolled = versions.groupBy(*PATIENT_KEY).agg(
         F.max(is_test_record().cast("int")).alias("_test"),
-        F.max_by(valid_birth_date(F.col("birth_dt_tm")), F.when(valid_birth_date(F.col("birth_dt_tm")).isNotNull(), order)).alias(
-            "dateofbirth"
-        ),
-        F.max_by(F.to_date("deceased_dt_tm"), F.when(F.col("deceased_dt_tm").isNotNull(), order)).alias("dateofdeath"),
-        F.max_by(F.trim("pat_mrn_id"), F.when(F.col("pat_mrn_id").isNotNull(), order)).alias("medicalrecordnumber"),
-        current.alias("_current"),
+        newest_non_null(valid_birth_date(F.col("birth_dt_tm")), order).alias("dateofbirth"),
+        newest_non_null(F.to_date("deceased_dt_tm"), order).alias("dateofdeath"),
+        newest_non_null(F.trim("pat_mrn_id"), order).alias("medicalrecordnumber"),
+        F.max_by(current, F.struct(order.alias("o"), current.alias("v"))).alias("_current"),
     )
     out = rolled.where(F.col("_test") == 0).select(
         "groupid",
@@ -140,7 +138,7 @@ def patient_identifiers(versions: DataFrame) -> DataFrame:
         F.struct(F.lit("MRN").alias("idtype"), F.when(mrn != "", mrn).alias("idvalue")),
     )
     long = versions.select(*PATIENT_KEY, "updt_dt_tm", "fileid", F.inline(ids)).where(F.col("idvalue").isNotNull())
-    out = long.groupBy(*PATIENT_KEY, "idtype").agg(F.max_by("idvalue", newest()).alias("idvalue"))
+    out = long.groupBy(*PATIENT_KEY, "idtype").agg(newest_non_null(F.col("idvalue"), newest()).alias("idvalue"))
     return out.select("groupid", "client_ds_id", F.col("pat_id").alias("patientid"), "idtype", "idvalue")
 
 
@@ -151,7 +149,9 @@ def has_text(c: Column) -> Column:
 def patient_addresses(versions: DataFrame) -> DataFrame:
     """Current address per patient: newest version with a valid ZIP and another address part."""
     ok = T.valid_zip(F.col("zip")) & (has_text(F.col("add_line_1")) | has_text(F.col("city")) | has_text(F.col("state")))
-    best = latest_record(versions.where(ok), PATIENT_KEY, newest_first("updt_dt_tm", "fileid"))
+    # Versions tied on time and file resolve to the largest address, so the choice is repeatable.
+    tie = newest_first(F.trim("add_line_1"), F.trim("city"), T.trim_upper(F.col("state")), F.trim("zip"))
+    best = latest_record(versions.where(ok), PATIENT_KEY, newest_first("updt_dt_tm", "fileid") + tie)
     return best.select(
         "groupid",
         "client_ds_id",
@@ -263,7 +263,7 @@ def patient_mart(versions: DataFrame, xwalk: DataFrame, concepts: DataFrame) ->
         **{src: F.col(src) for src, _ in MART_CODES.values()},
     }
     rolled = linked.groupBy("groupid", "grp_mpi").agg(
-        *[F.max_by(e, F.when(e.isNotNull(), order)).alias(k) for k, e in fields.items()]
+        *[newest_non_null(e, order).alias(k) for k, e in fields.items()]
     ).where(F.col("dateofbirth").isNotNull())
     mapped = map_codes(rolled, concepts, MART_CODES)
     return mapped.select("groupid", "grp_mpi", "dateofbirth", "dateofdeath", *MART_CODES.keys())

@@ -76,20 +76,20 @@ def profile(df: DataFrame, top: int = 5) -> DataFrame:
     return profile_from_counts(value_counts(df), "n", top)
 
 
-def approx_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_profile(df: DataFrame, lg_config_k: int = 14, exact_below: int = 1000) -> DataFrame:
     """Per column: row count, exact non-null count, approximate distinct count.
 
-    One pass computes exact non-null counts and HyperLogLog++ estimates.
-    Columns whose estimate is small are recounted exactly in a second pass
-    that only touches those columns, where partial aggregation keeps the
-    work small; large columns keep the estimate.
+    One pass computes exact non-null counts and a mergeable HLL sketch per
+    column (relative standard error about 0.8% at lg_config_k 14).  Columns
+    whose estimate is small are recounted exactly in a second pass over just
+    those columns, where partial aggregation keeps the work small.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     cols = df.columns
     first = df.agg(
         F.count("*").alias("_rows"),
         *[F.count(F.col(c)).alias(f"nn_{i}") for i, c in enumerate(cols)],
-        *[F.approx_count_distinct(as_text(F.col(c), types[c]), rsd).alias(f"ad_{i}") for i, c in enumerate(cols)],
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(as_text(F.col(c), types[c]), lg_config_k)).alias(f"ad_{i}") for i, c in enumerate(cols)],
     ).collect()[0]
     small = [c for i, c in enumerate(cols) if first[f"ad_{i}"] < exact_below]
     exact = {}

@@ -1,23 +1,37 @@
 """Reference SQL for queries whose result SQL can state, run by DuckDB in tests.
 
-Each ``.sql`` file under ``sql/`` computes one query's output from the
-staging tables, registered as views under their own names.  The files are
+Each ``.sql`` file under ``sql/`` computes one job's output from the staging
+tables, registered as views under their own names.  The files are
 independent formulations of the same rules, used to check the Spark jobs.
 """
 
 from __future__ import annotations
 
+import importlib
 import os
+from collections.abc import Callable
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
-# Query name -> reference SQL file that computes it.
-REFERENCE_FILES: dict[str, str] = {}
+# Query name -> (reference SQL file, job computing it as "module:function").
+REFERENCES: dict[str, tuple[str, str]] = {
+    "build_patient": ("patient_table.sql", "harmonia.plans.patients:patient_table"),
+    "build_patient_detail": ("patient_detail_table.sql", "harmonia.plans.patients:patient_detail_table"),
+    "build_patient_identifier": ("patient_identifier_table.sql", "harmonia.plans.patients:patient_identifier_table"),
+    "build_patient_address": ("patient_address_table.sql", "harmonia.plans.patients:patient_address_table"),
+    "build_patient_contact": ("patient_contact_table.sql", "harmonia.plans.patients:patient_contact_table"),
+}
+
+
+def reference_sql(name: str) -> str:
+    with open(os.path.join(SQL_DIR, REFERENCES[name][0])) as f:
+        return f.read()
+
+
+def reference_job(name: str) -> Callable:
+    module, func = REFERENCES[name][1].split(":")
+    return getattr(importlib.import_module(module), func)
 
 
 def reference_queries() -> dict[str, str]:
-    out = {}
-    for name, fname in REFERENCE_FILES.items():
-        with open(os.path.join(SQL_DIR, fname)) as f:
-            out[name] = f.read()
-    return out
+    return {name: reference_sql(name) for name in REFERENCES}
