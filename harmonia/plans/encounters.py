@@ -164,7 +164,7 @@ def encounter_drgs(visits: DataFrame, concepts: DataFrame) -> DataFrame:
         "update_date",
         "fileid",
     ).where(F.col("type").isin("MS", "APR"))
-    rank = F.struct(F.col("drg_priority").isNotNull(), -F.col("drg_priority"), F.col("update_date"), F.col("fileid"))
+    rank = F.struct(F.col("drg_priority").isNotNull(), -F.col("drg_priority"), F.col("update_date"), F.col("fileid"), F.col("code"))
     picked = rows.groupBy("pat_enc_csn_id").agg(
         F.max_by("code", F.when(F.col("type") == "MS", rank)).alias("ms_drg"),
         F.max_by("code", F.when(F.col("type") == "APR", rank)).alias("apr_drg"),
@@ -271,7 +271,7 @@ def encounter_providers(visits: DataFrame, charges: DataFrame) -> DataFrame:
     visit_roles = cur.select(
         "groupid", "client_ds_id", "pat_enc_csn_id", "pat_id", F.trim("visit_prov_id").alias("providerid"), F.lit("VISIT").alias("providerrole")
     )
-    billing = unreversed_charges(charges.where(F.col("pat_enc_csn_id").isNotNull())).select(
+    billing = unreversed_charges(charges).where(F.col("pat_enc_csn_id").isNotNull()).select(
         "groupid", "client_ds_id", "pat_enc_csn_id", "pat_id", F.trim("billing_prov_id").alias("providerid"), F.lit("BILLING").alias("providerrole")
     )
     rows = visit_roles.unionByName(billing).where(F.col("providerid").isNotNull() & (F.col("providerid") != ""))

@@ -55,7 +55,10 @@ def rx_orders(orders: DataFrame, rules: DataFrame, carry: dict[str, Column] | No
     )
     cur = ranked.where((F.col("_rank") == 1) & (F.col("_ever_excluded") == 0))
     stop = F.coalesce(F.col("discon_time"), F.col("end_date"))
-    stop = F.when(~((F.to_date(stop) == F.lit(OPEN_END).cast("date")) | (stop < F.col("start_date"))), stop)
+    placeholder_or_inverted = F.coalesce(F.to_date(stop) == F.lit(OPEN_END).cast("date"), F.lit(False)) | F.coalesce(
+        stop < F.col("start_date"), F.lit(False)
+    )
+    stop = F.when(~placeholder_or_inverted, stop)
     out = cur.select(
         F.col("order_med_id").alias("rxid"),
         "groupid",

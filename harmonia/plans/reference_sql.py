@@ -20,6 +20,25 @@ REFERENCES: dict[str, tuple[str, str]] = {
     "build_patient_identifier": ("patient_identifier_table.sql", "harmonia.plans.patients:patient_identifier_table"),
     "build_patient_address": ("patient_address_table.sql", "harmonia.plans.patients:patient_address_table"),
     "build_patient_contact": ("patient_contact_table.sql", "harmonia.plans.patients:patient_contact_table"),
+    "build_clinical_encounter": ("clinical_encounter_table.sql", "harmonia.plans.encounters:clinical_encounter_table"),
+    "build_appointment": ("appointment_table.sql", "harmonia.plans.encounters:appointment_table"),
+    "build_appointment_excluded": ("excluded_appointment_table.sql", "harmonia.plans.encounters:excluded_appointment_table"),
+    "build_facility": ("facility_table.sql", "harmonia.plans.encounters:facility_table"),
+    "latest_completed_visit": ("latest_completed_visit_table.sql", "harmonia.plans.encounters:latest_completed_visit_table"),
+    "attach_drgs": ("encounter_drg_table.sql", "harmonia.plans.encounters:encounter_drg_table"),
+    "age_at_visit": ("age_at_visit_table.sql", "harmonia.plans.encounters:age_at_visit_table"),
+    "mask_sensitive_codes": ("masked_discharge_table.sql", "harmonia.plans.encounters:masked_discharge_table"),
+    "link_charges_to_encounters": ("charge_encounter_link_table.sql", "harmonia.plans.encounters:charge_encounter_link_table"),
+    "infer_encounters": ("inferred_encounter_table.sql", "harmonia.plans.encounters:inferred_encounter_table"),
+    "build_encounter_provider": ("encounter_provider_table.sql", "harmonia.plans.encounters:encounter_provider_table"),
+    "build_claim": ("claim_table.sql", "harmonia.plans.claims:claim_table"),
+    "build_procedure": ("procedure_table.sql", "harmonia.plans.claims:procedure_table"),
+    "normalize_procedures": ("normalized_procedure_codes.sql", "harmonia.plans.claims:normalized_procedure_codes"),
+    "build_rx_orders": ("rx_order_table.sql", "harmonia.plans.medications:rx_order_table"),
+    "build_medmapsource": ("drug_code_usage_table.sql", "harmonia.plans.medications:drug_code_usage_table"),
+    "unambiguous_ndc": ("unambiguous_ndc_table.sql", "harmonia.plans.medications:unambiguous_ndc_table"),
+    "flag_active_medications": ("active_medication_flags.sql", "harmonia.plans.medications:active_medication_flags"),
+    "normalize_medications": ("normalized_medication_table.sql", "harmonia.plans.medications:normalized_medication_table"),
 }
 
 
