@@ -39,6 +39,13 @@ REFERENCES: dict[str, tuple[str, str]] = {
     "unambiguous_ndc": ("unambiguous_ndc_table.sql", "harmonia.plans.medications:unambiguous_ndc_table"),
     "flag_active_medications": ("active_medication_flags.sql", "harmonia.plans.medications:active_medication_flags"),
     "normalize_medications": ("normalized_medication_table.sql", "harmonia.plans.medications:normalized_medication_table"),
+    "build_diagnosis": ("diagnosis_table.sql", "harmonia.plans.diagnoses:diagnosis_table"),
+    "normalize_diagnoses": ("normalized_diagnosis_codes.sql", "harmonia.plans.diagnoses:normalized_diagnosis_codes"),
+    "encounter_dx_list": ("encounter_dx_list_table.sql", "harmonia.plans.diagnoses:encounter_dx_list_table"),
+    "build_provider_patient_relation": ("provider_patient_relation_table.sql", "harmonia.plans.relations:provider_patient_relation_table"),
+    "snapshots_to_spans": ("snapshot_span_table.sql", "harmonia.plans.relations:snapshot_span_table"),
+    "merge_spans": ("merged_span_table.sql", "harmonia.plans.relations:merged_span_table"),
+    "pcp_membership_status": ("pcp_membership_table.sql", "harmonia.plans.relations:pcp_membership_table"),
 }
 
 

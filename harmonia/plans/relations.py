@@ -35,7 +35,8 @@ def relationship_spans(changes: DataFrame, rules: DataFrame | None = None) -> Da
         PATIENT_KEY,
         "pcp_prov_id",
         "eff_date",
-        [F.col("eff_date"), F.col("update_date"), F.col("fileid")],
+        # Changes tied on date, update time and file resolve by provider id, so runs are repeatable.
+        [F.col("eff_date"), F.col("update_date"), F.col("fileid"), F.col("pcp_prov_id")],
         closing_value=CLOSING_PROVIDER,
         carry=["pcp_type_c"],
     )
