@@ -46,6 +46,12 @@ REFERENCES: dict[str, tuple[str, str]] = {
     "snapshots_to_spans": ("snapshot_span_table.sql", "harmonia.plans.relations:snapshot_span_table"),
     "merge_spans": ("merged_span_table.sql", "harmonia.plans.relations:merged_span_table"),
     "pcp_membership_status": ("pcp_membership_table.sql", "harmonia.plans.relations:pcp_membership_table"),
+    "hash_identifiers": ("hashed_patient_ids.sql", "harmonia.plans.patients:hashed_patient_ids"),
+    "summarize_patients": ("master_person_summary.sql", "harmonia.plans.patients:master_person_summary"),
+    "generalize_demographics": ("release_demographics.sql", "harmonia.plans.patients:release_demographics"),
+    "mart_patient": ("patient_mart_table.sql", "harmonia.plans.patients:patient_mart_table"),
+    "mart_visit": ("visit_mart_table.sql", "harmonia.plans.encounters:visit_mart_table"),
+    "mart_appointment": ("appointment_mart_table.sql", "harmonia.plans.encounters:appointment_mart_table"),
 }
 
 
