@@ -52,6 +52,13 @@ REFERENCES: dict[str, tuple[str, str]] = {
     "mart_patient": ("patient_mart_table.sql", "harmonia.plans.patients:patient_mart_table"),
     "mart_visit": ("visit_mart_table.sql", "harmonia.plans.encounters:visit_mart_table"),
     "mart_appointment": ("appointment_mart_table.sql", "harmonia.plans.encounters:appointment_mart_table"),
+    "pharmacy_claim_extract": ("pharmacy_claim_table.sql", "harmonia.plans.extracts:pharmacy_claim_table"),
+    "member_identity_extract": ("member_identity_table.sql", "harmonia.plans.extracts:member_identity_table"),
+    "swap_identifiers": ("master_id_orders.sql", "harmonia.plans.medications:master_id_orders"),
+    "restrict_release": ("releasable_order_table.sql", "harmonia.plans.medications:releasable_order_table"),
+    "allowlist_text": ("route_allowlist.sql", "harmonia.plans.medications:route_allowlist"),
+    "suppress_phone_values": ("phone_suppression.sql", "harmonia.plans.medications:phone_suppression"),
+    "extract_doses": ("drug_dose_table.sql", "harmonia.plans.medications:drug_dose_table"),
 }
 
 
