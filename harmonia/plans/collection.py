@@ -13,7 +13,8 @@ import hashlib
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from harmonia.plans import claims, diagnoses, encounters, labs, medications, observations, patients, relations
 from harmonia.session import ensure_checkpoint_dir, read_marker, write_marker
@@ -65,8 +66,12 @@ def build_collection(
         path = f"{out_dir.rstrip('/')}/{name}"
         done = read_marker(spark, _marker(out_dir, name))
         if done is None:
-            build(staging).write.mode("overwrite").parquet(path)
-            done = str(spark.read.parquet(path).count())
+            rows = Observation(name)
+            build(staging).observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+            written, read = rows.get["rows"], spark.read.parquet(path).count()
+            if written != read:
+                raise ValueError(f"{name}: wrote {written} rows but {read} are in {path}")
+            done = str(written)
             write_marker(spark, _marker(out_dir, name), done)
         counts.append((name, int(done)))
     return spark.createDataFrame(counts, "entity string, row_count bigint")

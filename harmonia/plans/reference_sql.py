@@ -59,6 +59,13 @@ REFERENCES: dict[str, tuple[str, str]] = {
     "allowlist_text": ("route_allowlist.sql", "harmonia.plans.medications:route_allowlist"),
     "suppress_phone_values": ("phone_suppression.sql", "harmonia.plans.medications:phone_suppression"),
     "extract_doses": ("drug_dose_table.sql", "harmonia.plans.medications:drug_dose_table"),
+    "mart_procedure": ("procedure_mart_table.sql", "harmonia.plans.claims:procedure_mart_table"),
+    "mart_medication": ("medication_mart_table.sql", "harmonia.plans.medications:medication_mart_table"),
+    "select_increment": ("manifest_increment.sql", "harmonia.plans.feeds:manifest_increment"),
+    "count_tables": ("staging_table_counts.sql", "harmonia.plans.profiling:staging_table_counts"),
+    "top_values": ("top_test_codes.sql", "harmonia.plans.profiling:top_test_codes"),
+    "diff_rows": ("person_version_diff.sql", "harmonia.plans.profiling:person_version_diff"),
+    "reconcile_counts": ("diagnosis_count_reconciliation.sql", "harmonia.plans.profiling:diagnosis_count_reconciliation"),
 }
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
@@ -46,7 +46,7 @@ def read_delimited(
 
 def filter_by_manifest(df: DataFrame, manifest: DataFrame, key: str = "fileid") -> DataFrame:
     """Keep rows whose load file is in the manifest (a semi join; repeats kept)."""
-    return df.join(manifest.select(key).distinct(), [key], "left_semi")
+    return df.join(manifest.select(key).distinct(), [key], "left_semi").select(*df.columns)
 
 
 def select_increment(
@@ -107,8 +107,9 @@ def read_exported(spark: SparkSession, path: str, columns: Sequence[str], sep: s
 def export_verified(df: DataFrame, path: str, fmt: str = "orc") -> tuple[int, int]:
     """Write ``df`` in another columnar format, read it back and fail when row counts differ."""
     spark = df.sparkSession
-    df.write.mode("overwrite").format(fmt).save(path)
-    written = df.count()
+    rows = Observation("written")
+    df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(path)
+    written = rows.get["rows"]
     read = spark.read.format(fmt).load(path).count()
     if written != read:
         raise ValueError(f"export to {path} wrote {written} rows but {read} were read back")
