@@ -66,6 +66,12 @@ REFERENCES: dict[str, tuple[str, str]] = {
     "top_values": ("top_test_codes.sql", "harmonia.plans.profiling:top_test_codes"),
     "diff_rows": ("person_version_diff.sql", "harmonia.plans.profiling:person_version_diff"),
     "reconcile_counts": ("diagnosis_count_reconciliation.sql", "harmonia.plans.profiling:diagnosis_count_reconciliation"),
+    "profile_table": ("person_profile.sql", "harmonia.plans.profiling:person_profile"),
+    "value_deltas": ("visit_value_deltas.sql", "harmonia.plans.profiling:visit_value_deltas"),
+    "compare_profiles": ("visit_profile_comparison.sql", "harmonia.plans.profiling:visit_profile_comparison"),
+    "top_value_overlap": ("visit_top_value_overlap.sql", "harmonia.plans.profiling:visit_top_value_overlap"),
+    "match_rates": ("visit_match_rates.sql", "harmonia.plans.profiling:visit_match_rates"),
+    "dominant_values": ("clinical_event_dominant_values.sql", "harmonia.plans.profiling:clinical_event_dominant_values"),
 }
 
 
