@@ -72,6 +72,12 @@ REFERENCES: dict[str, tuple[str, str]] = {
     "top_value_overlap": ("visit_top_value_overlap.sql", "harmonia.plans.profiling:visit_top_value_overlap"),
     "match_rates": ("visit_match_rates.sql", "harmonia.plans.profiling:visit_match_rates"),
     "dominant_values": ("clinical_event_dominant_values.sql", "harmonia.plans.profiling:clinical_event_dominant_values"),
+    "extract_lab_values": ("lab_value_extraction.sql", "harmonia.plans.labs:lab_value_extraction"),
+    "annotate_lab_results": ("lab_result_annotation.sql", "harmonia.plans.labs:lab_result_annotation"),
+    "build_labresult": ("lab_result_table.sql", "harmonia.plans.labs:lab_result_table"),
+    "convert_units": ("lab_unit_conversion.sql", "harmonia.plans.labs:lab_unit_conversion"),
+    "normalize_labs": ("normalized_lab_table.sql", "harmonia.plans.labs:normalized_lab_table"),
+    "current_lab_results_daily": ("current_lab_results_by_day.sql", "harmonia.plans.labs:current_lab_results_by_day"),
 }
 
 
