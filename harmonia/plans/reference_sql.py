@@ -78,6 +78,12 @@ REFERENCES: dict[str, tuple[str, str]] = {
     "convert_units": ("lab_unit_conversion.sql", "harmonia.plans.labs:lab_unit_conversion"),
     "normalize_labs": ("normalized_lab_table.sql", "harmonia.plans.labs:normalized_lab_table"),
     "current_lab_results_daily": ("current_lab_results_by_day.sql", "harmonia.plans.labs:current_lab_results_by_day"),
+    "merge_patient_increment": ("patient_table.sql", "harmonia.plans.patients:patient_increment_merge"),
+    "stream_latest_results": ("latest_results_from_stream.sql", "harmonia.streaming.latest_results:latest_results_from_stream"),
+    "consolidate_period": ("claims_period.sql", "harmonia.plans.feeds:claims_period"),
+    "drop_null_columns": ("inpatient_visit_null_columns.sql", "harmonia.plans.profiling:inpatient_visit_null_columns"),
+    "build_observation": ("observation_table.sql", "harmonia.plans.observations:observation_table"),
+    "convert_compound_units": ("compound_measurement_table.sql", "harmonia.plans.observations:compound_measurement_table"),
 }
 
 
