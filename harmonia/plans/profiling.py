@@ -213,18 +213,21 @@ def count_tables(spark: SparkSession, root: str, tables: list[str]) -> DataFrame
 
 
 def reconcile_counts(target_name: str, target: DataFrame, sources: list[DataFrame]) -> DataFrame:
-    """Target row count against the sum of its sources, with difference and truncated percent error."""
-    src = None
+    """Target row count against the sum of its sources, with difference and truncated percent error.
+
+    Target and source rows are tagged and counted in one aggregation, so
+    the counts meet without a join.
+    """
+    tagged = target.select(F.lit(0).alias("_side"))
     for s in sources:
-        c = s.agg(F.count("*").alias("n"))
-        src = c if src is None else src.unionByName(c)
-    src_total = src.agg(F.sum("n").cast("bigint").alias("source_count"), F.lit(1).alias("_k"))
-    tgt = target.agg(F.count("*").alias("target_count"), F.lit(1).alias("_k"))
-    j = tgt.join(src_total, ["_k"])
+        tagged = tagged.unionByName(s.select(F.lit(1).alias("_side")))
+    counts = tagged.agg(
+        F.count_if(F.col("_side") == 0).alias("target_count"), F.count_if(F.col("_side") == 1).alias("source_count")
+    )
     diff = F.col("source_count") - F.col("target_count")
     truncated = F.expr("(abs(source_count - target_count) * 10000) div source_count") * F.signum(diff)
     pct = F.when(F.col("source_count") == 0, F.lit(0)).otherwise(truncated.cast("decimal(20,0)") / 100)
-    return j.select(
+    return counts.select(
         F.lit(target_name).alias("target"), "target_count", "source_count", diff.alias("difference"), pct.cast("decimal(10,2)").alias("percent_error")
     )
 
