@@ -352,3 +352,22 @@ def charge_encounter_link_table(spark: SparkSession, root: str) -> DataFrame:
 def encounter_provider_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     return encounter_providers(s.visit_versions, s.charge_lines)
+
+
+def provider_facility_links(visits: DataFrame) -> DataFrame:
+    """Provider-to-facility links from current encounters: where each provider saw patients, and when."""
+    cur = current_visits(visits).select(
+        "groupid", F.trim("visit_prov_id").alias("providerid"), F.trim("department_id").alias("facilityid"), "contact_date", "pat_enc_csn_id"
+    )
+    rows = cur.where(
+        F.col("providerid").isNotNull() & (F.col("providerid") != "") & F.col("facilityid").isNotNull() & (F.col("facilityid") != "")
+    )
+    return rows.groupBy("groupid", "providerid", "facilityid").agg(
+        F.min("contact_date").alias("first_seen"),
+        F.max("contact_date").alias("last_seen"),
+        F.count("pat_enc_csn_id").alias("encounter_count"),
+    )
+
+
+def provider_facility_table(spark: SparkSession, root: str) -> DataFrame:
+    return provider_facility_links(Staging(spark, root).visit_versions)

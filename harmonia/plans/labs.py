@@ -296,3 +296,40 @@ def normalized_lab_table(spark: SparkSession, root: str) -> DataFrame:
 def current_lab_results_by_day(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     return current_results_daily(lab_results(s.clinical_events, s.rule_lists), s.concept_map, s.unit_rules)
+
+
+# Local lab code dictionary ---------------------------------------------------------
+
+
+def lab_code_dictionary(events: DataFrame, rules: DataFrame, concepts: DataFrame) -> DataFrame:
+    """One row per tenant and local lab code seen on current results.
+
+    For each code: how many current results use it, how many carry a
+    readable number, how many distinct units are written, the most common
+    unit (ties by unit), and its test concept and standard unit.  Unit
+    counts are aggregated per (code, unit) first, so a dominant code only
+    adds map-side partial counts.
+    """
+    rows = lab_results(events, rules).withColumn("_unit", F.lower(F.trim(F.col("localunits"))))
+    per_unit = rows.groupBy("groupid", "localcode", "_unit").agg(
+        F.count("*").alias("_n"), F.count("localresult_inferred").alias("_numeric")
+    )
+    per_code = per_unit.groupBy("groupid", "localcode").agg(
+        F.sum("_n").alias("result_count"),
+        F.sum("_numeric").alias("numeric_count"),
+        F.count("_unit").alias("unit_count"),
+        F.max_by("_unit", F.when(F.col("_unit").isNotNull(), F.struct(F.col("_n"), F.col("_unit")))).alias("common_unit"),
+    )
+    tests = lab_test_dictionary(concepts).select(
+        "groupid", F.col("local_code").alias("localcode"), F.col("cui").alias("test_cui"), F.col("mapped_value").alias("std_unit")
+    )
+    out = per_code.join(tests, ["groupid", "localcode"], "left")
+    return out.select(
+        "groupid", "localcode", F.coalesce("test_cui", F.lit(UNMAPPED)).alias("test_cui"), "std_unit",
+        F.col("result_count").cast("bigint"), F.col("numeric_count").cast("bigint"), "unit_count", "common_unit",
+    )
+
+
+def lab_dictionary_table(spark: SparkSession, root: str) -> DataFrame:
+    s = Staging(spark, root)
+    return lab_code_dictionary(s.clinical_events, s.rule_lists, s.concept_map)

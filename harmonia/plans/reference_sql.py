@@ -84,6 +84,8 @@ REFERENCES: dict[str, tuple[str, str]] = {
     "drop_null_columns": ("inpatient_visit_null_columns.sql", "harmonia.plans.profiling:inpatient_visit_null_columns"),
     "build_observation": ("observation_table.sql", "harmonia.plans.observations:observation_table"),
     "convert_compound_units": ("compound_measurement_table.sql", "harmonia.plans.observations:compound_measurement_table"),
+    "build_labmapperdict": ("lab_dictionary_table.sql", "harmonia.plans.labs:lab_dictionary_table"),
+    "build_provider_facility_relation": ("provider_facility_table.sql", "harmonia.plans.encounters:provider_facility_table"),
 }
 
 
