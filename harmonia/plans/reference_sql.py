@@ -84,6 +84,12 @@ REFERENCES: dict[str, tuple[str, str]] = {
     "drop_null_columns": ("inpatient_visit_null_columns.sql", "harmonia.plans.profiling:inpatient_visit_null_columns"),
     "build_observation": ("observation_table.sql", "harmonia.plans.observations:observation_table"),
     "convert_compound_units": ("compound_measurement_table.sql", "harmonia.plans.observations:compound_measurement_table"),
+    "mart_diagnosis": ("diagnosis_mart_table.sql", "harmonia.plans.diagnoses:diagnosis_mart_table"),
+    "prescription_extract": ("prescription_extract_table.sql", "harmonia.plans.medications:prescription_extract_table"),
+    "export_delimited": ("prescription_export_round_trip.sql", "harmonia.plans.feeds:prescription_export_round_trip"),
+    "lab_extract": ("lab_extract_table.sql", "harmonia.plans.extracts:lab_extract_table"),
+    "validate_extract": ("extract_validation_table.sql", "harmonia.plans.extracts:extract_validation_table"),
+    "export_verified": ("lab_result_export_check.sql", "harmonia.plans.feeds:lab_result_export_check"),
     "build_labmapperdict": ("lab_dictionary_table.sql", "harmonia.plans.labs:lab_dictionary_table"),
     "build_provider_facility_relation": ("provider_facility_table.sql", "harmonia.plans.encounters:provider_facility_table"),
 }
