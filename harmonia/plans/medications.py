@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harmonia.functions import codes as C
@@ -11,7 +11,7 @@ from harmonia.functions import text as T
 from harmonia.functions.hashing import sha256_hex
 from harmonia.operators.conform import conform
 from harmonia.operators.links import master_id_or_null, master_ids
-from harmonia.operators.rules import flag_by_rules, rule_values
+from harmonia.operators.rules import filter_by_rules, rule_values
 from harmonia.operators.versions import latest_record, newest_first
 from harmonia.operators.vocab import code_set, one_per_key
 from harmonia.sources.tables import Staging
@@ -44,16 +44,16 @@ def current_orders(orders: DataFrame) -> DataFrame:
 def rx_orders(orders: DataFrame, rules: DataFrame, carry: dict[str, Column] | None = None) -> DataFrame:
     """Current version of each order; orders ever in an excluded status are dropped whole.
 
-    The exclusion flag is a window maximum over the same partitioning as
-    the version ranking, so both run after a single shuffle by order id.
+    The ids of orders with an excluded version are found with a broadcast
+    semi join against the rule list and removed with an anti join, so the
+    version ranking keeps its map-side partial limit and a hot order id is
+    reduced before the shuffle.
     """
-    flagged = flag_by_rules(orders, rules, "RXORDER", "ORDER_STATUS_C_EXCLUDE", F.trim(F.col("order_status_c")), "_excluded")
-    w_all = Window.partitionBy("order_med_id")
-    w_new = w_all.orderBy(*newest_first("update_date", "fileid"))
-    ranked = flagged.withColumns(
-        {"_rank": F.row_number().over(w_new), "_ever_excluded": F.max(F.col("_excluded").cast("int")).over(w_all)}
-    )
-    cur = ranked.where((F.col("_rank") == 1) & (F.col("_ever_excluded") == 0))
+    excluded = filter_by_rules(
+        orders.select("order_med_id", "groupid", "client_ds_id", "order_status_c"),
+        rules, "RXORDER", "ORDER_STATUS_C_EXCLUDE", F.trim(F.col("order_status_c")), mode="include",
+    ).select("order_med_id").distinct()
+    cur = current_orders(orders).join(excluded, ["order_med_id"], "left_anti")
     stop = F.coalesce(F.col("discon_time"), F.col("end_date"))
     placeholder_or_inverted = F.coalesce(F.to_date(stop) == F.lit(OPEN_END).cast("date"), F.lit(False)) | F.coalesce(
         stop < F.col("start_date"), F.lit(False)
