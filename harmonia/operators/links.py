@@ -72,3 +72,59 @@ def join_effective(
 def exclude_matched(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose keys do not occur in ``other``."""
     return df.join(other.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def join_any_key(df: DataFrame, dim: DataFrame, candidates: Sequence[str], dim_key: str, how: str = "left") -> DataFrame:
+    """Join on whichever of several spellings of a key matches.
+
+    The candidate keys are exploded into one equi-joinable column (distinct
+    values only), so the join stays a hash join with no OR condition; a
+    row matching through two spellings of the same dimension row counts
+    once.
+    """
+    keyed = df.withColumn("_any_keys", F.array_distinct(F.array(*[F.col(c) for c in candidates])))
+    exploded = keyed.select("*", F.explode("_any_keys").alias("_any_key"))
+    joined = exploded.join(dim.withColumnRenamed(dim_key, "_any_key"), ["_any_key"], "inner")
+    matched = joined.drop("_any_key", "_any_keys").dropDuplicates()
+    if how == "inner":
+        return matched
+    seen = matched.select(*[F.col(c).alias(f"_m_{c}") for c in df.columns]).distinct()
+    same = None
+    for c in df.columns:
+        cond = df[c].eqNullSafe(seen[f"_m_{c}"])
+        same = cond if same is None else same & cond
+    unmatched = df.join(seen, same, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
+def merge_components(first: DataFrame, second: DataFrame, keys: Sequence[str], a: str, b: str, render) -> DataFrame:
+    """Full outer join of the two halves of a measurement; a missing half counts as 0.
+
+    ``render`` turns the two numbers into the combined value, e.g. weeks and
+    days into '38W2D'.
+    """
+    j = first.select(*keys, F.col(a)).join(second.select(*keys, F.col(b)), list(keys), "full")
+    return j.withColumn("combined", render(F.coalesce(F.col(a), F.lit(0)), F.coalesce(F.col(b), F.lit(0))))
+
+
+def pair_events(df: DataFrame, keys: Sequence[str], element: str, left: str, right: str, value: str) -> DataFrame:
+    """Pair two different elements recorded for the same keys (e.g. patient, encounter and day).
+
+    Each side is reduced to distinct (keys, value) before the equi-join, so
+    a key only pairs its distinct values of each element.
+    """
+    l_ = df.where(F.col(element) == left).select(*keys, F.col(value).alias(f"{left}_value")).distinct()
+    r_ = df.where(F.col(element) == right).select(*keys, F.col(value).alias(f"{right}_value")).distinct()
+    return l_.join(r_, list(keys), "inner")
+
+
+def split_cohort(df: DataFrame, hierarchy: DataFrame, allow: DataFrame | None, key: str = "pat_id", group: str = "group_id") -> DataFrame:
+    """Restrict a shared feed to the patients whose group is on an allow-list; no list keeps all.
+
+    ``hierarchy`` maps ``key`` to ``group`` (e.g. patient to medical group);
+    ``allow`` lists permitted groups.  Implemented as two semi joins.
+    """
+    if allow is None:
+        return df
+    permitted = hierarchy.join(allow.select(group).distinct(), [group], "left_semi").select(key).distinct()
+    return df.join(permitted, [key], "left_semi")
