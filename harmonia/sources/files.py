@@ -58,12 +58,12 @@ def select_increment(
 
 def read_incremental(spark: SparkSession, path: str, start: str, end: str, tenant: str | None = None,
                      dictionary_marker: str = "_ZH_") -> DataFrame:
-    """Rows from files modified in the inclusive UTC range [start, end] whose name holds the tenant id.
+    """Rows from files modified in the inclusive UTC range [start, end] whose path holds the tenant id.
 
-    Dictionary files (names containing ``dictionary_marker``) are always
+    Dictionary files (paths containing ``dictionary_marker``) are always
     taken.  The selection uses Parquet file metadata, so no file is copied.
     """
-    df = spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_modification_time").alias("_mtime"))
+    df = spark.read.parquet(path).select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_modification_time").alias("_mtime"))
     in_range = (F.col("_mtime") >= F.lit(start).cast("timestamp")) & (F.col("_mtime") <= F.lit(end).cast("timestamp"))
     named = F.lit(True) if tenant is None else F.col("_file").contains(tenant)
     keep = F.col("_file").contains(dictionary_marker) | (in_range & named)

@@ -66,3 +66,19 @@ class Staging:
         if name.startswith("_"):
             raise AttributeError(name)
         return self.table(name)
+
+
+def read_tenant_slice(spark: SparkSession, roots: str | Sequence[str], name: str, filters: dict[str, str]) -> DataFrame:
+    """Read a built table for one tenant or source, applying each filter only where its column exists.
+
+    ``filters`` maps a column to a SQL LIKE pattern (e.g. ``{"groupid": "H1%",
+    "datasrc": "ehr%"}``); filters on absent columns are skipped, so one call
+    works across tables with different layouts.  The filters reach the
+    Parquet scan as pushed predicates.
+    """
+    df = read_table(spark, roots, name)
+    present = {c.lower(): c for c in df.columns}
+    for column, pattern in filters.items():
+        if column.lower() in present:
+            df = df.where(df[present[column.lower()]].like(pattern))
+    return df

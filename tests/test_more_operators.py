@@ -76,3 +76,28 @@ def test_clamp_spans(spark):
     parent = spark.createDataFrame([("e", TS(2020, 1, 1), TS(2020, 1, 5))], "enc string, adm timestamp_ntz, dis timestamp_ntz")
     out = sorted((r.s, r.t) for r in spans.clamp_spans(child, parent, "enc", "s", "t", "adm", "dis").collect())
     assert out == [(TS(2020, 1, 1), TS(2020, 1, 3)), (TS(2020, 1, 2), TS(2020, 1, 5)), (TS(2020, 1, 2), TS(2020, 1, 5))]
+
+
+def test_read_tenant_slice_skips_absent_columns(spark, root):
+    from harmonia.sources.tables import read_tenant_slice
+
+    visits = read_tenant_slice(spark, root, "visit_versions", {"groupid": "H1%", "datasrc": "x%"})
+    groups = {r.groupid for r in visits.select("groupid").distinct().collect()}
+    assert groups and all(g.startswith("H1") for g in groups)
+    assert "PushedFilters: [IsNotNull(groupid), StringStartsWith(groupid,H1)]" in visits._jdf.queryExecution().executedPlan().toString()
+
+
+def test_read_incremental_by_file_time_and_tenant(spark):
+    import os
+    import tempfile
+    import time
+
+    from harmonia.sources.files import read_incremental
+
+    base = tempfile.mkdtemp(prefix="increment-test-")
+    for name, v in [("load_H100_a", 1), ("load_H200_b", 2), ("dict_ZH_c", 3)]:
+        spark.createDataFrame([(v,)], "v int").coalesce(1).write.parquet(os.path.join(base, name))
+        for f in os.listdir(os.path.join(base, name)):
+            os.utime(os.path.join(base, name, f), (time.time(), 1_600_000_000 if name.startswith("load_H200") else 1_700_000_000))
+    got = read_incremental(spark, base + "/*", "2023-01-01 00:00:00", "2024-12-31 00:00:00", tenant="H100", dictionary_marker="_ZH_")
+    assert sorted(r.v for r in got.collect()) == [1, 3]
