@@ -9,7 +9,6 @@ are the same.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Callable
 
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from harmonia.plans import claims, diagnoses, encounters, labs, medications, observations, patients, relations
-from harmonia.session import ensure_checkpoint_dir, read_marker, write_marker
+from harmonia.session import read_marker, resumable_dir, write_marker
 from harmonia.sources.tables import Staging
 
 MARKER = "_COMPLETE"
@@ -79,6 +78,4 @@ def build_collection(
 
 def collection_build(spark: SparkSession, root: str) -> DataFrame:
     """Build the whole collection for a staging root into the session's shared work folder."""
-    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    out_dir = f"{ensure_checkpoint_dir(spark).rstrip('/')}/collection-{key}"
-    return build_collection(spark, root, out_dir)
+    return build_collection(spark, root, resumable_dir(spark, "collection", os.path.abspath(root)))

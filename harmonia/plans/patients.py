@@ -8,7 +8,6 @@ shuffles the versions once, with map-side partial aggregation.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from harmonia.operators.conform import conform
 from harmonia.operators.links import master_ids
 from harmonia.operators.versions import latest_record, newest_first, newest_non_null, survive_fields
 from harmonia.operators.vocab import code_set, map_codes
-from harmonia.session import ensure_checkpoint_dir, read_marker, write_marker
+from harmonia.session import read_marker, resumable_dir, write_marker
 from harmonia.sources.tables import Staging
 
 PATIENT_KEY = ["groupid", "client_ds_id", "pat_id"]
@@ -311,8 +310,7 @@ def patient_increment_merge(spark: SparkSession, root: str, split_fileid: int =
     versions = s.person_versions
     base = versions.where(F.col("fileid") < split_fileid)
     delivery = versions.where(F.col("fileid") >= split_fileid)
-    key = hashlib.sha1(str(root).encode()).hexdigest()[:12]
-    table_dir = table_dir or f"{ensure_checkpoint_dir(spark).rstrip('/')}/patient-store-{key}"
+    table_dir = table_dir or resumable_dir(spark, "patient-store", str(root), str(split_fileid))
     if read_marker(spark, _pointer(table_dir)) is None:
         store_patients(spark, table_dir, patients(base), "v-000000")
     return merge_patient_delivery(spark, table_dir, versions, delivery)

@@ -94,6 +94,7 @@ REFERENCES: dict[str, tuple[str, str]] = {
     "mart_assessment": ("assessment_mart_table.sql", "harmonia.plans.observations:assessment_mart_table"),
     "medical_claim_extract": ("medical_claim_table.sql", "harmonia.plans.extracts:medical_claim_table"),
     "inpatient_extract": ("inpatient_extract_table.sql", "harmonia.plans.extracts:inpatient_extract_table"),
+    "build_collection": ("collection_row_counts.sql", "harmonia.plans.collection:collection_build"),
     "build_labmapperdict": ("lab_dictionary_table.sql", "harmonia.plans.labs:lab_dictionary_table"),
     "build_provider_facility_relation": ("provider_facility_table.sql", "harmonia.plans.encounters:provider_facility_table"),
 }

@@ -6,6 +6,7 @@ is a convenience for tests, benchmarks and notebooks.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -97,3 +98,26 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     rows = spark.read.text(path).collect()
     return rows[0][0] if rows else None
 
+
+def code_fingerprint() -> str:
+    """A short hash of this library's source, so resumable outputs of older code are never reused."""
+    package = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(package)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(folder, name), "rb") as f:
+                    digest.update(name.encode())
+                    digest.update(f.read())
+    return digest.hexdigest()[:12]
+
+
+def resumable_dir(spark: SparkSession, name: str, *keys: str) -> str:
+    """A stable folder under the shared work folder for a resumable job.
+
+    The same job over the same inputs and the same library code finds the
+    same folder again after a stop; a code change gets a fresh one.
+    """
+    key = hashlib.sha1("|".join([*keys, code_fingerprint()]).encode()).hexdigest()[:16]
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{key}"
+
