@@ -67,13 +67,18 @@ def diagnoses(dx: DataFrame, concepts: DataFrame, rules: DataFrame) -> DataFrame
     declared = C.declared_dx_type(F.col("code_type"))
     rows = rows.withColumn("codetype", F.when(F.col("_given").isNotNull(), declared).otherwise(F.upper(F.col("_code_system"))))
     rows = with_switch(rows, rules, "DIAGNOSIS", "DUAL_CODE_RULE", "_dual_rule")
-    w = Window.partitionBy("groupid", "client_ds_id", "pat_enc_csn_id", "line")
-    has9 = F.max((F.col("codetype") == "ICD9").cast("int")).over(w) == 1
-    has10 = F.max((F.col("codetype") == "ICD10").cast("int")).over(w) == 1
+    # Which code systems each (tenant, encounter, line) holds: a partial aggregation joined back, so a hot
+    # line is combined map-side and the join can be split by adaptive skew handling.
+    line = ["groupid", "client_ds_id", "pat_enc_csn_id", "line"]
+    systems = rows.groupBy(*line).agg(
+        F.max((F.col("codetype") == "ICD9").cast("int")).alias("_has9"),
+        F.max((F.col("codetype") == "ICD10").cast("int")).alias("_has10"),
+    )
+    rows = rows.join(systems, [rows[c].eqNullSafe(systems[c]) for c in line], "left").select(rows["*"], "_has9", "_has10")
     before = F.coalesce((F.col("dx_date") < F.lit(C.ICD10_CUTOVER).cast("timestamp_ntz")), F.lit(False))
     wrong_side = ((F.col("codetype") == "ICD10") & before) | ((F.col("codetype") == "ICD9") & ~before)
-    drop = (F.upper(F.trim(F.col("_dual_rule"))) == "Y") & has9 & has10 & wrong_side
-    rows = rows.withColumn("_drop", F.coalesce(drop, F.lit(False))).where(~F.col("_drop"))
+    drop = (F.upper(F.trim(F.col("_dual_rule"))) == "Y") & (F.col("_has9") == 1) & (F.col("_has10") == 1) & wrong_side
+    rows = rows.where(~F.coalesce(drop, F.lit(False)))
     out = rows.select(
         "groupid",
         "client_ds_id",

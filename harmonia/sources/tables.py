@@ -40,9 +40,14 @@ def locate_table(roots: str | Sequence[str], name: str) -> str:
     raise FileNotFoundError(f"table {name!r} not found under {list(roots)}")
 
 
-def read_table(spark: SparkSession, roots: str | Sequence[str], name: str) -> DataFrame:
-    """Read one staging table as a DataFrame, merging Parquet schemas across files."""
-    return spark.read.option("mergeSchema", "true").parquet(locate_table(roots, name))
+def read_table(spark: SparkSession, roots: str | Sequence[str], name: str, merge_schema: bool = True) -> DataFrame:
+    """Read one staging table as a DataFrame.
+
+    Deliveries gain columns over time, so Parquet schemas are merged across
+    files by default.  Merging reads every file footer; a table whose files
+    share one schema can skip it with ``merge_schema=False``.
+    """
+    return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(locate_table(roots, name))
 
 
 class Staging:
@@ -52,14 +57,15 @@ class Staging:
     runs, and Catalyst prunes columns and pushes filters into every scan.
     """
 
-    def __init__(self, spark: SparkSession, root: str | Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str | Sequence[str], merge_schema: bool = True):
         self.spark = spark
         self.root = root
+        self.merge_schema = merge_schema
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.root, name)
+            self._tables[name] = read_table(self.spark, self.root, name, self.merge_schema)
         return self._tables[name]
 
     def __getattr__(self, name: str) -> DataFrame:
