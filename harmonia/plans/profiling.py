@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
@@ -23,9 +23,10 @@ from harmonia.sources.tables import Staging, read_table
 def as_text(c: Column, dtype: Ty.DataType) -> Column:
     """A value as text: timestamps 'yyyy-MM-dd HH:mm:ss[.ffffff]', dates 'yyyy-MM-dd', others cast."""
     if isinstance(dtype, (Ty.TimestampType, Ty.TimestampNTZType)):
-        whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-        frac = F.date_format(c, "SSSSSS")
-        return F.when(c.isNull(), F.lit(None).cast("string")).when(frac == "000000", whole).otherwise(F.concat(whole, F.lit("."), frac))
+        # The plain cast drops trailing zeros of the fraction; pad it back to six digits.
+        text = c.cast("string")
+        padded = F.concat(F.substring_index(text, ".", 1), F.lit("."), F.rpad(F.substring_index(text, ".", -1), 6, "0"))
+        return F.when(text.contains("."), padded).otherwise(text)
     if isinstance(dtype, Ty.DateType):
         return F.date_format(c, "yyyy-MM-dd")
     return c.cast("string")
@@ -110,7 +111,11 @@ def _metrics_long(p: DataFrame, name: str) -> DataFrame:
 
 def compare_profiles(baseline: DataFrame, new: DataFrame) -> DataFrame:
     """Metric by metric: new minus baseline and percent change (0.0 when the baseline is 0)."""
-    counts = paired_value_counts(baseline, new)
+    return profile_comparison_from_counts(paired_value_counts(baseline, new))
+
+
+def profile_comparison_from_counts(counts: DataFrame) -> DataFrame:
+    """``compare_profiles`` from already computed paired value counts."""
     b = _metrics_long(profile_from_counts(counts, "baseline_count"), "baseline_value")
     n = _metrics_long(profile_from_counts(counts, "new_count"), "new_value")
     j = b.join(n, ["column_name", "metric"], "full")
@@ -143,7 +148,11 @@ def top_value_overlap(baseline: DataFrame, new: DataFrame, n: int = 10) -> DataF
 
 def value_deltas(baseline: DataFrame, new: DataFrame, min_diff: int = 5) -> DataFrame:
     """(column, value) count differences of at least ``min_diff``, largest first; NULLs group together."""
-    counts = paired_value_counts(baseline, new)
+    return value_deltas_from_counts(paired_value_counts(baseline, new), min_diff)
+
+
+def value_deltas_from_counts(counts: DataFrame, min_diff: int = 5) -> DataFrame:
+    """``value_deltas`` from already computed paired value counts."""
     delta = F.col("new_count") - F.col("baseline_count")
     return (
         counts.withColumn("delta", delta)
@@ -240,17 +249,21 @@ def reconcile_builds(builds_a: dict[str, DataFrame], builds_b: dict[str, DataFra
     """
     spark = next(iter(builds_b.values())).sparkSession
     summary = []
+
+    def save(df: DataFrame, name: str, report: str) -> str:
+        path = os.path.join(out_dir, name, report)
+        rows = Observation(f"{name}-{report}")
+        df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        summary.append((name, report, rows.get["rows"], path))
+        return path
+
     for name in sorted(set(builds_a) & set(builds_b)):
         a, b = builds_a[name], builds_b[name]
-        reports = {
-            "profile_comparison": compare_profiles(a, b),
-            "value_deltas": value_deltas(a, b),
-            "row_diff": diff_rows(a, b),
-        }
-        for report, df in reports.items():
-            path = os.path.join(out_dir, name, report)
-            df.write.mode("overwrite").parquet(path)
-            summary.append((name, report, spark.read.parquet(path).count(), path))
+        # The paired value counts feed two reports; they are written once and read back, which also cuts lineage.
+        counts = spark.read.parquet(save(paired_value_counts(a, b), name, "value_counts"))
+        save(profile_comparison_from_counts(counts), name, "profile_comparison")
+        save(value_deltas_from_counts(counts), name, "value_deltas")
+        save(diff_rows(a, b), name, "row_diff")
     return spark.createDataFrame(summary, "table_name string, report string, row_count bigint, path string")
 
 
