@@ -126,3 +126,10 @@ def test_masked_extracts_hold_no_raw_patient_ids(spark, root):
         values = {r[0] for r in extract.select(column).distinct().collect()}
         assert not values & raw
         assert all(v is None or len(v) == 64 for v in values)
+
+
+def test_scans_prune_columns_and_push_filters(spark, root):
+    plan = labs.lab_result_table(spark, root)._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.split("\n") if "FileScan parquet" in line and "event_class" in line][0]
+    assert "EqualTo(event_class,LAB)" in scan
+    assert "parent_event_id" not in scan and "valid_until_dt_tm" not in scan
