@@ -20,10 +20,3 @@ def spark():
 @pytest.fixture(scope="session")
 def root():
     return data_root("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_root():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "..", "odd") if not os.path.isdir(
-        os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    ) else os.path.join(os.environ["TEST_DATA_DIR"], "odd")

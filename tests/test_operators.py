@@ -1,7 +1,6 @@
 """Edge cases of the reusable operators, on small tables built here."""
 
 import datetime as dt
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -126,4 +125,3 @@ def test_spans_have_no_unpartitioned_window(spark):
     rows = spark.createDataFrame([("p", D(2020, 1, 1), D(2020, 1, 2))], "pat string, s date, e date")
     plan = S.merge_spans(rows, ["pat"], "s", "e")._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
-    assert Decimal("1") == Decimal(1)
