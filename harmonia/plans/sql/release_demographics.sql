@@ -9,7 +9,8 @@ WITH v AS (
     max(CASE WHEN starts_with(lower(trim(name_last)), 'zz') OR (lower(trim(name_first)) = 'test' AND lower(trim(name_last)) = 'patient')
              OR upper(trim(test_yn)) = 'Y' THEN 1 ELSE 0 END) AS is_test,
     arg_max(dob, (o, dob)) FILTER (WHERE dob IS NOT NULL) AS dateofbirth,
-    arg_max({'a': active_ind, 's': sex_cd, 'z': zip, 't': state}, (o, {'a': active_ind, 's': sex_cd, 'z': zip, 't': state})) AS cur
+    arg_max({'a': active_ind, 's': sex_cd, 'z': zip, 't': state},
+            (o, {'a': active_ind, 's': coalesce(sex_cd, ''), 'z': coalesce(zip, ''), 't': coalesce(state, '')})) AS cur
   FROM v GROUP BY ALL
 ), states AS (SELECT DISTINCT local_code FROM concept_map WHERE code_set = 'STATE')
 SELECT groupid, client_ds_id, pat_id AS patientid,
