@@ -125,3 +125,29 @@ def test_spans_have_no_unpartitioned_window(spark):
     rows = spark.createDataFrame([("p", D(2020, 1, 1), D(2020, 1, 2))], "pat string, s date, e date")
     plan = S.merge_spans(rows, ["pat"], "s", "e")._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+def test_span_operators_split_a_hot_key_and_match_plain_windows(spark):
+    from pyspark.sql import Window
+
+    # One patient holds almost every row; the range partitioning must cut it into ordered pieces.
+    rows = spark.range(0, 3000).select(
+        F.when(F.col("id") < 2990, F.lit("hot")).otherwise(F.concat(F.lit("p"), (F.col("id") % 5).cast("string"))).alias("pat"),
+        F.date_add(F.lit("2000-01-01").cast("date"), (F.col("id") * 3).cast("int")).alias("d"),
+        F.col("id").alias("o"),
+        F.concat(F.lit("V"), ((F.col("id") / 7).cast("int") % 4).cast("string")).alias("prov"),
+    )
+    order = [F.col("d"), F.col("o")]
+    pieces = S._pieces(rows, ["pat"], order, 8).where(F.col("pat") == "hot").select("_piece").distinct().count()
+    assert pieces > 1
+    got = S.with_adjacent(rows, ["pat"], order, previous=["prov"], following=["d"], parts=8)
+    w = Window.partitionBy("pat").orderBy(*order)
+    want = rows.select("*", F.lag("prov").over(w).alias("_prev_prov"), F.lead("d").over(w).alias("_next_d"))
+    assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
+    flags = rows.withColumn("x", (F.col("o") % 3).cast("int"))
+    summed = S.with_running(flags, ["pat"], order, "x", "run", parts=8)
+    want_sum = flags.withColumn("run", F.sum("x").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    assert sorted(summed.select(*want_sum.columns).collect()) == sorted(want_sum.collect())
+    maxed = S.with_running(flags, ["pat"], order, "x", "run", how="max", exclusive=True, parts=8)
+    want_max = flags.withColumn("run", F.max("x").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    assert sorted(maxed.select(*want_max.columns).collect()) == sorted(want_max.collect())
