@@ -192,8 +192,10 @@ def match_rates(baseline: DataFrame, new: DataFrame) -> DataFrame:
 def dominant_values(df: DataFrame, support: float = 0.9) -> DataFrame:
     """Values filling at least ``support`` of their column (NULL included)."""
     counts = value_counts(df)
-    total = df.count()
-    return counts.select("column_name", "value", (F.col("n") / F.lit(total)).alias("share")).where(F.col("share") >= support)
+    # Every column's counts add up to the row count, so the total comes from the counts, not a second scan.
+    totals = counts.groupBy("column_name").agg(F.sum("n").alias("_total"))
+    shares = counts.join(totals, ["column_name"]).select("column_name", "value", (F.col("n") / F.col("_total")).alias("share"))
+    return shares.where(F.col("share") >= support)
 
 
 def top_values(df: DataFrame, column: str, n: int = 10) -> DataFrame:
