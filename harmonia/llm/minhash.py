@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harmonia.llm.components import connected_components
@@ -161,43 +161,41 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", lea
 
     Documents are linked when the weighted Jaccard similarity of their
     five-word shingles is at least ``least``; groups are what links connect.
-    Texts that share a band of the signature are candidates.  In each band
-    group all are compared with one of them; those that are not similar to it
-    are compared with eight others, then 64, until none is left, so large
-    groups of copies need few comparisons and no candidate is dropped.  Texts
-    that are NULL or have no word form groups of their own.
+    Texts that share a band of the signature are candidates.  In each band all
+    are first compared with the one that shares most bands with others, which
+    settles groups of copies.  Then every candidate pair that is not connected
+    yet is compared, so no link is lost.  Texts that are NULL or have no word
+    form groups of their own.
     """
     docs = docs.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     signed = stored(signature_table(docs, "id", "text").withColumn("key", F.md5("signature")), "signatures")
     # Equal signatures are one class, represented by its smallest id.
     classes = stored(signed.groupBy("key").agg(F.min("id").alias("id"), F.first("signature").alias("signature"), F.first("bands").alias("bands")), "classes")
     members = classes.select("id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    left = stored(members.join(shared, "band"), "band-members")
-    links, centres = None, 1
-    while not left.isEmpty():
-        turn = F.xxhash64("id", "band", F.lit(centres))
-        if centres == 1:
-            chosen = left.groupBy("band").agg(F.min_by("id", turn).alias("centre"))
-        else:
-            order = F.row_number().over(Window.partitionBy("band").orderBy(turn, "id"))
-            chosen = left.withColumn("n", order).where(F.col("n") <= centres).select("band", F.col("id").alias("centre"))
-        met = stored(left.join(chosen, "band").where("id <> centre").select("band", "id", "centre"), "band-pairs")
-        pairs = met.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-        found = stored(similar_pairs(pairs, classes, docs, least), "similar-pairs")
-        links = found if links is None else links.unionByName(found)
-        # Members similar to a centre, and the centres, are done in this band.
-        linked = met.join(found, (F.least("id", "centre") == F.col("a")) & (F.greatest("id", "centre") == F.col("b"))).select("band", "id")
-        done = linked.unionByName(chosen.select("band", F.col("centre").alias("id")))
-        rest = left.join(done.distinct(), ["band", "id"], "left_anti")
-        more = rest.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-        left, centres = stored(rest.join(more, "band"), "band-members"), centres * 8
-    groups = signed.join(classes.select("key", F.col("id").alias("first")), "key").select("id", "first")
-    if links is not None:
-        groups = groups.join(connected_components(links).toDF("first", "component"), "first", "left").select("id", F.coalesce("component", "first").alias("first"))
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(shared, "band"), "band-members")
+
+    reach = members.groupBy("id").agg(F.sum("n").alias("reach"))
+    centres = members.join(reach, "id").groupBy("band").agg(F.max_by("id", F.struct("reach", "id")).alias("centre"))
+    pairs = members.join(centres, "band").where("id <> centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+    links = stored(similar_pairs(pairs, classes, docs, least), "similar-pairs")
+
+    groups = connected_components(links)
+    placed = members.select("band", "id").join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+    parts = placed.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("main"))
+    open_bands = stored(placed.join(parts.where("parts > 1"), "band"), "open-bands")
+    # One side of each open pair lies outside the largest group of its band.
+    outside = open_bands.where("component <> main").select("band", F.col("id").alias("x"), F.col("component").alias("of_x"))
+    pairs = outside.join(open_bands, "band").where("component <> of_x").select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
+    more = stored(similar_pairs(pairs, classes, docs, least), "similar-pairs")
+    if not more.isEmpty():
+        groups = connected_components(links.unionByName(more))
+
+    firsts = signed.join(classes.select("key", F.col("id").alias("first")), "key").select("id", "first")
+    placed = firsts.join(groups.toDF("first", "component"), "first", "left").select("id", F.coalesce("component", "first").alias("first"))
     # An id that several rows have belongs to one group.
-    least_of = groups.groupBy("id").agg(F.min("first").alias("class_id"))
-    return docs.select("id").distinct().join(least_of, "id", "left").select(F.col("id").alias("id"), F.coalesce("class_id", "id").alias("class_id"))
+    least_of = placed.groupBy("id").agg(F.min("first").alias("class_id"))
+    return docs.select("id").distinct().join(least_of, "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id"))
 
 
 def keep_one_of_each(docs: DataFrame, id: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
