@@ -100,7 +100,7 @@ def with_inferred_value(df: DataFrame, text: str, out: str) -> DataFrame:
         {
             "_lv_shape": F.when(F.col("_lv_t").rlike(r"[0-9]\s*-\s*[0-9.]"), F.lit("range"))
             .when(
-                F.col("_lv_t").rlike(r"[0-9]{1,4}\s*[/-]\s*[0-9]{1,2}\s*[/-]\s*[0-9]{1,4}") | F.col("_lv_t").rlike(r"[0-9]+/[0-9]+"),
+                F.col("_lv_t").rlike(r"[0-9]{1,4}\s*[/-]\s*[0-9]{1,2}\s*[/-]\s*[0-9]{1,4}") | F.col("_lv_t").rlike(r"[0-9]+/[0-9]+/[0-9]+"),
                 F.lit("date"),
             ),
         }

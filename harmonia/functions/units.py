@@ -12,8 +12,11 @@ FUNCTIONS = ["LINEAR", "LOG10", "LOG2", "F_TO_C", "F_TO_C_GE60"]
 
 
 def scaled(value: Column, factor: Column) -> Column:
-    """value × factor in exact decimal arithmetic (11 decimals kept before final rounding)."""
-    return value.cast("decimal(28,10)") * factor.cast("decimal(16,8)")
+    """value × factor in exact decimal arithmetic (11 decimals kept before final rounding).
+
+    A value with more than 18 digits before the point is no measurement and gives NULL.
+    """
+    return F.try_multiply(value.try_cast("decimal(28,10)"), factor.try_cast("decimal(16,8)"))
 
 
 def apply_function(x: Column, function: Column) -> Column:
@@ -26,14 +29,14 @@ def apply_function(x: Column, function: Column) -> Column:
     fn = F.upper(F.trim(function))
     f_to_c = (x - F.lit(32)) * F.lit(5) / F.lit(9)
     converted = (
-        F.when(fn == "LOG10", F.round(F.log10(x.cast("double")), 10).cast(VALUE_TYPE))
-        .when(fn == "LOG2", F.round(F.log2(x.cast("double")), 10).cast(VALUE_TYPE))
-        .when(fn == "F_TO_C", f_to_c.cast(VALUE_TYPE))
-        .when(fn == "F_TO_C_GE60", F.when(x >= 60, f_to_c).otherwise(x).cast(VALUE_TYPE))
-        .otherwise(x.cast(VALUE_TYPE))
+        F.when(fn == "LOG10", F.round(F.log10(x.cast("double")), 10).try_cast(VALUE_TYPE))
+        .when(fn == "LOG2", F.round(F.log2(x.cast("double")), 10).try_cast(VALUE_TYPE))
+        .when(fn == "F_TO_C", f_to_c.try_cast(VALUE_TYPE))
+        .when(fn == "F_TO_C_GE60", F.when(x >= 60, f_to_c).otherwise(x).try_cast(VALUE_TYPE))
+        .otherwise(x.try_cast(VALUE_TYPE))
     )
-    return F.when(x.isNull(), F.lit(None).cast(VALUE_TYPE)).when(x == 0, x.cast(VALUE_TYPE)).otherwise(converted)
+    return F.when(x.isNull(), F.lit(None).cast(VALUE_TYPE)).when(x == 0, x.try_cast(VALUE_TYPE)).otherwise(converted)
 
 
 def round_half_up(x: Column, places: int) -> Column:
-    return F.round(x, places).cast(VALUE_TYPE)
+    return F.round(x, places).try_cast(VALUE_TYPE)

@@ -9,7 +9,6 @@ are the same.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -78,4 +77,4 @@ def build_collection(
 
 def collection_build(spark: SparkSession, root: str) -> DataFrame:
     """Build the whole collection for a staging root into the session's shared work folder."""
-    return build_collection(spark, root, resumable_dir(spark, "collection", os.path.abspath(root)))
+    return build_collection(spark, root, resumable_dir(spark, "collection", root))

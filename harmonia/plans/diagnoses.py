@@ -10,6 +10,7 @@ from harmonia.operators.conform import conform
 from harmonia.operators.links import master_ids
 from harmonia.operators.rules import filter_by_rules, with_switch
 from harmonia.operators.vocab import code_set
+from harmonia.sources.delivery import writes_table
 from harmonia.sources.tables import Staging
 
 DIAGNOSIS_COLUMNS = [
@@ -35,7 +36,8 @@ def resolve_local_codes(dx: DataFrame, concepts: DataFrame) -> DataFrame:
     code = F.upper(F.trim(F.col("dx_code")))
     rows = dx.withColumn("_given", F.when(code != "", code)).withColumn("_day", F.to_date("dx_date"))
     need = rows.where(F.col("_given").isNull() & F.col("dx_id").isNotNull()).select("dx_id", "_day").distinct()
-    hist = code_set(concepts, "EDG_HISTORY").select(
+    # An entry without a mapped code must not hide one that has it.
+    hist = code_set(concepts, "EDG_HISTORY").where(F.col("mapped_value").isNotNull()).select(
         F.col("local_code").alias("_h_id"), "eff_start", "eff_end", "mapped_value", "description"
     )
     within = (F.col("_day") >= F.col("eff_start")) & (F.col("eff_end").isNull() | (F.col("_day") <= F.col("eff_end")))
@@ -46,6 +48,7 @@ def resolve_local_codes(dx: DataFrame, concepts: DataFrame) -> DataFrame:
     )
     current = (
         code_set(concepts, "EDG_CURRENT")
+        .where(F.col("mapped_value").isNotNull())
         .groupBy(F.col("local_code").alias("dx_id"))
         .agg(F.min(F.struct("mapped_value", "description")).alias("_cur"))
     )
@@ -192,6 +195,7 @@ def top_codes_per_encounter(
 # Jobs over a staging root --------------------------------------------------------
 
 
+@writes_table
 def diagnosis_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     return diagnoses(s.dx_events, s.concept_map, s.rule_lists)
@@ -202,6 +206,7 @@ def normalized_diagnosis_codes(spark: SparkSession, root: str) -> DataFrame:
     return normalized_diagnoses(s.dx_events, s.concept_map)
 
 
+@writes_table
 def diagnosis_mart_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     return diagnosis_mart(diagnoses(s.dx_events, s.concept_map, s.rule_lists), s.patient_xwalk, s.concept_map)

@@ -16,6 +16,7 @@ from harmonia.operators.rules import filter_by_rules, flag_by_rules
 from harmonia.operators.versions import latest_record, newest_first
 from harmonia.operators.vocab import code_set, map_codes, one_per_key
 from harmonia.plans.patients import patients
+from harmonia.sources.delivery import writes_table
 from harmonia.sources.tables import Staging
 
 ENCOUNTER_COLUMNS = [
@@ -291,21 +292,25 @@ def encounter_providers(visits: DataFrame, charges: DataFrame) -> DataFrame:
 # Jobs over a staging root --------------------------------------------------------
 
 
+@writes_table
 def clinical_encounter_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     return clinical_encounters(s.visit_versions, s.rule_lists)
 
 
+@writes_table
 def appointment_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     return appointments(s.visit_versions, s.rule_lists)
 
 
+@writes_table
 def excluded_appointment_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     return excluded_appointments(s.visit_versions, s.rule_lists)
 
 
+@writes_table
 def facility_table(spark: SparkSession, root: str) -> DataFrame:
     return facilities(Staging(spark, root).visit_versions)
 
@@ -329,11 +334,13 @@ def age_at_visit_table(spark: SparkSession, root: str) -> DataFrame:
     return ages_at_visit(s.visit_versions, s.person_versions)
 
 
+@writes_table
 def visit_mart_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     return visit_mart(clinical_encounters(s.visit_versions, s.rule_lists), s.patient_xwalk, s.concept_map)
 
 
+@writes_table
 def appointment_mart_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     return appointment_mart(appointments(s.visit_versions, s.rule_lists), s.patient_xwalk)
@@ -349,6 +356,7 @@ def charge_encounter_link_table(spark: SparkSession, root: str) -> DataFrame:
     return charge_encounter_links(s.charge_lines, s.visit_versions)
 
 
+@writes_table
 def encounter_provider_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     return encounter_providers(s.visit_versions, s.charge_lines)

@@ -19,6 +19,7 @@ from harmonia.operators.conform import conform, stamp_tenant
 from harmonia.operators.rules import filter_by_rules
 from harmonia.operators.versions import latest_record, newest_first
 from harmonia.operators.vocab import MISSING, UNMAPPED, code_set, one_per_key
+from harmonia.sources.delivery import writes_table
 from harmonia.sources.tables import Staging
 
 LAB_RESULT_COLUMNS = [
@@ -270,6 +271,7 @@ def current_results_daily(lab_rows: DataFrame, concepts: DataFrame, unit_rules:
 # Jobs over a staging root --------------------------------------------------------
 
 
+@writes_table
 def lab_result_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     return lab_results(s.clinical_events, s.rule_lists)
@@ -288,6 +290,7 @@ def lab_unit_conversion(spark: SparkSession, root: str) -> DataFrame:
     return converted_lab_units(s.clinical_events, s.concept_map, s.unit_rules)
 
 
+@writes_table
 def normalized_lab_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     return normalized_labs(lab_results(s.clinical_events, s.rule_lists), s.concept_map, s.unit_rules).select(*NORMALIZED_LAB_COLUMNS)

@@ -14,6 +14,7 @@ from harmonia.operators.links import master_id_or_null, master_ids
 from harmonia.operators.rules import filter_by_rules, rule_values
 from harmonia.operators.versions import latest_record, newest_first
 from harmonia.operators.vocab import code_set, one_per_key
+from harmonia.sources.delivery import exports_text, writes_table
 from harmonia.sources.tables import Staging
 
 RX_ORDER_COLUMNS = [
@@ -157,7 +158,7 @@ def unambiguous_ndcs(orders: DataFrame) -> DataFrame:
 
 
 # Strength written in a drug name: a number followed by one of these units.
-STRENGTH_UNITS = ["MCG", "MG", "ML", "UNIT", "G"]
+STRENGTH_UNITS = ["MCG", "MG", "ML", "UNITS?", "G"]
 
 
 def drug_doses(orders: DataFrame) -> DataFrame:
@@ -166,7 +167,7 @@ def drug_doses(orders: DataFrame) -> DataFrame:
     name = F.upper(F.col("med_name"))
     pattern = r"([0-9]+(?:\.[0-9]+)?)\s*(" + "|".join(STRENGTH_UNITS) + r")(?![A-Z])"
     num = F.regexp_extract(name, pattern, 1)
-    unit = F.regexp_extract(name, pattern, 2)
+    unit = F.regexp_replace(F.regexp_extract(name, pattern, 2), "S$", "")
     strength = F.when(num != "", num.try_cast(L.VALUE_TYPE))
     dose = L.numeric_result(F.col("dose"))
     total = F.bround(dose * strength, 2).cast(L.VALUE_TYPE)
@@ -279,6 +280,7 @@ def prescription_extract(orders: DataFrame, rules: DataFrame, concepts: DataFram
 # Jobs over a staging root --------------------------------------------------------
 
 
+@writes_table
 def rx_order_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     return rx_orders(s.med_orders, s.rule_lists)
@@ -294,6 +296,7 @@ def active_medication_flags(spark: SparkSession, root: str, as_of: str = "2024-1
     return active_medications(s.med_orders, s.concept_map, as_of)
 
 
+@writes_table
 def drug_code_usage_table(spark: SparkSession, root: str) -> DataFrame:
     return drug_code_usage(Staging(spark, root).med_orders)
 
@@ -325,11 +328,13 @@ def master_id_orders(spark: SparkSession, root: str) -> DataFrame:
     return swapped_identifiers(s.med_orders, s.rule_lists, s.patient_xwalk)
 
 
+@writes_table
 def medication_mart_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     return medication_mart(s.med_orders, s.rule_lists, s.concept_map, s.patient_xwalk)
 
 
+@exports_text
 def prescription_extract_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     return prescription_extract(s.med_orders, s.rule_lists, s.concept_map, s.patient_xwalk)

@@ -10,6 +10,7 @@ from harmonia.functions.units import apply_function, scaled
 from harmonia.operators.links import master_ids
 from harmonia.operators.vocab import code_set, one_per_key
 from harmonia.plans.labs import current_events, lab_results, normalized_labs, resolved_unit_rules
+from harmonia.sources.delivery import writes_table
 from harmonia.sources.tables import Staging
 
 VOID_STATUSES = ["In Error", "Canceled"]
@@ -191,6 +192,7 @@ def assessment_mart(events: DataFrame, rules: DataFrame, concepts: DataFrame, un
 # Jobs over a staging root --------------------------------------------------------
 
 
+@writes_table
 def observation_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     return observations(s.clinical_events, s.concept_map)
@@ -206,6 +208,7 @@ def standardized_observation_table(spark: SparkSession, root: str) -> DataFrame:
     return standardized_observations(s.clinical_events, s.concept_map, s.unit_rules)
 
 
+@writes_table
 def assessment_mart_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     return assessment_mart(s.clinical_events, s.rule_lists, s.concept_map, s.unit_rules, s.patient_xwalk)

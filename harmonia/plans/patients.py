@@ -19,7 +19,8 @@ from harmonia.operators.links import master_ids
 from harmonia.operators.versions import latest_record, newest_first, newest_non_null, survive_fields
 from harmonia.operators.vocab import code_set, map_codes
 from harmonia.session import read_marker, resumable_dir, write_marker
-from harmonia.sources.tables import Staging
+from harmonia.sources.delivery import writes_table
+from harmonia.sources.tables import Staging, locate_table
 
 PATIENT_KEY = ["groupid", "client_ds_id", "pat_id"]
 
@@ -310,7 +311,7 @@ def patient_increment_merge(spark: SparkSession, root: str, split_fileid: int =
     versions = s.person_versions
     base = versions.where(F.col("fileid") < split_fileid)
     delivery = versions.where(F.col("fileid") >= split_fileid)
-    table_dir = table_dir or resumable_dir(spark, "patient-store", str(root), str(split_fileid))
+    table_dir = table_dir or resumable_dir(spark, "patient-store", locate_table(root, "person_versions"), str(split_fileid))
     if read_marker(spark, _pointer(table_dir)) is None:
         store_patients(spark, table_dir, patients(base), "v-000000")
     return merge_patient_delivery(spark, table_dir, versions, delivery)
@@ -319,22 +320,27 @@ def patient_increment_merge(spark: SparkSession, root: str, split_fileid: int =
 # Jobs over a staging root --------------------------------------------------------
 
 
+@writes_table
 def patient_table(spark: SparkSession, root: str) -> DataFrame:
     return patients(Staging(spark, root).person_versions)
 
 
+@writes_table
 def patient_detail_table(spark: SparkSession, root: str) -> DataFrame:
     return patient_details(Staging(spark, root).person_versions)
 
 
+@writes_table
 def patient_identifier_table(spark: SparkSession, root: str) -> DataFrame:
     return patient_identifiers(Staging(spark, root).person_versions)
 
 
+@writes_table
 def patient_address_table(spark: SparkSession, root: str) -> DataFrame:
     return patient_addresses(Staging(spark, root).person_versions)
 
 
+@writes_table
 def patient_contact_table(spark: SparkSession, root: str) -> DataFrame:
     return patient_contacts(Staging(spark, root).person_versions)
 
@@ -353,6 +359,7 @@ def master_person_summary(spark: SparkSession, root: str) -> DataFrame:
     return person_summary(s.person_versions, s.patient_xwalk)
 
 
+@writes_table
 def patient_mart_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     return patient_mart(s.person_versions, s.patient_xwalk, s.concept_map)

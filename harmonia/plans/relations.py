@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from harmonia.operators import spans as S
 from harmonia.operators.rules import filter_by_rules
+from harmonia.sources.delivery import writes_table
 from harmonia.sources.tables import Staging
 
 PATIENT_KEY = ["groupid", "client_ds_id", "pat_id"]
@@ -97,6 +98,7 @@ def membership_status(versions: DataFrame, changes: DataFrame, as_of: str = "202
 # Jobs over a staging root --------------------------------------------------------
 
 
+@writes_table
 def provider_patient_relation_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     return relationship_spans(s.pcp_changes, s.rule_lists)

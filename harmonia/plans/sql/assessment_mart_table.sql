@@ -13,7 +13,7 @@ WITH rules AS (
          FROM (
            SELECT q.void,
              regexp_matches(q.t, '[0-9]\s*-\s*[0-9.]') OR regexp_matches(q.t, '[0-9]{1,4}\s*[/-]\s*[0-9]{1,2}\s*[/-]\s*[0-9]{1,4}')
-               OR regexp_matches(q.t, '[0-9]+/[0-9]+') AS range_or_date,
+               OR regexp_matches(q.t, '[0-9]+/[0-9]+/[0-9]+') AS range_or_date,
              regexp_extract(q.t, '^(.*?)(-?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+))(.*)$', 2) AS num,
              regexp_full_match(regexp_extract(regexp_extract(q.t, '^(.*?)(-?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+))(.*)$', 1), '([a-z]+)\.?\s*$', 1),
                                'jan|feb|mar|apr|may|jun|jul|aug|sep|sept|oct|nov|dec|january|february|march|april|june|july|august|september|october|november|december|at|day')

@@ -158,11 +158,11 @@ WITH kept AS (
 ), hist AS (
   SELECT k.dx_id, k.day, min({'mapped_value': h.mapped_value, 'description': h.description}) AS m
   FROM (SELECT DISTINCT dx_id, day FROM kept WHERE given IS NULL AND dx_id IS NOT NULL) k
-  JOIN concept_map h ON h.code_set = 'EDG_HISTORY' AND h.local_code = k.dx_id
+  JOIN concept_map h ON h.code_set = 'EDG_HISTORY' AND h.mapped_value IS NOT NULL AND h.local_code = k.dx_id
    AND k.day >= h.eff_start AND (h.eff_end IS NULL OR k.day <= h.eff_end)
   GROUP BY ALL
 ), cur AS (
-  SELECT local_code AS dx_id, min({'mapped_value': mapped_value, 'description': description}) AS m FROM concept_map WHERE code_set = 'EDG_CURRENT' GROUP BY 1
+  SELECT local_code AS dx_id, min({'mapped_value': mapped_value, 'description': description}) AS m FROM concept_map WHERE code_set = 'EDG_CURRENT' AND mapped_value IS NOT NULL GROUP BY 1
 ), res AS (
   SELECT k.*, coalesce(k.given, coalesce(h.m, c.m).mapped_value) AS code,
     CASE WHEN k.given IS NOT NULL THEN
@@ -234,7 +234,7 @@ WITH lab AS (
          FROM (
            SELECT q.void,
              regexp_matches(q.t, '[0-9]\s*-\s*[0-9.]') OR regexp_matches(q.t, '[0-9]{1,4}\s*[/-]\s*[0-9]{1,2}\s*[/-]\s*[0-9]{1,4}')
-               OR regexp_matches(q.t, '[0-9]+/[0-9]+') AS range_or_date,
+               OR regexp_matches(q.t, '[0-9]+/[0-9]+/[0-9]+') AS range_or_date,
              regexp_extract(q.t, '^(.*?)(-?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+))(.*)$', 2) AS num,
              regexp_full_match(regexp_extract(regexp_extract(q.t, '^(.*?)(-?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+))(.*)$', 1), '([a-z]+)\.?\s*$', 1),
                                'jan|feb|mar|apr|may|jun|jul|aug|sep|sept|oct|nov|dec|january|february|march|april|june|july|august|september|october|november|december|at|day')

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every session running these jobs should carry: adaptive execution
 # (coalesces small shuffles, splits skewed partitions, switches joins to
@@ -60,6 +62,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     app = spark.sparkContext.applicationId
     if app not in _LOCAL_FALLBACK:
         current = spark.sparkContext.getCheckpointDir()
@@ -105,19 +109,27 @@ def code_fingerprint() -> str:
     digest = hashlib.sha1()
     for folder, _, files in sorted(os.walk(package)):
         for name in sorted(files):
-            if name.endswith((".py", ".sql")):
+            if name.endswith(".py"):
                 with open(os.path.join(folder, name), "rb") as f:
                     digest.update(name.encode())
                     digest.update(f.read())
     return digest.hexdigest()[:12]
 
 
-def resumable_dir(spark: SparkSession, name: str, *keys: str) -> str:
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A checksum over the path, size and modification time of every file under ``path``; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    mark = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return "|".join(map(str, files.agg(F.count("*"), mark).first()))
+
+
+def resumable_dir(spark: SparkSession, name: str, inputs: str, *keys: str) -> str:
     """A stable folder under the shared work folder for a resumable job.
 
-    The same job over the same inputs and the same library code finds the
-    same folder again after a stop; a code change gets a fresh one.
+    The same job over the same files under ``inputs`` and the same library
+    code finds the same folder again after a stop; a new delivery or a code
+    change gets a fresh one.
     """
-    key = hashlib.sha1("|".join([*keys, code_fingerprint()]).encode()).hexdigest()[:16]
+    key = hashlib.sha1("|".join([*keys, input_fingerprint(spark, inputs), code_fingerprint()]).encode()).hexdigest()[:16]
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{key}"
 

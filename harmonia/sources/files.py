@@ -76,7 +76,11 @@ def consolidate_period(df: DataFrame, first_drop: int, last_drop: int, key: str
 
 
 def export_delimited(df: DataFrame, path: str, sep: str = "|", timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> None:
-    """Headerless gzip-compressed delimited text; NULL as an empty field."""
+    """Headerless gzip-compressed delimited text; NULL as an empty field.
+
+    Text that holds the separator, a quote or a line break stands in double
+    quotes, with its own quotes doubled.
+    """
     (
         df.write.mode("overwrite")
         .option("sep", sep)
@@ -84,7 +88,10 @@ def export_delimited(df: DataFrame, path: str, sep: str = "|", timestamp_format:
         .option("compression", "gzip")
         .option("nullValue", "")
         .option("emptyValue", "")
-        .option("quote", "\u0000")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampFormat", timestamp_format)
         .option("timestampNTZFormat", timestamp_format)
         .csv(path)
@@ -97,7 +104,9 @@ def read_exported(spark: SparkSession, path: str, columns: Sequence[str], sep: s
     return (
         spark.read.option("sep", sep)
         .option("header", "false")
-        .option("quote", "\u0000")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", "true")
         .option("nullValue", "")
         .schema(schema)
         .csv(path)

@@ -39,7 +39,7 @@ def staging_jobs():
 
 @pytest.mark.parametrize("name, job", [j for j in staging_jobs() if j[0].split(".")[1] not in PLAN_ONLY_SKIP])
 def test_plans_stay_in_the_jvm_and_never_cross_join(spark, root, name, job):
-    plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
+    plan = getattr(job, "__wrapped__", job)(spark, root)._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, f"{name} plans {bad}"
 
@@ -129,7 +129,7 @@ def test_masked_extracts_hold_no_raw_patient_ids(spark, root):
 
 
 def test_scans_prune_columns_and_push_filters(spark, root):
-    plan = labs.lab_result_table(spark, root)._jdf.queryExecution().executedPlan().toString()
+    plan = labs.lab_result_table.__wrapped__(spark, root)._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line and "event_class" in line][0]
     assert "EqualTo(event_class,LAB)" in scan
     assert "parent_event_id" not in scan and "valid_until_dt_tm" not in scan
