@@ -18,7 +18,7 @@ from harmonia.llm.tables import corpus_table, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a clear language; the labelled ones among them teach the identifier."""
+    """Drop documents that are in no language; the labelled ones teach the identifier."""
     return languages.keep_identified(docs, languages.fit_language_codes(docs))
 
 

@@ -131,15 +131,15 @@ def identify_languages(docs: DataFrame, model: LanguageCodes, text: str = "text"
 
 
 def keep_identified(docs: DataFrame, model: LanguageCodes, text: str = "text") -> DataFrame:
-    """The documents whose language is clear, with their own columns.
+    """The documents that are in some language, with their own columns.
 
-    Texts without letters and ambiguous ones go.  A model without languages
-    rejects nothing.
+    NULL texts and texts without letters go.  Ambiguous ones stay: most hold
+    good text in two languages.  A model without languages rejects nothing.
     """
     if not model.languages:
         return docs
     found = identify_languages(packed(docs, text), model)
-    return unpacked(found.where((F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous")), docs.columns, text)
+    return unpacked(found.where(F.col("lang_pred") != UNKNOWN), docs.columns, text)
 
 
 def held_out(key: str = "doc_id", folds: int = 3, fold: int = 1):
