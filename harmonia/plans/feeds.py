@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from harmonia.plans.labs import lab_results
 from harmonia.plans.medications import PRESCRIPTION_EXTRACT_COLUMNS, prescription_extract
 from harmonia.session import work_dir
+from harmonia.sources.delivery import write_table
 from harmonia.sources import files
 from harmonia.sources.tables import Staging
 
@@ -25,14 +26,14 @@ def increment_manifest(spark: SparkSession, first: int, last: int) -> DataFrame:
 
 
 def manifest_increment(spark: SparkSession, root: str) -> DataFrame:
-    """Clinical-event rows of the manifest's load files; the concept map passes whole."""
+    """Write the clinical-event rows of the manifest's load files, and the whole concept map; returns the events."""
     s = Staging(spark, root)
     selected = files.select_increment(
         {"clinical_events": s.clinical_events, "concept_map": s.concept_map},
         increment_manifest(spark, *INCREMENT_FILEIDS),
         dictionaries=["concept_map"],
     )
-    return selected["clinical_events"]
+    return {name: write_table(rows, name) for name, rows in selected.items()}["clinical_events"]
 
 
 def claims_period(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import types as Ty
 
 from harmonia.plans.diagnoses import diagnoses
 from harmonia.session import work_dir
+from harmonia.sources.delivery import write_table
 from harmonia.sources.tables import Staging, read_table
 
 
@@ -325,8 +326,10 @@ def top_test_codes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inpatient_visit_null_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Write the inpatient visits without their all-NULL columns; returns the report on the columns."""
     v = Staging(spark, root).visit_versions
-    report, _ = null_column_report(v.where(F.col("enc_type_c") == "101"))
+    report, cleaned = null_column_report(v.where(F.col("enc_type_c") == "101"))
+    write_table(cleaned, "inpatient-visits")
     return report
 
 
