@@ -142,3 +142,21 @@ def map_codes(df: DataFrame, concepts: DataFrame, codes: dict[str, tuple[str, st
             ),
         ).drop(f"_o_{out_col}", f"_s_{out_col}")
     return out
+
+
+def describe(df: DataFrame, codes: DataFrame, name: str, code: str, out: str) -> DataFrame:
+    """Add ``out``, the description that the code table's set ``name`` gives for column ``code`` in all tenants.
+
+    Of several descriptions the smallest counts; an unknown code gives NULL.
+    """
+    rows = codes.where((F.col("code_set") == name) & F.col("groupid").isNull())
+    texts = rows.groupBy(F.col("code_value").alias("_code")).agg(F.min("description").alias(out))
+    return df.join(texts, F.col(code) == F.col("_code"), "left").drop("_code")
+
+
+def tenant_column(column: str, overrides: dict[str, str], tenant: str = "groupid") -> Column:
+    """``column``, or another one for the tenants that ``overrides`` names."""
+    value = F.col(column)
+    for group, other in overrides.items():
+        value = F.when(F.col(tenant) == group, F.col(other)).otherwise(value)
+    return value

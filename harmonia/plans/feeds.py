@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harmonia.plans.labs import lab_results
@@ -87,3 +87,37 @@ def assemble_messages(msh: DataFrame, pid: DataFrame, pv1: DataFrame) -> DataFra
         F.try_to_timestamp(F.col("PV1_F44_C1"), F.lit("yyyyMMddHHmmss")).alias("admittime"),
         F.try_to_timestamp(F.col("PV1_F45_C1"), F.lit("yyyyMMddHHmmss")).alias("dischargetime"),
     )
+
+
+# The name of an extract package inside a file name: version, time and number.
+PACKAGE = r"((?:17\.3|4\.0|3\.11)_[0-9]{14}_[0-9]{1,5})"
+
+
+def load_file_dates(params: DataFrame, today: str) -> DataFrame:
+    """The date of each load file, from the parameters of the package it came in.
+
+    A package's context is dated by its from-date unless that is a placeholder
+    before 2000, then by a to-date that is not far in the future, then by the
+    as-of date.  The latest context counts.
+    """
+
+    def package(text: Column) -> Column:
+        return F.nullif(F.regexp_extract(text, PACKAGE, 1), F.lit(""))
+
+    def day(name: str) -> Column:
+        text = F.min(F.when(F.col("parameter") == name, F.col("value")))
+        return F.when(text.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_timestamp(text, F.lit("MM/dd/yyyy"))).cast("date").alias(name)
+
+    loaded = F.col("parameter") == "LOADED"
+    files = params.where(loaded).select("fileid", package(F.col("value")).alias("package")).where("package IS NOT NULL").distinct()
+    contexts = params.where(~loaded).groupBy("fileid", "context_id").agg(
+        package(F.min(F.when(F.col("parameter") == "FILENAME", F.col("value")))).alias("package"), day("FROMDATE"), day("TODATE"), day("ASOFDATE")
+    )
+    soon = F.date_add(F.lit(today).cast("date"), 30)
+    date = F.when(F.col("FROMDATE") >= F.lit("2000-01-01").cast("date"), F.col("FROMDATE")).when(F.col("TODATE") < soon, F.col("TODATE")).otherwise(F.col("ASOFDATE"))
+    packages = contexts.groupBy("package").agg(F.max(date).alias("filedate"))
+    return files.join(packages, "package").groupBy("fileid").agg(F.max("filedate").alias("filedate"))
+
+
+def load_file_date_table(spark: SparkSession, root: str, today: str = "2024-12-31") -> DataFrame:
+    return load_file_dates(Staging(spark, root).load_params, today)

@@ -10,7 +10,9 @@ is joined with map-side (broadcast) joins and shuffled only to pick versions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harmonia.functions import labs as L
@@ -50,9 +52,11 @@ def current_events(events: DataFrame, event_class: str) -> DataFrame:
     return latest_record(rows, ["event_id"], newest_first("updt_dt_tm", "fileid"))
 
 
-def lab_results(events: DataFrame, rules: DataFrame) -> DataFrame:
+def lab_results(events: DataFrame, rules: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The canonical lab result table: current versions, voided results removed.
 
+    Text columns of the feed named in ``carry`` are added as delivered.
+
     A voided newest version hides older ones because the status filter runs
     after the current version is chosen.
     """
@@ -82,8 +86,9 @@ def lab_results(events: DataFrame, rules: DataFrame) -> DataFrame:
         L.relative_indicator(text).alias("relativeindicator"),
         L.inferred_units(text).alias("localunits_inferred"),
         L.result_type(text).alias("resulttype"),
+        *carry,
     )
-    return conform(out, LAB_RESULT_COLUMNS)
+    return conform(out, LAB_RESULT_COLUMNS + [(c, "string") for c in carry])
 
 
 def lab_result_versions(events: DataFrame) -> DataFrame:
@@ -336,3 +341,39 @@ def lab_code_dictionary(events: DataFrame, rules: DataFrame, concepts: DataFrame
 def lab_dictionary_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     return lab_code_dictionary(s.clinical_events, s.rule_lists, s.concept_map)
+
+
+# Test concepts by unit and reference range -----------------------------------------
+
+
+def reassigned_lab_tests(labs: DataFrame, codes: DataFrame) -> DataFrame:
+    """The test concept of each result, where tenant rules on unit and reference range override the code map.
+
+    ``labs`` are normalized lab rows that carry ``normal_low``.  A code has few
+    rules, so they are joined as one array and tried in place: results are
+    neither repeated nor shuffled again.
+    """
+    rule = F.struct("unit", "range_compare", "range_lower", "cui")
+    rules = codes.where(F.col("code_set") == "LAB_RANGE").groupBy("groupid", F.col("code_value").alias("localcode")).agg(F.collect_set(rule).alias("_rules"))
+    unit, low_text = F.lower("localunits"), F.trim("normal_low")
+    low = F.when(low_text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), low_text.try_cast(L.VALUE_TYPE))
+
+    def applies(r: Column) -> Column:
+        fits_unit = (r["unit"] == "ANY") | ((r["unit"] == "NULL") & (F.coalesce(unit, F.lit("")) == "")) | F.coalesce(r["unit"] == unit, F.lit(False))
+        bound, relation = r["range_lower"], r["range_compare"]
+        compared = F.when(relation == "<", low < bound).when(relation == "<=", low <= bound).when(relation == "=", low == bound)
+        compared = compared.when(relation == ">=", low >= bound).when(relation == ">", low > bound)
+        return fits_unit & (F.col("normal_low").isNull() | bound.isNull() | F.coalesce(compared, F.lit(False)))
+
+    fitting = labs.join(rules, ["groupid", "localcode"], "left").withColumn("_fits", F.filter("_rules", applies))
+    chosen = F.array_min(F.transform("_fits", lambda r: r["cui"]))
+    return fitting.select(
+        "labresultid", "groupid", "localcode", F.col("test_cui").alias("mapped_cui"), F.coalesce(chosen, "test_cui").alias("test_cui"),
+        F.when(F.size("_fits") > 0, "Y").otherwise("N").alias("overridden"),
+    )
+
+
+def reassigned_lab_test_table(spark: SparkSession, root: str) -> DataFrame:
+    s = Staging(spark, root)
+    labs = normalized_labs(lab_results(s.clinical_events, s.rule_lists, carry=["normal_low"]), s.concept_map, s.unit_rules)
+    return reassigned_lab_tests(labs, s.code_values)

@@ -212,3 +212,28 @@ def standardized_observation_table(spark: SparkSession, root: str) -> DataFrame:
 def assessment_mart_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     return assessment_mart(s.clinical_events, s.rule_lists, s.concept_map, s.unit_rules, s.patient_xwalk)
+
+
+def paired_vital_signs(events: DataFrame, concepts: DataFrame, unit_rules: DataFrame) -> DataFrame:
+    """The latest height and weight of each encounter and day, and the body mass index they imply."""
+    measured = observations(events, concepts, keep_meta=True).where(F.col("localcode").isin("V_HT", "V_WT"))
+    rows = with_standard_value(measured, unit_rules)
+    rows = rows.withColumn("obsday", F.to_date("obsdate")).dropna(subset=["obsresult", "encounterid", "obsday"])
+
+    def latest(code: str) -> Column:
+        found = F.struct("observationid", "obsresult")
+        return F.max_by(found, F.when(F.col("localcode") == code, F.struct("obsdate", "observationid")))
+
+    days = rows.groupBy("groupid", "client_ds_id", "patientid", "encounterid", "obsday").agg(latest("V_HT").alias("height"), latest("V_WT").alias("weight"))
+    height, weight = (F.col(f"{c}.obsresult").cast("decimal(16,6)") for c in ("height", "weight"))
+    return days.where("height IS NOT NULL AND weight IS NOT NULL").select(
+        "groupid", "client_ds_id", "patientid", "encounterid", "obsday",
+        F.col("height.observationid").alias("height_id"), F.col("height.obsresult").alias("height_cm"),
+        F.col("weight.observationid").alias("weight_id"), F.col("weight.obsresult").alias("weight_kg"),
+        F.round(F.try_divide(weight * 10000, height * height), 1).cast("decimal(38,1)").alias("bmi"),
+    )
+
+
+def paired_vital_sign_table(spark: SparkSession, root: str) -> DataFrame:
+    s = Staging(spark, root)
+    return paired_vital_signs(s.clinical_events, s.concept_map, s.unit_rules)

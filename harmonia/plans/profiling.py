@@ -10,6 +10,7 @@ values do not overload one task.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -351,3 +352,26 @@ def build_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     }
     current = {"person_versions": s.person_versions, "visit_versions": s.visit_versions}
     return reconcile_builds(earlier, current, work_dir(spark, "reconcile"))
+
+
+def side_by_side(left: DataFrame, right: DataFrame, sort: Sequence[str], show: Sequence[str], rows: int = 20) -> DataFrame:
+    """The first rows of two versions of a table next to each other, for review by eye.
+
+    Each side is sorted on its own, by ``sort`` and then all other columns, so
+    the same data always gives the same sample.
+    """
+
+    def first(df: DataFrame, side: str) -> DataFrame:
+        order = [F.col(c).asc_nulls_first() for c in [*sort, *(c for c in df.columns if c not in sort)]]
+        # Only ``rows`` rows are left to be numbered in one task.
+        top = df.orderBy(*order).limit(rows)
+        return top.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), *[F.col(c).alias(f"{side}_{c}") for c in show])
+
+    return first(left, "left").join(first(right, "right"), "row_no", "full")
+
+
+def person_samples(spark: SparkSession, root: str) -> DataFrame:
+    """First registration versions of an earlier and a later range of load files."""
+    persons = Staging(spark, root).person_versions
+    show = ["pat_id", "fileid", "updt_dt_tm", "name_last", "birth_dt_tm", "zip"]
+    return side_by_side(persons.where("fileid < 100400"), persons.where("fileid >= 100200"), ["pat_id", "fileid"], show)

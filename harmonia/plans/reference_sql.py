@@ -15,6 +15,15 @@ SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 # Query name -> (reference SQL file, job computing it as "module:function").
 REFERENCES: dict[str, tuple[str, str]] = {
+    "build_allergies": ("allergy_table.sql", "harmonia.plans.charts:allergy_table"),
+    "build_immunization": ("immunization_table.sql", "harmonia.plans.charts:immunization_table"),
+    "build_insurance": ("insurance_table.sql", "harmonia.plans.charts:insurance_table"),
+    "build_patient_id_crosswalk": ("patient_id_change_table.sql", "harmonia.plans.charts:patient_id_change_table"),
+    "classify_social_history": ("social_history_table.sql", "harmonia.plans.charts:social_history_table"),
+    "build_treatment_order": ("treatment_order_table.sql", "harmonia.plans.orders:treatment_order_table"),
+    "build_microbiology": ("microbiology_table.sql", "harmonia.plans.orders:microbiology_table"),
+    "build_provider": ("provider_table.sql", "harmonia.plans.orders:provider_table"),
+    "date_batches": ("load_file_date_table.sql", "harmonia.plans.feeds:load_file_date_table"),
     "build_patient": ("patient_table.sql", "harmonia.plans.patients:patient_table"),
     "build_patient_detail": ("patient_detail_table.sql", "harmonia.plans.patients:patient_detail_table"),
     "build_patient_identifier": ("patient_identifier_table.sql", "harmonia.plans.patients:patient_identifier_table"),
