@@ -10,8 +10,9 @@ places.  Spark ranks these places at growing lengths:
 1. by their first 32 bytes; a place that is unique there is in no repeat;
 2. by the rank so far together with everything its strings cover; of equal
    ones all but the earliest are repeats as a whole;
-3. where equal places have unequal surroundings, string by string at the full
-   length.
+3. where equal places have unequal surroundings, by all but 8 bytes of the
+   full length, which up to nine strings have in common;
+4. where these are equal too, string by string at the full length.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from harmonia.llm.tables import corpus_table, stored
 from harmonia.llm.texts import Fingerprints, flat, pieces
 
 SAMPLE = 32  # length of the first rank
+OUTER = 8  # bytes by which the third rank is shorter than a string
 PIECE = {"max_bytes": 2_000_000, "max_rows": 4096}
 PLACE_BITS = np.uint64(32)
 
@@ -71,23 +73,56 @@ def ranked_places(rows: DataFrame, length: int) -> DataFrame:
     return rows.mapInArrow(run, "doc long, row long, first int, last int, rank long, context long")
 
 
-def ranked_strings(rows: DataFrame, length: int) -> DataFrame:
-    """``doc, row, first, rank, context`` for every string whose start lies in one of the row's ``runs``."""
+def ranked_cores(rows: DataFrame, length: int) -> DataFrame:
+    """``doc, row, start, low, high, rank, context, before, after`` for the places whose first string starts at one of the row's ``firsts``.
+
+    Strings that start at most ``OUTER`` bytes before ``start`` share the core
+    that begins there.  ``before`` and ``after`` are the bytes around it; the
+    strings in question start ``low`` to ``high`` bytes before it.  Cores are
+    laid out from the place, so equal strings have equal cores.
+    """
+    step, core = OUTER + 1, length - OUTER
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text", **PIECE):
             data, offsets = flat(piece.column("text"))
-            runs = piece.column("runs")
-            text = np.repeat(np.arange(piece.num_rows), np.diff(runs.offsets.to_numpy()))
-            values = runs.flatten()
-            first, last = (values.field(i).to_numpy().astype(np.int64) for i in (0, 1))
-            size = last - first + 1
-            start = np.repeat(first, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-            text = np.repeat(text, size)
-            at = start + offsets[text]
-            yield pa.RecordBatch.from_arrays([piece.column("doc").take(text), piece.column("row").take(text), pa.array(start, pa.int32()), _signed(Fingerprints(data).of(at, at + length)), _signed(Fingerprints(data, 1).of(at, at + length))], names=["doc", "row", "first", "rank", "context"])
-
-    return rows.mapInArrow(run, "doc long, row long, first int, rank long, context long")
+            text, first, last, place = sampled_places(data, offsets, length)
+            firsts = piece.column("firsts")
+            wanted = np.isin(first, firsts.flatten().to_numpy() + np.repeat(offsets[:-1], np.diff(firsts.offsets.to_numpy())))
+            text, place, near, far = text[wanted], place[wanted], (place - last)[wanted], (place - first)[wanted]
+            cores = far // step - near // step + 1
+            of = np.repeat(np.arange(len(cores)), cores)
+            back = (near[of] // step + np.arange(len(of)) - np.repeat(np.cumsum(cores) - cores, cores)) * step
+            start, text = place[of] - back, text[of]
+            around = np.concatenate([np.zeros(OUTER, np.uint8), data, np.zeros(OUTER, np.uint8)])
+            around = np.ndarray((len(data) + OUTER + 1,), "<u8", around, strides=(1,))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    piece.column("doc").take(text), piece.column("row").take(text), pa.array(start - offsets[text], pa.int32()),
+                    pa.array(np.maximum(near[of] - back, 0), pa.int32()), pa.array(np.minimum(far[of] - back, OUTER), pa.int32()),
+                    _signed(Fingerprints(data).of(start, start + core)), _signed(Fingerprints(data, 1).of(start, start + core)),
+                    _signed(around[start]), _signed(around[start + core + OUTER]),
+                ],
+                names=["doc", "row", "start", "low", "high", "rank", "context", "before", "after"],
+            )
+
+    return rows.mapInArrow(run, "doc long, row long, start int, low int, high int, rank long, context long, before long, after long")
+
+
+def ranked_strings(cores: DataFrame) -> DataFrame:
+    """``doc, row, first, rank, context`` for every string in question around ``cores``."""
+    strings = cores.withColumn("back", F.explode(F.sequence("low", "high")))
+    # The last ``back`` bytes before the core and the first bytes after it, ``OUTER`` in all.
+    both = F.expr(f"shiftrightunsigned(before, 8 * ({OUTER} - back)) | shiftleft(after, 8 * back)")
+    outer = F.when(F.col("back") == 0, F.col("after")).when(F.col("back") == OUTER, F.col("before")).otherwise(both)
+    strings = strings.withColumn("outer", outer)
+    return strings.select("doc", "row", (F.col("start") - F.col("back")).alias("first"), F.xxhash64("rank", "back", "outer").alias("rank"), F.xxhash64("outer", "context", "back").alias("context"))
+
+
+def shared(ranked: DataFrame) -> DataFrame:
+    """The rows of ``ranked`` whose rank others have too."""
+    common = ranked.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
+    return ranked.join(common, "rank", "left_semi")
 
 
 def all_but_first(ranked: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -99,21 +134,17 @@ def all_but_first(ranked: DataFrame, ranks: DataFrame) -> DataFrame:
 
 def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     """``row, first, last``: runs of starts of strings that also start earlier; ``rows`` has ``doc, row, text``."""
-    places = ranked_places(rows, length)
-    common = places.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
-    places = stored(places.join(common, "rank", "left_semi"), "ranked-places")
-    earliest = F.min(F.struct("doc", "row", "first")).alias("earliest")
-    ranks = stored(places.groupBy("rank", "context").agg(earliest, F.count("*").alias("n"), F.max("last").alias("last")), "ranks")
+    earliest = [F.min(F.struct("doc", "row", "first")).alias("earliest"), F.count("*").alias("n")]
+    places = stored(shared(ranked_places(rows, length)), "ranked-places")
+    ranks = stored(places.groupBy("rank", "context").agg(*earliest), "ranks")
     whole = all_but_first(places, ranks).select("row", "first", "last")
 
     unequal = ranks.groupBy("rank").agg(F.count("*").alias("contexts")).where("contexts > 1").select("rank")
     # The earliest of each context speaks for all with that context.
-    open_runs = ranks.join(unequal, "rank", "left_semi").select("rank", "context", "earliest.*")
-    open_runs = open_runs.join(places.select("rank", "context", "row", "first", "last"), ["rank", "context", "row", "first"])
-    by_row = open_runs.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    strings = stored(ranked_strings(rows.join(by_row, "row").select("doc", "row", "text", "runs"), length), "ranked-strings")
-    ranks = strings.groupBy("rank", "context").agg(earliest, F.count("*").alias("n"))
-    single = all_but_first(strings, ranks).select("row", "first", F.col("first").alias("last"))
+    by_row = ranks.join(unequal, "rank", "left_semi").groupBy("earliest.row").agg(F.collect_list("earliest.first").alias("firsts"))
+    cores = stored(ranked_cores(rows.join(by_row, "row").select("doc", "row", "text", "firsts"), length), "ranked-cores")
+    strings = stored(ranked_strings(shared(cores)), "ranked-strings")
+    single = all_but_first(strings, strings.groupBy("rank", "context").agg(*earliest)).select("row", "first", F.col("first").alias("last"))
     return whole.unionByName(single)
 
 
