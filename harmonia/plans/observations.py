@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from harmonia.functions import labs as L
 from harmonia.functions.units import apply_function, scaled
 from harmonia.operators.links import master_ids
+from harmonia.operators.versions import latest_record, newest_first
 from harmonia.operators.vocab import code_set, one_per_key
 from harmonia.plans.labs import current_events, lab_results, normalized_labs, resolved_unit_rules
 from harmonia.sources.delivery import writes_table
@@ -220,11 +221,10 @@ def paired_vital_signs(events: DataFrame, concepts: DataFrame, unit_rules: DataF
     rows = with_standard_value(measured, unit_rules)
     rows = rows.withColumn("obsday", F.to_date("obsdate")).dropna(subset=["obsresult", "encounterid", "obsday"])
 
-    def latest(code: str) -> Column:
-        found = F.struct("observationid", "obsresult")
-        return F.max_by(found, F.when(F.col("localcode") == code, F.struct("obsdate", "observationid")))
-
-    days = rows.groupBy("groupid", "client_ds_id", "patientid", "encounterid", "obsday").agg(latest("V_HT").alias("height"), latest("V_WT").alias("weight"))
+    day = ["groupid", "client_ds_id", "patientid", "encounterid", "obsday"]
+    latest = latest_record(rows.select(*day, "localcode", "obsdate", "observationid", "obsresult"), [*day, "localcode"], newest_first("obsdate", "observationid"))
+    found = F.struct("observationid", "obsresult")
+    days = latest.groupBy(*day).agg(*[F.max(F.when(F.col("localcode") == code, found)).alias(name) for code, name in (("V_HT", "height"), ("V_WT", "weight"))])
     height, weight = (F.col(f"{c}.obsresult").cast("decimal(16,6)") for c in ("height", "weight"))
     return days.where("height IS NOT NULL AND weight IS NOT NULL").select(
         "groupid", "client_ds_id", "patientid", "encounterid", "obsday",
