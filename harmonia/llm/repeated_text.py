@@ -3,8 +3,8 @@
 A byte is repeated when a string of ``length`` bytes around it also starts
 earlier in the corpus.  Ranking every position of the corpus would cost many
 times its size, so positions are ranked at sampled places first: of the bytes
-where a string may start, only the one whose next 32 bytes have the smallest
-fingerprint stands for it, and equal strings are always stood for by equal
+where a string may start, only the one whose next eight bytes have the smallest
+hash stands for it, and equal strings are always stood for by equal
 places.  Spark ranks these places at growing lengths:
 
 1. by their first 32 bytes; a place that is unique there is in no repeat;
@@ -39,8 +39,9 @@ def sampled_places(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
     if len(data) < length:
         return tuple(np.zeros(0, np.int64) for _ in range(4))
     at = np.arange(len(data) - SAMPLE + 1)
-    # The upper half compares fingerprints; among equal ones the lower half prefers the first place.
-    least = (Fingerprints(data).of(at, at + SAMPLE) >> PLACE_BITS << PLACE_BITS) | at.astype(np.uint64)
+    # The upper half compares hashes of the next eight bytes; among equal ones the lower half prefers the first place.
+    ahead = np.ndarray((len(at),), "<u8", np.ascontiguousarray(data), strides=(1,))
+    least = (ahead * np.uint64(0x9E3779B97F4A7C15) >> PLACE_BITS << PLACE_BITS) | at.astype(np.uint64)
     span = 1
     while span * 2 <= window:
         least, span = np.minimum(least[:-span], least[span:]), span * 2
