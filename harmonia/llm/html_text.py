@@ -4,7 +4,8 @@ A page is read as a sequence of words and tags.  Words score positive and
 tags negative.  How much depends on the element, and is learned from the pages
 whose authors marked their main content: an element seen mostly inside such
 content costs little, one seen mostly outside costs much.  One linear scan
-finds the region with the greatest sum.
+finds the region with the greatest sum.  Content that a page marks as its main
+one is always kept whole.
 """
 
 from __future__ import annotations
@@ -90,13 +91,16 @@ def _plain(element: str) -> str:
 
 
 def learn_weights(pages: DataFrame, column: str = "html") -> dict[str, float]:
-    """For each element, the share of its tags that stand in marked main content, over all pages that mark theirs."""
+    """For each element, the share of its tags that stand in marked main content, over all pages that mark theirs.
+
+    Tags in menus and the like teach nothing, as they cost nothing.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, seen = Counter(), Counter()
         for batch in batches:
             for page in batch.column(0):
-                tags = [(_plain(e), marked and not aside) for e, text, marked, aside in page_tokens(page.as_py() or "") if not text]
+                tags = [(_plain(e), marked) for e, text, marked, aside in page_tokens(page.as_py() or "") if not text and not aside]
                 if any(good for _, good in tags):
                     seen.update(e for e, _ in tags)
                     inside.update(e for e, good in tags if good)
@@ -108,24 +112,31 @@ def learn_weights(pages: DataFrame, column: str = "html") -> dict[str, float]:
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
-    """The text of the best region, blocks joined by one space."""
-    parts: list[str] = []
+    """The text of the best region and of all marked main content, blocks joined by one space.
+
+    Tags cost nothing inside marked content, so no region begins or ends there,
+    nor inside menus and the like, whose words do not count either.
+    """
+    parts: list[tuple[str, bool]] = []
     best, best_span, total, start = 0.0, (0, 0), 0.0, 0
-    for element, text, _, aside in page_tokens(page):
+    for element, text, marked, aside in page_tokens(page):
         if text:
             if aside:
                 continue
-            parts.append(text)
-            total += len(text.split()) * max(weights.get(_plain(element), 0.5), 0.1)
+            parts.append((text, marked))
+            total += len(text.split()) * (1.0 if marked else max(weights.get(_plain(element), 0.5), 0.1))
             if total > best:
                 best, best_span = total, (start, len(parts))
         else:
             if element not in INLINE:
-                parts.append(" ")
+                parts.append((" ", marked))
+            if marked or aside:
+                continue
             total -= 4 * (1 - weights.get(_plain(element), 0.5)) ** 2
             if total <= 0:
                 total, start = 0.0, len(parts)
-    return " ".join(html.unescape("".join(parts[slice(*best_span)])).split())
+    first, end = best_span
+    return " ".join(html.unescape("".join(text if marked or first <= i < end else " " for i, (text, marked) in enumerate(parts))).split())
 
 
 def extract_text(pages: DataFrame, weights: dict[str, float], column: str = "html") -> DataFrame:

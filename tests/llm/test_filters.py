@@ -139,3 +139,15 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert texts[1] == texts[2] == (wanted, len(wanted))
     assert texts[3] == texts[4] == texts[6] == ("", 0) and texts[5] == ("word", 4)
     assert html_text.learn_weights(pages.where("false")) == {}
+
+
+def test_lists_and_link_boxes_do_not_cut_an_article(spark):
+    links = "".join(f'<li><a href="/{i}">Story {i}</a></li>' for i in range(10))
+    box, points = f'<div class="related"><ul>{links}</ul></div>', "<ul><li>first point of the day</li><li>second point of the day</li></ul>"
+    menu = f"<nav><ul>{links}</ul></nav>"
+    body = f"<p>Short start.</p>{box}<p>Middle of it.</p><ul>{links}</ul><p>Near the end.</p>{points}"
+    wanted = f"Short start. Middle of it. {' '.join(f'Story {i}' for i in range(10))} Near the end. first point of the day second point of the day"
+    plain = f"<p>Short start.</p>{box}<p>Near the end.</p>{points}{box}"
+    pages = [f"<body>{menu}<{tag}>{body}{box}</{tag}>{menu}</body>" for tag in ("article", "main")] + [f"<body>{menu}<div>{plain}</div>{menu}</body>"]
+    weights = html_text.learn_weights(spark.createDataFrame([(p,) for p in pages + [PAGE.format(open="<article>", close="</article>")] * 20], "html string"))
+    assert [html_text.main_text(p, weights) for p in pages] == [wanted, wanted, "Short start. Near the end. first point of the day second point of the day"]
