@@ -37,9 +37,16 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements that never hold main text, and words that mark such parts in a class, id or role.
 ASIDE = frozenset("nav footer aside form head button select dialog menu object svg canvas audio video map".split())
 ASIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments comment-list cookie cookies "
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
     "complementary contentinfo disclaimer disqus footer form masthead menu nav navbar navigation newsletter notice notices notification "
-    "popup promo promotion related reply replies respond search share sharing sidebar signup site-header social sponsor sponsored subscribe toolbar widget".split()
+    "popup promo promotion related reply replies respond search share sharing sidebar signup site-header social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper adsbygoogle google-ad breadcrumb-nav breadcrumb-trail "
+    "comment-area comment-body comment-form comment-list comment-respond comment-section comments-area comments-list comments-section disqus-thread "
+    "cookie-banner cookie-bar cookie-consent cookie-notice footer-menu footer-nav footer-widgets page-footer site-footer "
+    "header-menu main-menu main-nav main-navigation menu-item mobile-menu mobile-nav nav-bar nav-links nav-menu post-navigation primary-menu primary-nav side-nav site-nav site-navigation sub-menu top-menu top-nav "
+    "newsletter-form newsletter-signup promo-box related-articles related-content related-links related-posts related-stories "
+    "search-box search-form share-bar share-buttons share-links sharing-buttons social-icons social-links social-media social-share "
+    "left-sidebar right-sidebar sidebar-left sidebar-right sidebar-primary sidebar-secondary widget-area".split()
 )
 # Elements and roles by which authors mark the main content.
 MARKED = frozenset(("article", "main"))
@@ -48,22 +55,33 @@ CLOSED_BY = {"p": frozenset("p div ul ol table h1 h2 h3 h4 h5 h6 article section
 KNOWN = INLINE | VOID | ASIDE | MARKED | frozenset("p div ul ol li table tr td th tbody thead h1 h2 h3 h4 h5 h6 section header blockquote pre dl dt dd figure figcaption body html center main".split())
 
 
-def _is_aside(name: str, attributes: str, in_content: bool) -> bool:
-    if name in ASIDE or (name == "header" and not in_content):
-        return True
-    if "=" not in attributes:
+# Elements that hold the main text whatever their names say.
+NEVER_ASIDE = MARKED | {"html", "body"}
+
+
+def _named_aside(element: str, attributes: str) -> bool:
+    """Whether a whole class name, id or role marks the element as an aside; ``no-sidebar`` does not."""
+    if element in NEVER_ASIDE or "=" not in attributes:
         return False
-    words = {w for found in _NAMES.findall(attributes) for part in found for w in (part.lower().split() + re.split(r"[\s_-]+", part.lower()))}
-    return bool(words & ASIDE_NAMES)
+    return any(name in ASIDE_NAMES for found in _NAMES.findall(attributes) for part in found for name in part.lower().replace("_", "-").split())
 
 
 def page_tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """The page as ``(element, text, marked, aside)``: a tag has no text, a run of text names its element."""
-    stack: list[tuple[str, bool, bool]] = [("body", False, False)]
+    """The page as ``(element, text, marked, aside)``: a tag has no text, a run of text names its element.
+
+    Names do not make an aside of an element that holds the first ``article``
+    or ``main`` of the page.  Later ones can be comments or teasers, which
+    pages also write as articles.
+    """
+    # For each element in order of its start: the one around it, in marked content, aside by its kind, aside by its name.
+    around, marked, aside, named = [0], [False], [False], [False]
+    stack = [("body", 0)]
+    tokens: list[tuple[str, str, int]] = []
+    met: set[str] = set()
     at = 0
     for found in _MARKUP.finditer(page):
         if found.start() > at:
-            yield stack[-1][0], page[at : found.start()], stack[-1][1], stack[-1][2]
+            tokens.append((stack[-1][0], page[at : found.start()], stack[-1][1]))
         at = found.end()
         name = (found[3] or "").lower()
         if not name:
@@ -71,19 +89,30 @@ def page_tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
         if found[2]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
             if depth:
-                yield name, "", stack[depth][1], stack[depth][2]
+                tokens.append((name, "", stack[depth][1]))
                 del stack[depth:]
             continue
         while len(stack) > 1 and name in CLOSED_BY.get(stack[-1][0], ()):
             stack.pop()
-        _, marked, aside = stack[-1]
-        aside = aside or _is_aside(name, found[4] or "", marked)
-        marked = marked or name in MARKED
-        yield name, "", marked, aside
-        if name not in VOID and not (found[4] or "").endswith("/"):
-            stack.append((name, marked, aside))
+        parent, this, attributes = stack[-1][1], len(around), found[4] or ""
+        around.append(parent)
+        aside.append(aside[parent] or name in ASIDE or (name == "header" and not marked[parent]))
+        marked.append(marked[parent] or name in MARKED)
+        named.append(_named_aside(name, attributes))
+        if name in MARKED and name not in met and not aside[this]:
+            # The first article inside main counts anew: one before it can be a teaser.
+            met = {name} if name == "main" else met | {name}
+            for _, holder in stack:
+                named[holder] = False
+        tokens.append((name, "", this))
+        if name not in VOID and not attributes.endswith("/"):
+            stack.append((name, this))
     if at < len(page):
-        yield stack[-1][0], page[at:], stack[-1][1], stack[-1][2]
+        tokens.append((stack[-1][0], page[at:], stack[-1][1]))
+    for i in range(1, len(around)):
+        named[i] = named[i] or named[around[i]]
+    for element, text, i in tokens:
+        yield element, text, marked[i], aside[i] or named[i]
 
 
 def _plain(element: str) -> str:

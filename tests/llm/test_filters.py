@@ -151,3 +151,20 @@ def test_lists_and_link_boxes_do_not_cut_an_article(spark):
     pages = [f"<body>{menu}<{tag}>{body}{box}</{tag}>{menu}</body>" for tag in ("article", "main")] + [f"<body>{menu}<div>{plain}</div>{menu}</body>"]
     weights = html_text.learn_weights(spark.createDataFrame([(p,) for p in pages + [PAGE.format(open="<article>", close="</article>")] * 20], "html string"))
     assert [html_text.main_text(p, weights) for p in pages] == [wanted, wanted, "Short start. Near the end. first point of the day second point of the day"]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="has-sidebar"><p>{}</p></body>',
+        '<div class="content no-sidebar"><p>{}</p></div>',
+        '<article class="post comments-open"><p>{}</p></article>',
+        '<body class="widget"><article class="notice"><p>{}</p></article></body>',
+        '<div class="related">Teaser</div><main><div id="widget"><article><p>{}</p></article></div></main>',
+        '<div class="widget"><article><p>{}</p></article></div><div class="comments"><article>I was first</article></div>',
+        '<p>{}</p><div class="main_menu">Home</div><div class="x related-posts">More</div><div role="navigation">Next</div>',
+    ],
+)
+def test_names_of_wrappers_do_not_hide_the_text(page):
+    text = "It was a fine day and all was well."
+    assert html_text.main_text(page.format(text), {}) == text
