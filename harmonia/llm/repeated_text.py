@@ -133,19 +133,41 @@ def all_but_first(ranked: DataFrame, ranks: DataFrame) -> DataFrame:
     return ranked.join(earliest, (F.col("rank") == F.col("r")) & (F.col("context") == F.col("c"))).where(here > F.col("earliest"))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``doc, row, text`` of ``docs`` (``doc, text``), where ``doc`` and ``row`` tell all rows apart.
+
+    Spark may split the files of a table differently each time it reads them,
+    so a row's place in it is no lasting key.  Rows with an id of their own
+    have number 0; the others are written once with their numbers.
+    """
+    several = stored(docs.groupBy("doc").agg(F.count("*").alias("n")).where("n > 1").select(F.col("doc").alias("several")), "shared-ids")
+    alone = docs.select("doc", F.lit(0).cast("long").alias("row"), "text")
+    if several.isEmpty():
+        return alone
+    is_shared = F.col("doc").eqNullSafe(F.col("several"))
+    placed = docs.select("doc", F.monotonically_increasing_id().alias("row"), "text")
+    return alone.join(several, is_shared, "left_anti").unionByName(stored(placed.join(several, is_shared, "left_semi"), "numbered-rows"))
+
+
+def with_row(rows: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` joined with what was ``found`` for the same ``doc``, which can be NULL, and ``row``."""
+    found = found.withColumnsRenamed({"doc": "of_doc", "row": "of_row"})
+    return rows.join(found, F.col("doc").eqNullSafe(F.col("of_doc")) & (F.col("row") == F.col("of_row")), how).drop("of_doc", "of_row")
+
+
 def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
-    """``row, first, last``: runs of starts of strings that also start earlier; ``rows`` has ``doc, row, text``."""
+    """``doc, row, first, last``: runs of starts of strings that also start earlier; ``rows`` has ``doc, row, text``."""
     earliest = [F.min(F.struct("doc", "row", "first")).alias("earliest"), F.count("*").alias("n")]
     places = stored(shared(ranked_places(rows, length)), "ranked-places")
     ranks = stored(places.groupBy("rank", "context").agg(*earliest), "ranks")
-    whole = all_but_first(places, ranks).select("row", "first", "last")
+    whole = all_but_first(places, ranks).select("doc", "row", "first", "last")
 
     unequal = ranks.groupBy("rank").agg(F.count("*").alias("contexts")).where("contexts > 1").select("rank")
     # The earliest of each context speaks for all with that context.
-    by_row = ranks.join(unequal, "rank", "left_semi").groupBy("earliest.row").agg(F.collect_list("earliest.first").alias("firsts"))
-    cores = stored(ranked_cores(rows.join(by_row, "row").select("doc", "row", "text", "firsts"), length), "ranked-cores")
+    by_row = ranks.join(unequal, "rank", "left_semi").groupBy("earliest.doc", "earliest.row").agg(F.collect_list("earliest.first").alias("firsts"))
+    cores = stored(ranked_cores(with_row(rows, by_row).select("doc", "row", "text", "firsts"), length), "ranked-cores")
     strings = stored(ranked_strings(shared(cores)), "ranked-strings")
-    single = all_but_first(strings, strings.groupBy("rank", "context").agg(*earliest)).select("row", "first", F.col("first").alias("last"))
+    single = all_but_first(strings, strings.groupBy("rank", "context").agg(*earliest)).select("doc", "row", "first", F.col("first").alias("last"))
     return whole.unionByName(single)
 
 
@@ -159,8 +181,8 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
     empty.  Rows with the same id, or none (they come first), are ordered by
     their place in the table.  ``length`` must be at least 32.
     """
-    rows = docs.select(F.col(id).cast("long").alias("doc"), F.monotonically_increasing_id().alias("row"), F.coalesce(text, F.lit("")).alias("text"))
-    spans = repeated_spans(rows, length).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    rows = numbered(docs.select(F.col(id).cast("long").alias("doc"), F.coalesce(text, F.lit("")).alias("text")))
+    spans = repeated_spans(rows, length).groupBy("doc", "row").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranges = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -181,7 +203,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
                 removed.append([{"start": a, "end": b} for a, b in edge.reshape(-1, 2).tolist()])
             yield pa.RecordBatch.from_arrays([piece.column("doc"), pa.array(np.diff(offsets)), pa.array(removed, ranges), pa.array(kept, pa.binary())], names=["doc", "n_bytes", "removed", "kept"])
 
-    out = rows.join(spans, "row", "left").select("doc", "text", "runs").mapInArrow(cut, "doc long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary")
+    out = with_row(rows, spans, "left").select("doc", "text", "runs").mapInArrow(cut, "doc long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary")
     return out.withColumnRenamed("doc", id)
 
 

@@ -93,3 +93,30 @@ def test_repeated_bytes(spark):
     found = repeated_text.remove_repeats(table).collect()
     assert sorted((r.doc_id, r.n_bytes, bytes(r.kept), sum(x.end - x.start for x in r.removed)) for r in found) == wanted
     assert repeated_text.remove_repeats(table.where("false")).count() == 0
+
+
+def test_repeats_do_not_depend_on_how_files_are_split(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(6)
+    passage = "".join(rng.choice(list("abcdefgh "), 200))
+    # Another letter stands before the passage in each text, so that nothing else repeats.
+    texts = ["".join(rng.choice(list("abcdefgh "), 100 + 40 * i)) + chr(ord("A") + i) + passage for i in range(24)]
+    ids = [*range(20), 7, 7, None, None]
+    path = str(tmp_path / "documents.parquet")
+    spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id long, text string").repartition(12).write.parquet(path)
+    write, sizes = repeated_text.stored, [1 << 10, 1 << 27]
+
+    def stored(df, name):
+        out = write(df, name)
+        sizes.reverse()
+        spark.conf.set("spark.sql.files.maxPartitionBytes", sizes[0])
+        return out
+
+    monkeypatch.setattr(repeated_text, "stored", stored)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        found = repeated_text.remove_repeats(spark.read.parquet(path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    kept = sorted(bytes(r.kept).decode() for r in found)
+    # The passage stays in one of the two rows without an id, which come first.
+    assert kept in [sorted(t if i == first else t[:-200] for i, t in enumerate(texts)) for first in (22, 23)]
