@@ -49,7 +49,8 @@ def shingles(column: pa.Array, words: int = SHINGLE_WORDS) -> tuple[np.ndarray,
     with np.errstate(over="ignore"):
         for i in range(words):
             at = np.minimum(first + i, len(word) - 1)
-            mark = mixed(mark * np.uint64(3) + np.where(text[at] == text[first], word[at], np.uint64(i)))
+            own = (first + i < len(word)) & (text[at] == text[first])
+            mark = mixed(mark * np.uint64(3) + np.where(own, word[at], np.uint64(i)))
     return text[first], mark
 
 

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from harmonia.llm import embeddings, minhash, repeated_text
 from harmonia.llm.components import connected_components
@@ -120,3 +121,9 @@ def test_repeats_do_not_depend_on_how_files_are_split(spark, tmp_path, monkeypat
     kept = sorted(bytes(r.kept).decode() for r in found)
     # The passage stays in one of the two rows without an id, which come first.
     assert kept in [sorted(t if i == first else t[:-200] for i, t in enumerate(texts)) for first in (22, 23)]
+
+
+def test_short_texts_are_equal_wherever_they_stand():
+    for short in ("one", "one two", "one two three four"):
+        text, mark = minhash.shingles(pa.array([short, "some other text of seven words here", short]))
+        assert text[0] == 0 and text[-1] == 2 and mark[0] == mark[-1]
