@@ -93,8 +93,17 @@ def dart_signatures(text: np.ndarray, mark: np.ndarray, rows: int, coordinates:
     return np.where((weight > 0)[:, None], (best & np.uint64(0xFFFFFFFF)).astype(np.uint32).reshape(rows, coordinates), np.uint32(0))
 
 
+def content_keys(text: np.ndarray, mark: np.ndarray, rows: int) -> np.ndarray:
+    """For each of ``rows`` texts, 128 bits that depend on its shingles and how often it has them, not on their order."""
+    count = np.bincount(text, minlength=rows)
+    end = np.cumsum(count)
+    with np.errstate(over="ignore"):
+        sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x, dtype=np.uint64)]) for x in (mark, mixed(mark + _STEP))]
+        return np.stack([x[end] - x[end - count] for x in sums], axis=1)
+
+
 def signature_table(docs: DataFrame, id: str, text: str) -> DataFrame:
-    """``id, signature, bands`` for each row whose text has a word."""
+    """``id, key, signature, bands`` for each row whose text has a word; texts with the same shingles have the same key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text", **PIECE):
@@ -102,17 +111,18 @@ def signature_table(docs: DataFrame, id: str, text: str) -> DataFrame:
             signature = dart_signatures(of, mark, piece.num_rows)
             has = np.bincount(of, minlength=piece.num_rows) > 0
             signature = np.ascontiguousarray(signature[has])
+            key = content_keys(of, mark, piece.num_rows)[has]
             band = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], len(signature), axis=0)
             with np.errstate(over="ignore"):
                 for i in range(BAND_ROWS):
                     band = mixed(band * np.uint64(3) + signature[:, i::BAND_ROWS])
             ends = pa.array(np.arange(len(signature) + 1) * BANDS, pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [piece.column("id").filter(pa.array(has)), pa.array([row.tobytes() for row in signature], pa.binary()), pa.ListArray.from_arrays(ends, pa.array(band.view(np.int64).ravel()))],
-                names=["id", "signature", "bands"],
+                [piece.column("id").filter(pa.array(has)), pa.array([row.tobytes() for row in key], pa.binary()), pa.array([row.tobytes() for row in signature], pa.binary()), pa.ListArray.from_arrays(ends, pa.array(band.view(np.int64).ravel()))],
+                names=["id", "key", "signature", "bands"],
             )
 
-    return docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(run, "id long, signature binary, bands array<long>")
+    return docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(run, "id long, key binary, signature binary, bands array<long>")
 
 
 def similarities(a: pa.Array, b: pa.Array) -> np.ndarray:
@@ -169,8 +179,9 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", lea
     form groups of their own.
     """
     docs = docs.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = stored(signature_table(docs, "id", "text").withColumn("key", F.md5("signature")), "signatures")
-    # Equal signatures are one class, represented by its smallest id.
+    signed = stored(signature_table(docs, "id", "text"), "signatures")
+    # Texts with the same shingles are one class, represented by its smallest id.  Equal signatures are not
+    # enough: of two texts that differ a little, only one may be similar to a third.
     classes = stored(signed.groupBy("key").agg(F.min("id").alias("id"), F.first("signature").alias("signature"), F.first("bands").alias("bands")), "classes")
     members = classes.select("id", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")

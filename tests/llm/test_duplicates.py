@@ -127,3 +127,17 @@ def test_short_texts_are_equal_wherever_they_stand():
     for short in ("one", "one two", "one two three four"):
         text, mark = minhash.shingles(pa.array([short, "some other text of seven words here", short]))
         assert text[0] == 0 and text[-1] == 2 and mark[0] == mark[-1]
+
+
+def test_texts_with_equal_signatures_keep_their_own_links(spark):
+    words = [f"w{i}" for i in range(1004)]
+    base, part = " ".join(words), " ".join(words[:805])
+
+    def signature(text):
+        return minhash.dart_signatures(*minhash.shingles(pa.array([text])), 1).tobytes()
+
+    changed = (" ".join([*words[:i], "new", *words[i + 1 :]]) for i in range(10, 790))
+    twin = next(t for t in changed if signature(t) == signature(base))
+    assert similarity(base, part) >= 0.8 > similarity(twin, part)
+    docs = spark.createDataFrame([(1, twin), (2, base), (3, part)], "doc_id long, text string")
+    assert {r.id: r.class_id for r in minhash.near_duplicates(docs).collect()} == {1: 1, 2: 1, 3: 1}
