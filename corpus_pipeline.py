@@ -12,6 +12,7 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from harmonia.llm import bpe, decontamination, languages, minhash, personal_data
 from harmonia.llm.tables import corpus_table, stored
@@ -38,8 +39,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Add each document's tokens as ``token_ids``."""
-    return bpe.encode_texts(docs, bpe.default_vocabulary())
+    """Add each document's tokens as ``token_ids``, and as ``lossless`` whether they decode to its text."""
+    vocabulary = bpe.default_vocabulary()
+    decoded = bpe.decode_tokens(bpe.encode_texts(docs, vocabulary), vocabulary)
+    return decoded.withColumn("lossless", F.coalesce("text", F.lit("")) == F.coalesce("decoded", F.lit(""))).drop("decoded")
 
 
 STAGES = [

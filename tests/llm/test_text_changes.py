@@ -94,6 +94,6 @@ def test_pipeline_stages_keep_the_columns(spark, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, "a passage that only the benchmark should hold as its answer")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     out = corpus_pipeline.run(spark, str(tmp_path))
-    assert out.columns == [*docs.columns, "token_ids"]
-    assert sorted(r.doc_id for r in out.collect()) == [i for i in range(12)]
+    assert out.columns == [*docs.columns, "token_ids", "lossless"]
+    assert sorted((r.doc_id, r.lossless) for r in out.collect()) == [(i, True) for i in range(12)]
     assert all(os.path.isdir(p) for p in (tmp_path / "documents.parquet", tmp_path / "benchmark.parquet"))
