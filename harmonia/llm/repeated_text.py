@@ -1,11 +1,11 @@
-"""Removal of repeated passages by distributed prefix doubling.
+"""Removal of repeated passages by fingerprints of sampled places.
 
 A byte is repeated when a string of ``length`` bytes around it also starts
 earlier in the corpus.  Ranking every position of the corpus would cost many
 times its size, so positions are ranked at sampled places first: of the bytes
 where a string may start, only the one whose next eight bytes have the smallest
 hash stands for it, and equal strings are always stood for by equal
-places.  Spark ranks these places at growing lengths:
+places.  Spark groups these places by fingerprints of the text at growing lengths:
 
 1. by their first 32 bytes; a place that is unique there is in no repeat;
 2. by the rank so far together with everything its strings cover; of equal
