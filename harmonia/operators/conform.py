@@ -1,4 +1,4 @@
-"""Shaping output tables: tenant stamps, fixed schemas, renames, unions.
+"""Shaping output tables: tenant stamps, fixed schemas, columns to rows and back.
 
 Each canonical table has one fixed schema.  ``conform`` produces it in a
 single ``select`` (one projection, not one ``withColumn`` per column), with
@@ -59,25 +59,6 @@ def stamp_tenant(df: DataFrame, groupid: str | None = None, client_ds_id: int |
     return df.withColumns(updates) if updates else df
 
 
-def union_sources(frames: Sequence[DataFrame], schema: Schema) -> DataFrame:
-    """An entity as the bag union of its sources, each conformed to the entity schema."""
-    if not frames:
-        raise ValueError("an entity needs at least one source")
-    out = conform(frames[0], schema)
-    for f in frames[1:]:
-        out = out.unionByName(conform(f, schema))
-    return out
-
-
-def select_rename(df: DataFrame, keep: Sequence[str], renames: Mapping[str, str] | None = None, constants=None) -> DataFrame:
-    """Keep listed columns, rename some, and add constant (or NULL) columns."""
-    renames = dict(renames or {})
-    cols = [F.col(c).alias(renames.get(c, c)) for c in keep]
-    for name, value in dict(constants or {}).items():
-        cols.append(F.lit(value).alias(name))
-    return df.select(*cols)
-
-
 def unpivot_columns(
     df: DataFrame,
     ids: Sequence[str],
@@ -101,6 +82,15 @@ def unpivot_columns(
     return out
 
 
+def unpivot_groups(df: DataFrame, ids: Sequence[str], groups: Mapping[str, Sequence[Column]], label: str, names: Sequence[str]) -> DataFrame:
+    """Repeated groups of columns as rows: one row per input row and group, with the group's label and its values as ``names``.
+
+    A group whose values are all NULL gives a row too.
+    """
+    rows = [F.struct(F.lit(name).alias(label), *(value.alias(n) for n, value in zip(names, values, strict=True))) for name, values in groups.items()]
+    return df.select(*ids, F.inline(F.array(*rows)))
+
+
 def pivot_slots(
     df: DataFrame, keys: Sequence[str], slot: str, values: Sequence, value: str, prefix: str = ""
 ) -> DataFrame:

@@ -7,6 +7,7 @@ so Spark can hash- or sort-merge-join them without a Cartesian product.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,57 +75,59 @@ def exclude_matched(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> Dat
     return df.join(other.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def join_any_key(df: DataFrame, dim: DataFrame, candidates: Sequence[str], dim_key: str, how: str = "left") -> DataFrame:
-    """Join on whichever of several spellings of a key matches.
+def join_any_key(df: DataFrame, dim: DataFrame, keys: Sequence[tuple[str, str]], same: Sequence[str] = (), how: str = "left") -> DataFrame:
+    """Join rows that agree in any of several pairs of columns (one of ``df``, one of ``dim``), and in all ``same`` columns.
 
-    The candidate keys are exploded into one equi-joinable column (distinct
-    values only), so the join stays a hash join with no OR condition; a
-    row matching through two spellings of the same dimension row counts
-    once.
+    Each pair is an equi-join of its own that leaves out what an earlier pair
+    has joined.  So no OR condition is planned, two rows meet once however many
+    of their keys agree, and equal rows of ``df`` stay separate rows.  Columns
+    of ``dim`` that ``df`` has too are left out.
     """
-    keyed = df.withColumn("_any_keys", F.array_distinct(F.array(*[F.col(c) for c in candidates])))
-    exploded = keyed.select("*", F.explode("_any_keys").alias("_any_key"))
-    joined = exploded.join(dim.withColumnRenamed(dim_key, "_any_key"), ["_any_key"], "inner")
-    matched = joined.drop("_any_key", "_any_keys").dropDuplicates()
-    if how == "inner":
-        return matched
-    seen = matched.select(*[F.col(c).alias(f"_m_{c}") for c in df.columns]).distinct()
-    same = None
-    for c in df.columns:
-        cond = df[c].eqNullSafe(seen[f"_m_{c}"])
-        same = cond if same is None else same & cond
-    unmatched = df.join(seen, same, "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
-
-
-def merge_components(first: DataFrame, second: DataFrame, keys: Sequence[str], a: str, b: str, render) -> DataFrame:
-    """Full outer join of the two halves of a measurement; a missing half counts as 0.
-
-    ``render`` turns the two numbers into the combined value, e.g. weeks and
-    days into '38W2D'.
+    other = dim.select(*(F.col(c).alias(f"_dim_{c}") for c in dim.columns))
+    gained = [c for c in dim.columns if c not in df.columns]
+
+    def agree(a: str, b: str) -> Column:
+        return F.col(a) == F.col(f"_dim_{b}")
+
+    common = reduce(Column.__and__, (agree(c, c) for c in same), F.lit(True))
+    parts, left_over = [], df
+    for i, (a, b) in enumerate(keys):
+        new = reduce(Column.__and__, (~F.coalesce(agree(*k), F.lit(False)) for k in keys[:i]), F.lit(True))
+        parts.append(df.join(other, common & agree(a, b) & new).select(*df.columns, *(F.col(f"_dim_{c}").alias(c) for c in gained)))
+        left_over = left_over.join(other, common & agree(a, b), "left_anti")
+    if how == "left":
+        parts.append(left_over.select("*", *(F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in gained)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def merge_components(df: DataFrame, keys: Sequence[str], element: str, value: Column, newest: Column, parts: dict[str, str], carry: Sequence[str] = ()) -> DataFrame:
+    """The parts of one measurement, sent as separate rows, side by side: one row per key that has any of them.
+
+    ``parts`` maps output column to element.  Of several values of an element
+    the ``newest`` counts; a missing part is 0.  ``carry`` columns come from
+    the newest row of all.  One aggregation does it, so no half is joined to
+    the other.
     """
-    j = first.select(*keys, F.col(a)).join(second.select(*keys, F.col(b)), list(keys), "full")
-    return j.withColumn("combined", render(F.coalesce(F.col(a), F.lit(0)), F.coalesce(F.col(b), F.lit(0))))
+    found = df.where(F.col(element).isin(*parts.values()) & value.isNotNull())
+    sums = [F.coalesce(F.max_by(value, F.when(F.col(element) == name, newest)), F.lit(0)).alias(out) for out, name in parts.items()]
+    return found.groupBy(*keys).agg(*(F.max_by(c, newest).alias(c) for c in carry), *sums)
 
 
-def pair_events(df: DataFrame, keys: Sequence[str], element: str, left: str, right: str, value: str) -> DataFrame:
-    """Pair two different elements recorded for the same keys (e.g. patient, encounter and day).
+def fill_from_siblings(df: DataFrame, group: Sequence[str], column: str, newest: Column, out: str) -> DataFrame:
+    """Add ``out``: the row's own ``column``, or else that of its newest sibling that has one.
 
-    Each side is reduced to distinct (keys, value) before the equi-join, so
-    a key only pairs its distinct values of each element.
+    Siblings agree in all ``group`` columns, none of them NULL.  Only rows
+    without a value are joined to the siblings.
     """
-    l_ = df.where(F.col(element) == left).select(*keys, F.col(value).alias(f"{left}_value")).distinct()
-    r_ = df.where(F.col(element) == right).select(*keys, F.col(value).alias(f"{right}_value")).distinct()
-    return l_.join(r_, list(keys), "inner")
-
-
-def split_cohort(df: DataFrame, hierarchy: DataFrame, allow: DataFrame | None, key: str = "pat_id", group: str = "group_id") -> DataFrame:
-    """Restrict a shared feed to the patients whose group is on an allow-list; no list keeps all.
-
-    ``hierarchy`` maps ``key`` to ``group`` (e.g. patient to medical group);
-    ``allow`` lists permitted groups.  Implemented as two semi joins.
-    """
-    if allow is None:
-        return df
-    permitted = hierarchy.join(allow.select(group).distinct(), [group], "left_semi").select(key).distinct()
-    return df.join(permitted, [key], "left_semi")
+    known = df.where(F.col(column).isNotNull()).dropna(subset=list(group))
+    given = known.groupBy(*group).agg(F.max_by(column, F.struct(newest, column)).alias(out))
+    needy = F.col(column).isNull() & reduce(Column.__and__, (F.col(c).isNotNull() for c in group))
+    filled = df.where(needy).join(given, list(group), "left").select(*df.columns, out)
+    return df.where(~needy).withColumn(out, F.col(column)).unionByName(filled)
+
+
+def split_cohort(df: DataFrame, kept: DataFrame, keys: Sequence[str], listed: DataFrame, tenant: str = "groupid") -> DataFrame:
+    """Cut a shared feed to the cohort ``kept`` (distinct ``keys``) in the tenants that are ``listed``; other tenants keep every row."""
+    cut = listed.select(tenant).distinct().withColumn("_listed", F.lit(True))
+    member = kept.select(*keys).distinct().withColumn("_member", F.lit(True))
+    return df.join(cut, tenant, "left").join(member, list(keys), "left").where("_listed IS NULL OR _member").select(*df.columns)

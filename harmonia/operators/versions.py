@@ -50,23 +50,24 @@ def latest_record(
     return out
 
 
-def best_row(df: DataFrame, group: ColumnLike, rank: ColumnLike, tie_breaker: Sequence[ColumnLike] = ()) -> DataFrame:
-    """The row with the largest rank value per group; NULL groups and NULL ranks drop out."""
-    g, r = _col(group), _col(rank)
-    base = df.where(g.isNotNull() & r.isNotNull())
-    return latest_record(base, [g], [r.desc()] + [_col(t).desc() for t in tie_breaker])
+def best_values(df: DataFrame, groups: Sequence[str], rank: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per group: ``columns`` of its best row, which has the largest ``rank`` values, compared in order.
 
+    The first rank value must not be NULL; a group without such a row gives
+    none, nor does a NULL group.  Rows tied on all rank values resolve to the
+    smallest values, NULL last.  Two aggregations with partial results take the
+    place of a window, so no group has to fit in one task.
+    """
+    usable = df.dropna(subset=[*groups, rank[0]])
+    smallest = F.min(F.struct(*(x for c in columns for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))))).alias("_best")
+    ties = usable.groupBy(*groups, *(F.col(r).alias(f"_rank_{r}") for r in rank)).agg(smallest)
+    best = ties.groupBy(*groups).agg(F.max_by("_best", F.struct(*(f"_rank_{r}" for r in rank))).alias("_best"))
+    return best.select(*groups, *(F.col(f"_best.{c}").alias(c) for c in columns))
 
-def propagate_best(
-    df: DataFrame, group: ColumnLike, rank: ColumnLike, columns: Sequence[str]
-) -> DataFrame:
-    """Overwrite ``columns`` on every row of a group with the best-ranked row's values."""
-    w = (
-        Window.partitionBy(_col(group))
-        .orderBy(_col(rank).desc_nulls_last())
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    return df.withColumns({c: F.first(F.col(c)).over(w) for c in columns})
+
+def propagate_best(df: DataFrame, groups: Sequence[str], rank: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Every row with ``columns`` of its group's best row; rows of groups without a best row drop out."""
+    return df.drop(*columns).join(best_values(df, groups, rank, columns), list(groups)).select(*df.columns)
 
 
 def flag_groups(df: DataFrame, keys: Sequence[ColumnLike], flags: dict[str, Column]) -> DataFrame:

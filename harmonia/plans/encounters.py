@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from harmonia.functions import text as T
 from harmonia.operators.conform import conform
-from harmonia.operators.links import drop_reversals, master_ids
+from harmonia.operators.links import drop_reversals, join_any_key, master_ids
 from harmonia.operators.rules import filter_by_rules, flag_by_rules
 from harmonia.operators.versions import latest_record, newest_first
 from harmonia.operators.vocab import code_set, map_codes, one_per_key
 from harmonia.plans.patients import patients
-from harmonia.sources.delivery import writes_table
+from harmonia.sources.delivery import write_table, writes_table
 from harmonia.sources.tables import Staging
 
 ENCOUNTER_COLUMNS = [
@@ -266,6 +266,21 @@ def charge_encounter_links(charges: DataFrame, visits: DataFrame) -> DataFrame:
     return rows.select("tx_id", "groupid", enc.alias("encounterid"), link.alias("link"))
 
 
+def charge_visits(charges: DataFrame, visits: DataFrame) -> DataFrame:
+    """Every charge row with each current visit that it names, or that bills to its account; charges without a visit stay.
+
+    A charge that names its visit and shares its account is matched once, and
+    charge rows that repeat stay repeated.
+    """
+    visit = current_visits(visits).select(
+        "groupid", F.col("pat_enc_csn_id").alias("encounterid"), F.col("hsp_account_id").alias("visit_account"), "contact_date", F.trim("department_id").alias("facilityid")
+    )
+    rows = charges.select("groupid", "tx_id", "pat_enc_csn_id", "hsp_account_id", "service_date", "tx_amount")
+    matched = join_any_key(rows, visit, [("pat_enc_csn_id", "encounterid"), ("hsp_account_id", "visit_account")], same=["groupid"])
+    by = F.when(F.col("encounterid") == F.col("pat_enc_csn_id"), "ENCOUNTER").when(F.col("encounterid").isNotNull(), "ACCOUNT")
+    return matched.select("groupid", "tx_id", "service_date", "tx_amount", "encounterid", "contact_date", "facilityid", by.alias("matched_by"))
+
+
 def encounter_providers(visits: DataFrame, charges: DataFrame) -> DataFrame:
     """One row per encounter, provider and role (visit and billing providers)."""
     cur = current_visits(visits)
@@ -346,9 +361,22 @@ def appointment_mart_table(spark: SparkSession, root: str) -> DataFrame:
     return appointment_mart(appointments(s.visit_versions, s.rule_lists), s.patient_xwalk)
 
 
+def with_inferred_encounters(encounters: DataFrame, inferred: DataFrame) -> DataFrame:
+    """The encounter table with the inferred encounters appended; what billing does not tell is NULL."""
+    return encounters.unionByName(conform(inferred, ENCOUNTER_COLUMNS))
+
+
 def inferred_encounter_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the encounter table with the inferred encounters appended; returns the inferred ones."""
+    s = Staging(spark, root)
+    inferred = write_table(inferred_encounters(s.charge_lines, s.visit_versions), "inferred_encounters")
+    write_table(with_inferred_encounters(clinical_encounters(s.visit_versions, s.rule_lists), inferred), "clinical_encounters")
+    return inferred
+
+
+def charge_visit_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
-    return inferred_encounters(s.charge_lines, s.visit_versions)
+    return charge_visits(s.charge_lines, s.visit_versions)
 
 
 def charge_encounter_link_table(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from harmonia.functions import labs as L
 from harmonia.functions.units import apply_function, round_half_up, scaled
 from harmonia.operators.conform import conform, stamp_tenant
+from harmonia.operators.links import fill_from_siblings
 from harmonia.operators.rules import filter_by_rules
 from harmonia.operators.versions import latest_record, newest_first
 from harmonia.operators.vocab import MISSING, UNMAPPED, code_set, one_per_key
@@ -273,6 +274,16 @@ def current_results_daily(lab_rows: DataFrame, concepts: DataFrame, unit_rules:
     return conform(stamp_tenant(out), CURRENT_DAILY_COLUMNS)
 
 
+def panel_dated_results(events: DataFrame) -> DataFrame:
+    """Current lab results with their collection time; one without takes that of the result last updated in its panel."""
+    rows = fill_from_siblings(current_events(events, "LAB"), ["groupid", "parent_event_id"], "event_end_dt_tm", F.col("updt_dt_tm"), "datecollected")
+    by = F.when(F.col("event_end_dt_tm").isNotNull(), "OWN").when(F.col("datecollected").isNotNull(), "PANEL")
+    return rows.select(
+        F.col("event_id").alias("labresultid"), "groupid", F.col("person_id").alias("patientid"), F.col("parent_event_id").alias("panelid"), F.col("event_cd").alias("localcode"),
+        "datecollected", by.alias("dated_by"),
+    )
+
+
 # Jobs over a staging root --------------------------------------------------------
 
 
@@ -377,3 +388,7 @@ def reassigned_lab_test_table(spark: SparkSession, root: str) -> DataFrame:
     s = Staging(spark, root)
     labs = normalized_labs(lab_results(s.clinical_events, s.rule_lists, carry=["normal_low"]), s.concept_map, s.unit_rules)
     return reassigned_lab_tests(labs, s.code_values)
+
+
+def panel_dated_result_table(spark: SparkSession, root: str) -> DataFrame:
+    return panel_dated_results(Staging(spark, root).clinical_events)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harmonia.operators.conform import unpivot_groups
 from harmonia.operators.versions import latest_record, newest_first
 from harmonia.operators.vocab import describe
 from harmonia.plans.charts import unless
@@ -110,6 +111,28 @@ def provider_specialties(codes: DataFrame) -> DataFrame:
     return rows.select("groupid", "client_ds_id", "localproviderid", "localspecialty", (F.col("slot") + 1).alias("local_code_order"))
 
 
+def provider_slots(codes: DataFrame) -> DataFrame:
+    """The numbered credential and specialty slots of every current provider, one row per slot, empty ones included."""
+    groups = {i: [F.col(f"credential_{i}") if i < 3 else F.lit(None).cast("string"), F.col(f"specialty_{i}")] for i in (1, 2, 3)}
+    rows = current_providers(codes).withColumnRenamed("code_value", "localproviderid")
+    return unpivot_groups(rows, ["groupid", "client_ds_id", "localproviderid"], groups, "slot", ["credential", "localspecialty"])
+
+
+def provider_contacts(codes: DataFrame) -> DataFrame:
+    """E-mail address of each provider whose newest version has a well-formed one; an older address never stands in."""
+    rows = latest_record(codes.where("code_set = 'PROVIDER'"), ["groupid", "client_ds_id", "code_value"], newest_first("update_date", "fileid", "code_id"))
+    rows = rows.where("code_value <> '-1' AND update_date IS NOT NULL AND email LIKE '%@%.%'")
+    return rows.select(
+        "groupid", "client_ds_id", F.col("code_value").alias("local_provider_id"), F.lit("PROVIDER").alias("local_contact_type"), F.col("email").alias("email_address"), "update_date"
+    )
+
+
+def provider_identifiers(codes: DataFrame) -> DataFrame:
+    """Every national identifier that a provider has had in any version."""
+    rows = codes.where("code_set = 'PROVIDER' AND npi IS NOT NULL")
+    return rows.select("groupid", "client_ds_id", F.col("code_value").alias("provider_id"), F.lit("NPI").alias("id_type"), F.col("npi").alias("id_value")).distinct()
+
+
 # Jobs over a staging root ----------------------------------------------------------
 
 
@@ -138,3 +161,17 @@ def provider_table(spark: SparkSession, root: str) -> DataFrame:
     codes = Staging(spark, root).code_values
     write_table(provider_specialties(codes), "provider_specialties")
     return write_table(providers(codes), "providers")
+
+
+def provider_slot_table(spark: SparkSession, root: str) -> DataFrame:
+    return provider_slots(Staging(spark, root).code_values)
+
+
+@writes_table
+def provider_contact_table(spark: SparkSession, root: str) -> DataFrame:
+    return provider_contacts(Staging(spark, root).code_values)
+
+
+@writes_table
+def provider_identifier_table(spark: SparkSession, root: str) -> DataFrame:
+    return provider_identifiers(Staging(spark, root).code_values)

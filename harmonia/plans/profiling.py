@@ -192,12 +192,20 @@ def match_rates(baseline: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def dominant_values(df: DataFrame, support: float = 0.9) -> DataFrame:
-    """Values filling at least ``support`` of their column (NULL included)."""
-    counts = value_counts(df)
-    # Every column's counts add up to the row count, so the total comes from the counts, not a second scan.
-    totals = counts.groupBy("column_name").agg(F.sum("n").alias("_total"))
-    shares = counts.join(totals, ["column_name"]).select("column_name", "value", (F.col("n") / F.col("_total")).alias("share"))
-    return shares.where(F.col("share") >= support)
+    """Values filling at least ``support`` of their column (NULL included).
+
+    A sketch of frequent items, merged from all tasks, names at most
+    ``1 / support`` candidates per column and misses none.  A second scan
+    counts just these.  So no column's distinct values are shuffled.
+    """
+    texts = df.select(*(as_text(F.col(f"`{f.name}`"), f.dataType).alias(f"c{i}") for i, f in enumerate(df.schema.fields)))
+    frequent = texts.stat.freqItems(texts.columns, support).first()
+    candidates = [(i, v) for i, found in enumerate(frequent or []) for v in {None, *found}]
+    if not candidates:
+        return texts.selectExpr("'' AS column_name", "'' AS value", "0D AS share").where("false")
+    counts = [F.struct(F.lit(df.columns[i]).alias("column_name"), F.lit(v).cast("string").alias("value"), F.count_if(F.col(f"c{i}").eqNullSafe(F.lit(v))).alias("n")) for i, v in candidates]
+    counted = texts.agg(F.array(*counts).alias("found"), F.count("*").alias("total")).select(F.inline("found"), "total")
+    return counted.select("column_name", "value", (F.col("n") / F.nullif("total", F.lit(0))).alias("share")).where(F.col("share") >= support)
 
 
 def top_values(df: DataFrame, column: str, n: int = 10) -> DataFrame:

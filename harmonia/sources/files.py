@@ -70,6 +70,22 @@ def read_incremental(spark: SparkSession, path: str, start: str, end: str, tenan
     return df.where(keep).drop("_file", "_mtime")
 
 
+def take_new_files(spark: SparkSession, feed: str, match: str, table: str, progress: str, run: int, dictionaries: str = "*_ZH_*") -> tuple[DataFrame, DataFrame]:
+    """Add the rows of all Parquet files (or folders) under ``feed`` that match and no earlier run took to ``table``.
+
+    The files taken are remembered under ``progress``, by name and not by
+    time, so a file that arrives late or carries an old time is taken by the
+    next run and none is taken twice, also after a stop part way.  Returns the
+    whole table, in which ``run`` tells the run that loaded a row, and the
+    files that match ``dictionaries``, which every run reads anew.
+    """
+    schema = spark.read.parquet(f"{feed}/{match}").schema
+    files = spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(f"{feed}/{match}")
+    rows = files.withColumn("run", F.lit(run))
+    rows.writeStream.option("checkpointLocation", progress).trigger(availableNow=True).start(table, format="parquet").awaitTermination()
+    return spark.read.schema(rows.schema).parquet(table), spark.read.parquet(f"{feed}/{dictionaries}")
+
+
 def consolidate_period(df: DataFrame, first_drop: int, last_drop: int, key: str = "fileid") -> DataFrame:
     """One period table of distinct rows from the drops numbered first..last (missing drops are skipped)."""
     return df.where(F.col(key).between(first_drop, last_drop)).distinct()

@@ -43,29 +43,38 @@ def test_classify_and_band(spark):
     assert [(r.c, r.b) for r in out] == [("SMOKER", "LOW"), ("NEVER", "HIGH"), ("UNKNOWN", None)]
 
 
-def test_join_any_key(spark):
-    facts = spark.createDataFrame([(1, "A", "X"), (2, None, "B"), (3, "Z", None), (4, "A", "A")], "id int, k1 string, k2 string")
-    dim = spark.createDataFrame([("A", "a"), ("B", "b")], "code string, label string")
-    out = sorted((r.id, r.label) for r in links.join_any_key(facts, dim, ["k1", "k2"], "code").collect())
-    assert out == [(1, "a"), (2, "b"), (3, None), (4, "a")]
-
-
-def test_merge_components_and_pair_events(spark):
-    weeks = spark.createDataFrame([("p", 38)], "k string, w int")
-    days = spark.createDataFrame([("p", 2), ("q", 5)], "k string, d int")
-    out = links.merge_components(weeks, days, ["k"], "w", "d", lambda w, d: F.format_string("%dW%dD", w, d))
-    assert sorted((r.k, r.combined) for r in out.collect()) == [("p", "38W2D"), ("q", "0W5D")]
-    ev = spark.createDataFrame([("p", "HT", "170"), ("p", "WT", "70"), ("p", "WT", "70"), ("q", "HT", "150")], "k string, e string, v string")
-    pairs = links.pair_events(ev, ["k"], "e", "HT", "WT", "v").collect()
-    assert [(r.k, r.HT_value, r.WT_value) for r in pairs] == [("p", "170", "70")]
-
-
-def test_split_cohort(spark):
-    df = spark.createDataFrame([("p1",), ("p2",)], "pat_id string")
-    hier = spark.createDataFrame([("p1", "g1"), ("p2", "g2")], "pat_id string, group_id string")
-    allow = spark.createDataFrame([("g1",)], "group_id string")
-    assert [r.pat_id for r in links.split_cohort(df, hier, allow).collect()] == ["p1"]
-    assert links.split_cohort(df, hier, None).count() == 2
+def test_join_any_key_keeps_equal_rows_and_plans_no_or(spark):
+    facts = spark.createDataFrame([(1, "A", "X"), (1, "A", "X"), (2, None, "B"), (3, "Z", None), (4, "A", "B"), (5, "B", "B")], "id int, k1 string, k2 string")
+    dim = spark.createDataFrame([("A", "a"), ("B", "b"), ("B", "c")], "code string, label string")
+    joined = links.join_any_key(facts, dim, [("k1", "code"), ("k2", "code")])
+    rows = sorted((r.id, r.label) for r in joined.where("label IS NOT NULL").collect())
+    assert rows == [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (4, "a"), (4, "b"), (4, "c"), (5, "b"), (5, "c")]
+    assert [r.id for r in joined.where("label IS NULL").collect()] == [3]
+    assert links.join_any_key(facts, dim, [("k1", "code"), ("k2", "code")], how="inner").count() == len(rows)
+    assert "NestedLoop" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_parts_of_a_measurement_merge_with_missing_ones_as_zero(spark):
+    sent = [("p", "W", 38, 1, "x"), ("p", "W", 39, 3, "y"), ("p", "D", 2, 2, "z"), ("q", "D", 5, 1, "x"), ("r", "D", None, 1, "x"), ("s", "OTHER", 5, 1, "x")]
+    rows = spark.createDataFrame(sent * 2, "k string, element string, v int, at int, who string")
+    merged = links.merge_components(rows, ["k"], "element", F.col("v"), F.col("at"), {"weeks": "W", "days": "D"}, carry=["who"])
+    assert sorted(map(tuple, merged.collect())) == [("p", "y", 39, 2), ("q", "x", 0, 5)]
+
+
+def test_a_sibling_supplies_a_missing_value(spark):
+    rows = [(1, "a", None, 1), (2, "a", "old", 1), (3, "a", "new", 2), (4, "b", None, 1), (5, None, None, 1), (6, None, "own", 1), (1, "a", None, 1)]
+    df = spark.createDataFrame(rows, "id int, panel string, v string, at int")
+    filled = links.fill_from_siblings(df, ["panel"], "v", F.col("at"), "out")
+    assert sorted((r.id, r.out) for r in filled.where("out IS NOT NULL").collect()) == [(1, "new"), (1, "new"), (2, "old"), (3, "new"), (6, "own")]
+    assert filled.count() == len(rows)
+
+
+def test_split_cohort_cuts_listed_tenants_only(spark):
+    df = spark.createDataFrame([("H1", "p1"), ("H1", "p1"), ("H1", "p2"), ("H2", "p2"), (None, "p3")], "groupid string, pat_id string")
+    kept = spark.createDataFrame([("H1", "p1"), ("H1", "p1")], "groupid string, pat_id string")
+    cut = links.split_cohort(df, kept, ["groupid", "pat_id"], kept)
+    assert sorted(map(str, (tuple(r) for r in cut.collect()))) == ["('H1', 'p1')", "('H1', 'p1')", "('H2', 'p2')", "(None, 'p3')"]
+    assert links.split_cohort(df, kept, ["groupid", "pat_id"], kept.where("false")).count() == 5
 
 
 def test_clamp_spans(spark):
