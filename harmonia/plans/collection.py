@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from harmonia.plans import claims, diagnoses, encounters, labs, medications, observations, patients, relations
+from harmonia.plans import claims, diagnoses, encounters, extracts, labs, medications, observations, patients, relations
 from harmonia.session import read_marker, resumable_dir, write_marker
 from harmonia.sources.tables import Staging
 
@@ -45,6 +45,19 @@ ENTITIES: dict[str, EntityBuild] = {
 }
 
 
+# Every table of the analytics mart.
+MARTS: dict[str, EntityBuild] = {
+    "mart_patient": lambda s: patients.patient_mart(s.person_versions, s.patient_xwalk, s.concept_map),
+    "mart_visit": lambda s: encounters.visit_mart(encounters.clinical_encounters(s.visit_versions, s.rule_lists), s.patient_xwalk, s.concept_map),
+    "mart_diagnosis": lambda s: diagnoses.diagnosis_mart(diagnoses.diagnoses(s.dx_events, s.concept_map, s.rule_lists), s.patient_xwalk, s.concept_map),
+    "mart_procedure": lambda s: claims.procedure_mart(claims.procedures(s.charge_lines), s.patient_xwalk, s.concept_map),
+    "mart_medication": lambda s: medications.medication_mart(s.med_orders, s.rule_lists, s.concept_map, s.patient_xwalk),
+    "mart_assessment": lambda s: observations.assessment_mart(s.clinical_events, s.rule_lists, s.concept_map, s.unit_rules, s.patient_xwalk),
+    "mart_appointment": lambda s: encounters.appointment_mart(encounters.appointments(s.visit_versions, s.rule_lists), s.patient_xwalk),
+    "mart_provider": lambda s: extracts.provider_mart(s.code_values, s.visit_versions, s.charge_lines),
+}
+
+
 def _marker(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{MARKER}/{name}"
 
@@ -78,3 +91,22 @@ def build_collection(
 def collection_build(spark: SparkSession, root: str) -> DataFrame:
     """Build the whole collection for a staging root into the session's shared work folder."""
     return build_collection(spark, root, resumable_dir(spark, "collection", root))
+
+
+def build_mart_collection(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write every table of the analytics mart under ``out_dir``, resuming after a stop; returns their rows and patients.
+
+    The provider mart is written too, but has no patients and no row here.
+    """
+    counts = {r.entity: r.row_count for r in build_collection(spark, root, out_dir, MARTS).collect()}  # one row per mart
+    rows = None
+    for name in (n for n in MARTS if n != "mart_provider"):
+        patients_seen = spark.read.parquet(f"{out_dir.rstrip('/')}/{name}").select("groupid", "grp_mpi").distinct()
+        one = patients_seen.agg(F.count("*").alias("patient_count")).select(F.lit(name).alias("mart"), F.lit(counts[name]).cast("bigint").alias("row_count"), "patient_count")
+        rows = one if rows is None else rows.unionByName(one)
+    return rows
+
+
+def mart_collection_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build the whole analytics mart for a staging root into the session's shared work folder."""
+    return build_mart_collection(spark, root, resumable_dir(spark, "marts", root))

@@ -274,6 +274,31 @@ def current_results_daily(lab_rows: DataFrame, concepts: DataFrame, unit_rules:
     return conform(stamp_tenant(out), CURRENT_DAILY_COLUMNS)
 
 
+def remapped_lab_units(labs: DataFrame, remaps: DataFrame, concepts: DataFrame, unit_rules: DataFrame) -> DataFrame:
+    """Lab results with their unit corrected by tenant rules before the value is converted to the test's standard unit.
+
+    A rule of ``remaps`` belongs to a tenant and test and has a ``tier``:
+    1 replaces a unit (``from_unit``) of a local code, 2 gives a local code a
+    unit where there is none, and 3 does so for all codes of the test.  The
+    lowest tier that applies wins, then the smallest unit.
+    """
+    tests = lab_test_dictionary(concepts).select("groupid", F.col("local_code").alias("localcode"), F.col("cui").alias("_cui"), F.col("mapped_value").alias("_standard"))
+    units = one_per_key(code_set(concepts, "UNIT").where("groupid IS NULL"), ["local_code"], "cui").select(F.col("local_code").alias("local_unit"), F.col("cui").alias("_unit_cui"))
+    written, inferred = (F.nullif(F.lower(F.trim(c)), F.lit("")) for c in ("localunits", "localunits_inferred"))
+    rows = labs.join(tests, ["groupid", "localcode"], "left").withColumns({"test_cui": F.coalesce("_cui", F.lit(UNMAPPED)), "local_unit": F.coalesce(written, inferred)})
+    rows = rows.join(units, "local_unit", "left")
+    # A missing unit is a value of its own here, so that every tier is an equi-join.
+    rows = rows.withColumn("from_unit", F.coalesce("local_unit", F.lit("")))
+    rules = remaps.withColumn("from_unit", F.when(F.col("tier") == 1, F.col("from_unit")).otherwise(""))
+    for tier, keys in ((1, ["groupid", "test_cui", "localcode", "from_unit"]), (2, ["groupid", "test_cui", "localcode", "from_unit"]), (3, ["groupid", "test_cui", "from_unit"])):
+        rows = rows.join(rules.where(F.col("tier") == tier).groupBy(*keys).agg(F.min("unit").alias(f"_tier_{tier}")), keys, "left")
+    tier = F.when(F.col("_tier_1").isNotNull(), 1).when(F.col("_tier_2").isNotNull(), 2).when(F.col("_tier_3").isNotNull(), 3)
+    rows = rows.withColumns({"tier": tier, "final_unit": F.coalesce("_tier_1", "_tier_2", "_tier_3", "local_unit")})
+    rows = convert_to_standard(rows, "localresult_inferred", "final_unit", "test_cui", "_standard", unit_rules, "normalizedvalue")
+    unit_cui = F.when(F.col("local_unit").isNull(), MISSING).otherwise(F.coalesce("_unit_cui", F.lit(UNMAPPED)))
+    return rows.select("labresultid", "groupid", "localcode", "test_cui", "local_unit", unit_cui.alias("unit_cui"), "tier", "final_unit", "normalizedvalue")
+
+
 def panel_dated_results(events: DataFrame) -> DataFrame:
     """Current lab results with their collection time; one without takes that of the result last updated in its panel."""
     rows = fill_from_siblings(current_events(events, "LAB"), ["groupid", "parent_event_id"], "event_end_dt_tm", F.col("updt_dt_tm"), "datecollected")

@@ -181,6 +181,30 @@ def drug_doses(orders: DataFrame) -> DataFrame:
     )
 
 
+PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
+
+
+def reported_medications(reports: DataFrame) -> DataFrame:
+    """Drugs that patients report taking, from the current records; deleted ones and those without a drug are left out.
+
+    ``strength`` text is cut into its leading number and unit.  The total dose
+    is dose times strength where both are plain numbers.
+    """
+    current = latest_record(reports, ["reportedmedid"], newest_first("update_date", "fileid")).where(~F.coalesce("deleted", F.lit(False)) & (F.col("localmedcode") != "-1"))
+    text = F.trim(F.regexp_replace("strength", ",", ""))
+    strength = F.regexp_extract(text, r"^[0-9.\-]*", 0)
+    dose = F.trim("dose_taken")
+    rows = current.withColumns(
+        {"localstrength": F.nullif(strength, F.lit("")), "localstrengthunit": F.nullif(F.trim(F.substring(text, F.length(strength) + 1, F.length(text))), F.lit("")), "localdose": dose}
+    )
+    number = [F.when(F.col(c).rlike(PLAIN_NUMBER), F.col(c)).try_cast("decimal(18,5)") for c in ("localdose", "localstrength")]
+    ended = F.when(~F.to_date("end_date").isin(*(F.lit(d).cast("date") for d in ("1900-01-01", "2100-12-31"))), F.col("end_date"))
+    return rows.select(
+        "reportedmedid", "groupid", "client_ds_id", "patientid", "encounterid", "localmedcode", "localdrugdescription", "localstrength", "localstrengthunit", "localdose",
+        (number[0] * number[1]).try_cast(L.VALUE_TYPE).alias("localtotaldose"), "localroute", "medreportedtime", ended.alias("discontinuedate"),
+    )
+
+
 def order_versions(orders: DataFrame) -> DataFrame:
     return orders.dropDuplicates(["order_med_id", "update_date"])
 

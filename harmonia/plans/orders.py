@@ -9,6 +9,7 @@ from harmonia.operators.conform import unpivot_groups
 from harmonia.operators.versions import latest_record, newest_first
 from harmonia.operators.vocab import describe
 from harmonia.plans.charts import unless
+from harmonia.plans.encounters import age_in_years
 from harmonia.plans.medications import rx_orders
 from harmonia.sources.delivery import write_table, writes_table
 from harmonia.sources.tables import Staging
@@ -23,6 +24,53 @@ def records_of(orders: DataFrame, kind: str) -> DataFrame:
     return orders.where(F.col("record_type") == kind)
 
 
+def treatment_concepts(codes: DataFrame, code: str) -> DataFrame:
+    """``best``, the concept and unit of each tenant's treatment code: the smallest of several, NULLs last."""
+    smallest = F.min(F.struct(F.col("cui").isNull().alias("no_cui"), "cui", F.col("unit").isNull().alias("no_unit"), "unit")).alias("best")
+    return codes.where(F.col("code_set") == "TREATMENT").groupBy("groupid", F.col("code_value").alias(code)).agg(smallest)
+
+
+def treatments_given(charted: DataFrame, codes: DataFrame) -> DataFrame:
+    """Treatments charted for patients, one row per patient, encounter, code and time; codes without a concept are left out.
+
+    A treatment that was charted again counts once, with its latest value.
+    """
+    key = ["groupid", "client_ds_id", "patientid", "encounterid", "localcode", "administered_date"]
+    rows = latest_record(charted, key, newest_first("update_date", "administered_id"))
+    return rows.join(treatment_concepts(codes, "localcode"), ["groupid", "localcode"]).select(
+        *key, "administered_id", F.substring("value", 1, 255).alias("administered_quantity"), F.col("best.cui").alias("cui"), F.col("best.unit").alias("local_unit")
+    )
+
+
+# Of a younger and an older test for the same purpose, each counts only at its ages (test, first and last year).
+AGE_TESTS = [("TX000", 21, 29), ("TX001", 30, 65)]
+NO_LONGER_DUE = "9999-12-31"
+
+
+def health_maintenance(screenings: DataFrame, codes: DataFrame, persons: DataFrame, as_of: str) -> DataFrame:
+    """When each patient last had a screening and when the next one is due, one row per patient and test.
+
+    Patients with both tests of ``AGE_TESTS`` keep the one for their age.  The
+    newest record decides whether a screening is still due; without a due day
+    it has been due since two days before ``as_of``.
+    """
+    today = F.lit(as_of).cast("date")
+    patient = ["groupid", "client_ds_id", "patientid"]
+    newest = F.struct("update_date", "fileid", "order_id")
+    # The tests are few per patient, so the pair is settled on one row per patient and test.
+    tests = screenings.groupBy(*patient, "localcode").agg(
+        F.max("update_date").alias("documented_date"), F.max("satisfied").alias("last_satisfied_date"), F.max("due").alias("due"), F.max_by("no_longer_due", newest).alias("over")
+    )
+    both = tests.where(F.col("localcode").isin(*(t for t, _, _ in AGE_TESTS))).groupBy(*patient).agg((F.count("*") == len(AGE_TESTS)).alias("both"))
+    rows = tests.join(persons.select(*patient, age_in_years(F.col("dateofbirth"), today).alias("age")), patient).join(both, patient, "left")
+    fits = F.lit(True)
+    for test, first, last in AGE_TESTS:
+        fits = F.when(F.col("localcode") == test, F.coalesce(F.col("age").between(first, last), F.lit(False))).otherwise(fits)
+    rows = rows.where(~F.coalesce("both", F.lit(False)) | fits).join(treatment_concepts(codes, "localcode"), ["groupid", "localcode"])
+    due = F.when(F.col("over"), F.lit(NO_LONGER_DUE).cast("date")).otherwise(F.coalesce("due", F.date_sub(today, 2)))
+    return rows.select(*patient, "localcode", F.col("best.cui").alias("hm_cui"), "documented_date", "last_satisfied_date", due.alias("next_due_date"))
+
+
 def treatment_orders(orders: DataFrame, codes: DataFrame) -> DataFrame:
     """One treatment order per patient, encounter, code and time, with the tenant's treatment concept.
 
@@ -31,9 +79,7 @@ def treatment_orders(orders: DataFrame, codes: DataFrame) -> DataFrame:
     """
     rows = records_of(orders, "ORDER").where(F.col("pat_id").isNotNull() & F.col("order_status_c").isin(*TREATMENT_STATUSES))
     rows = latest_record(rows, ["groupid", "client_ds_id", "pat_id", "pat_enc_csn_id", "proc_code", "order_time"], newest_first("update_date", "order_id", "fileid"))
-    smallest = F.min(F.struct(F.col("cui").isNull().alias("no_cui"), "cui", F.col("unit").isNull().alias("no_unit"), "unit")).alias("best")
-    treatments = codes.where(F.col("code_set") == "TREATMENT").groupBy("groupid", F.col("code_value").alias("proc_code")).agg(smallest)
-    return rows.join(treatments, ["groupid", "proc_code"]).select(
+    return rows.join(treatment_concepts(codes, "proc_code"), ["groupid", "proc_code"]).select(
         "groupid", "client_ds_id", F.col("pat_id").alias("patientid"), F.col("pat_enc_csn_id").alias("encounterid"), "order_id", F.col("order_time").alias("order_date"),
         F.col("proc_code").alias("localcode"), F.col("best.cui").alias("cui"), F.col("best.unit").alias("local_unit"), F.col("authrzing_prov_id").alias("order_prov_id"),
     )

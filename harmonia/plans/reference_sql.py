@@ -105,6 +105,13 @@ REFERENCES: dict[str, tuple[str, str]] = {
     "inpatient_extract": ("inpatient_extract_table.sql", "harmonia.plans.extracts:inpatient_extract_table"),
     "build_collection": ("collection_row_counts.sql", "harmonia.plans.collection:collection_build"),
     "build_labmapperdict": ("lab_dictionary_table.sql", "harmonia.plans.labs:lab_dictionary_table"),
+    "build_provider_contact": ("provider_contact_table.sql", "harmonia.plans.orders:provider_contact_table"),
+    "build_provider_identifier": ("provider_identifier_table.sql", "harmonia.plans.orders:provider_identifier_table"),
+    "number_provider_slots": ("provider_slot_table.sql", "harmonia.plans.orders:provider_slot_table"),
+    "unify_linked_registrations": ("unified_registration_table.sql", "harmonia.plans.registrations:unified_registration_table"),
+    "match_charges_to_visits": ("charge_visit_table.sql", "harmonia.plans.encounters:charge_visit_table"),
+    "date_panel_results": ("panel_dated_result_table.sql", "harmonia.plans.labs:panel_dated_result_table"),
+    "release_claims_period": ("claims_period_release.sql", "harmonia.plans.releases:claims_period_release"),
     "build_provider_facility_relation": ("provider_facility_table.sql", "harmonia.plans.encounters:provider_facility_table"),
 }
 
