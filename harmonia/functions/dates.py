@@ -28,17 +28,6 @@ def strip_trailing_dot(text: Column) -> Column:
     return F.regexp_replace(text, r"\.$", "")
 
 
-def normalize_timestamp(text: Column, in_format: str, out_format: str | None = None) -> Column:
-    """Parse date text with ``in_format`` (NULL when it does not parse); optionally format it again."""
-    ts = F.try_to_timestamp(text, F.lit(in_format))
-    return ts if out_format is None else F.date_format(ts, out_format)
-
-
-def from_epoch_seconds(seconds: Column) -> Column:
-    """Epoch seconds to a timestamp without time zone."""
-    return F.timestamp_seconds(seconds).cast("timestamp_ntz")
-
-
 def repair_partial_date(text: Column, fmt: str) -> Column:
     """Right-pad short digit strings with zeros, or cut long ones, to the format's width, then parse.
 
@@ -55,13 +44,13 @@ def repair_partial_date(text: Column, fmt: str) -> Column:
 CENTURY_PIVOT = 50
 
 
-def _two_digit_year(yy: Column, pivot: int) -> Column:
-    y = yy.cast("int")
-    return F.when(y >= pivot, y + 1900).otherwise(y + 2000)
+def _full_year(text: Column, pivot: int) -> Column:
+    y = text.try_cast("int")
+    return F.when(F.length(text) == 4, y).when(y >= pivot, y + 1900).otherwise(y + 2000)
 
 
 def unify_mixed_date(text: Column, pivot: int = CENTURY_PIVOT) -> Column:
-    """A date from text in one of 'yyyy/MM/dd', 'MM/dd/yy' or 'dd/MMM/yy', chosen by shape.
+    """A date from text in one of 'yyyy/MM/dd', 'MM/dd/yy' or 'dd/MMM/yy', chosen by shape; the last two may have four-digit years.
 
     Any time part after a space is dropped first.  Two-digit years use an
     explicit century pivot instead of the parser's sliding window.
@@ -70,17 +59,17 @@ def unify_mixed_date(text: Column, pivot: int = CENTURY_PIVOT) -> Column:
     ymd = F.when(d.rlike(r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"), F.try_to_timestamp(d, F.lit("yyyy/M/d")))
     mdy_parts = F.split(d, "/")
     mdy = F.when(
-        d.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$"),
+        d.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2}|[0-9]{4})$"),
         F.try_to_timestamp(
-            F.concat_ws("-", _two_digit_year(mdy_parts.getItem(2), pivot).cast("string"), mdy_parts.getItem(0), mdy_parts.getItem(1)),
+            F.concat_ws("-", _full_year(mdy_parts.getItem(2), pivot).cast("string"), mdy_parts.getItem(0), mdy_parts.getItem(1)),
             F.lit("yyyy-M-d"),
         ),
     )
     dmy = F.when(
-        d.rlike(r"^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{2}$"),
+        d.rlike(r"^[0-9]{1,2}/[A-Za-z]{3}/([0-9]{2}|[0-9]{4})$"),
         F.try_to_timestamp(
             F.concat_ws(
-                "-", _two_digit_year(mdy_parts.getItem(2), pivot).cast("string"), F.initcap(mdy_parts.getItem(1)), mdy_parts.getItem(0)
+                "-", _full_year(mdy_parts.getItem(2), pivot).cast("string"), F.initcap(mdy_parts.getItem(1)), mdy_parts.getItem(0)
             ),
             F.lit("yyyy-MMM-d"),
         ),

@@ -10,11 +10,6 @@ def trim_upper(c: Column) -> Column:
     return F.upper(F.trim(c))
 
 
-def blank_to_null(c: Column) -> Column:
-    t = F.trim(c)
-    return F.when(t != "", t)
-
-
 def standardize_text(c: Column, remove: str | None = None, match: str | None = None, mismatch: str | None = None) -> Column:
     """Trim, remove a pattern, require a pattern, reject a pattern; failures become NULL."""
     t = F.trim(c)
@@ -83,10 +78,6 @@ def clean_email(c: Column) -> Column:
 PHONE_LIKE = r"(?<![0-9])\(?[0-9]{3}[-. )]?[0-9]{3}[-. ]?[0-9]{4}(?![0-9])"
 
 
-def has_phone_number(c: Column) -> Column:
-    return c.rlike(PHONE_LIKE)
-
-
 def suppress_phone(c: Column) -> Column:
     """NULL when the text contains a phone-like number, else the text."""
     return F.when(~c.rlike(PHONE_LIKE), c)

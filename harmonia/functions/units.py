@@ -12,11 +12,21 @@ FUNCTIONS = ["LINEAR", "LOG10", "LOG2", "F_TO_C", "F_TO_C_GE60"]
 
 
 def scaled(value: Column, factor: Column) -> Column:
-    """value × factor in exact decimal arithmetic (11 decimals kept before final rounding).
+    """value × factor in exact decimal arithmetic (at least 10 decimals kept before final rounding).
 
-    A value with more than 18 digits before the point is no measurement and gives NULL.
+    One multiplication holds up to 18 digits before the point.  Longer values
+    are multiplied in parts, whole numbers and fractions, each of which fits.
     """
-    return F.try_multiply(value.try_cast("decimal(28,10)"), factor.try_cast("decimal(16,8)"))
+    exact = F.try_multiply(value.try_cast("decimal(28,10)"), factor.try_cast("decimal(16,8)"))
+
+    def product(a: Column, b: Column) -> Column:
+        return F.try_multiply(a, b).try_cast("decimal(37,10)")
+
+    whole, times = F.floor(value).try_cast("decimal(25,0)"), F.floor(factor).try_cast("decimal(8,0)")
+    rest = (value - F.floor(value)).try_cast("decimal(11,10)")
+    small = F.try_add(product(whole, (factor - F.floor(factor)).try_cast("decimal(9,8)")), product(rest, factor.try_cast("decimal(16,8)")))
+    long = F.try_add(product(whole, times), small.try_cast("decimal(37,10)"))
+    return F.when(F.abs(value) < F.lit(10**18), exact).otherwise(long.try_cast("decimal(38,11)"))
 
 
 def apply_function(x: Column, function: Column) -> Column:

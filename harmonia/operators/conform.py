@@ -59,29 +59,6 @@ def stamp_tenant(df: DataFrame, groupid: str | None = None, client_ds_id: int |
     return df.withColumns(updates) if updates else df
 
 
-def unpivot_columns(
-    df: DataFrame,
-    ids: Sequence[str],
-    columns: Mapping[str, str],
-    label: str,
-    value: str,
-    value_expr=None,
-    include_nulls: bool = False,
-) -> DataFrame:
-    """Wide to long: one row per (row, column) with the column's label.
-
-    ``columns`` maps source column to label.  ``value_expr`` may clean each
-    value (e.g. trim and upper-case); NULL values are dropped unless
-    ``include_nulls``.
-    """
-    clean = value_expr or (lambda c: c)
-    pairs = [F.struct(F.lit(lbl).alias(label), clean(F.col(src)).cast("string").alias(value)) for src, lbl in columns.items()]
-    out = df.select(*ids, F.explode(F.array(*pairs)).alias("_kv")).select(*ids, f"_kv.{label}", f"_kv.{value}")
-    if not include_nulls:
-        out = out.where(F.col(value).isNotNull())
-    return out
-
-
 def unpivot_groups(df: DataFrame, ids: Sequence[str], groups: Mapping[str, Sequence[Column]], label: str, names: Sequence[str]) -> DataFrame:
     """Repeated groups of columns as rows: one row per input row and group, with the group's label and its values as ``names``.
 
@@ -89,11 +66,3 @@ def unpivot_groups(df: DataFrame, ids: Sequence[str], groups: Mapping[str, Seque
     """
     rows = [F.struct(F.lit(name).alias(label), *(value.alias(n) for n, value in zip(names, values, strict=True))) for name, values in groups.items()]
     return df.select(*ids, F.inline(F.array(*rows)))
-
-
-def pivot_slots(
-    df: DataFrame, keys: Sequence[str], slot: str, values: Sequence, value: str, prefix: str = ""
-) -> DataFrame:
-    """Long to wide over a fixed list of slot values (one column per slot)."""
-    wide = df.groupBy(*keys).pivot(slot, list(values)).agg(F.max(value))
-    return wide.select(*keys, *[F.col(f"`{v}`").alias(f"{prefix}{v}") for v in values])

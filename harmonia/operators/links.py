@@ -42,39 +42,6 @@ def drop_reversals(charges: DataFrame, tx: str = "tx_id", reverses: str = "orig_
     return charges.where(F.col(reverses).isNull()).join(reversed_ids, [tx], "left_anti")
 
 
-def drop_superseded(df: DataFrame, key: str, revised_by: str) -> DataFrame:
-    """Drop rows whose key is named as revised by another row (the revising rows stay)."""
-    revised = df.where(F.col(revised_by).isNotNull()).select(F.col(revised_by).alias(key)).distinct()
-    return df.join(revised, [key], "left_anti")
-
-
-def join_effective(
-    fact: DataFrame,
-    history: DataFrame,
-    keys: Sequence[tuple[Column, str]],
-    on_date: Column,
-    start: str = "eff_start",
-    end: str = "eff_end",
-) -> DataFrame:
-    """Left range join: key equal and ``on_date`` within [start, end] (NULL end is open).
-
-    ``keys`` pairs a fact expression with a history column.  The equality
-    part lets Spark hash the join; the date test is a residual predicate.
-    """
-    h = history.alias("_h")
-    cond = None
-    for fexpr, hcol in keys:
-        c = fexpr == F.col(f"_h.{hcol}")
-        cond = c if cond is None else cond & c
-    within = (on_date >= F.col(f"_h.{start}")) & (F.col(f"_h.{end}").isNull() | (on_date <= F.col(f"_h.{end}")))
-    return fact.join(h, cond & within, "left")
-
-
-def exclude_matched(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose keys do not occur in ``other``."""
-    return df.join(other.select(*keys).distinct(), list(keys), "left_anti")
-
-
 def join_any_key(df: DataFrame, dim: DataFrame, keys: Sequence[tuple[str, str]], same: Sequence[str] = (), how: str = "left") -> DataFrame:
     """Join rows that agree in any of several pairs of columns (one of ``df``, one of ``dim``), and in all ``same`` columns.
 

@@ -70,12 +70,6 @@ def propagate_best(df: DataFrame, groups: Sequence[str], rank: Sequence[str], co
     return df.drop(*columns).join(best_values(df, groups, rank, columns), list(groups)).select(*df.columns)
 
 
-def flag_groups(df: DataFrame, keys: Sequence[ColumnLike], flags: dict[str, Column]) -> DataFrame:
-    """Put group-level flags (e.g. "any version was excluded") on every row."""
-    w = Window.partitionBy(*[_col(k) for k in keys])
-    return df.withColumns({name: F.max(cond.cast("int")).over(w) == 1 for name, cond in flags.items()})
-
-
 def survive_fields(
     df: DataFrame, keys: Sequence[ColumnLike], newest: Column, fields: dict[str, Column]
 ) -> DataFrame:

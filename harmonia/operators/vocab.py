@@ -36,22 +36,6 @@ def one_per_key(
     )
 
 
-def tenant_dictionary(
-    concepts: DataFrame, name: str, carry: Sequence[str] = (), global_fallback: bool = True
-) -> DataFrame:
-    """(groupid, local_code) -> cui for one code set.
-
-    A row for the tenant beats a row with NULL groupid (valid for all
-    tenants); among rows of the same kind the smallest cui wins.  The result
-    has a NULL-groupid entry per code for the global rows, so a lookup
-    first tries the tenant key and then the global one.
-    """
-    rows = code_set(concepts, name)
-    if not global_fallback:
-        rows = rows.where(F.col("groupid").isNotNull())
-    return one_per_key(rows, ["groupid", "local_code"], "cui", carry)
-
-
 def lookup(
     df: DataFrame,
     dictionary: DataFrame,
@@ -92,22 +76,6 @@ def lookup(
     return joined.withColumn(out, found).drop(key, *drop)
 
 
-def map_first_match(df: DataFrame, code: Column, vocabularies: Sequence[DataFrame], out: str) -> DataFrame:
-    """Try several (local_code, cui) vocabularies in priority order; the first hit wins.
-
-    The vocabularies are unioned with a priority column and reduced to the
-    best row per code, so the fact table is joined once.
-    """
-    tagged = None
-    for prio, v in enumerate(vocabularies):
-        t = v.select("local_code", "cui", F.lit(prio).alias("_prio"))
-        tagged = t if tagged is None else tagged.unionByName(t)
-    best = tagged.groupBy("local_code").agg(F.min_by("cui", F.struct("_prio", "cui")).alias(out))
-    return df.withColumn("_fm_code", code).join(
-        best.withColumnRenamed("local_code", "_fm_code"), ["_fm_code"], "left"
-    ).drop("_fm_code")
-
-
 def concept_lookup_table(concepts: DataFrame, sets: list[str]) -> DataFrame:
     """(code_set, groupid, local_code) -> smallest cui, for tenant and shared rows."""
     return one_per_key(concepts.where(F.col("code_set").isin(sets)), ["code_set", "groupid", "local_code"], "cui")

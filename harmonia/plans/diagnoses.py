@@ -40,7 +40,7 @@ def resolve_local_codes(dx: DataFrame, concepts: DataFrame) -> DataFrame:
     hist = code_set(concepts, "EDG_HISTORY").where(F.col("mapped_value").isNotNull()).select(
         F.col("local_code").alias("_h_id"), "eff_start", "eff_end", "mapped_value", "description"
     )
-    within = (F.col("_day") >= F.col("eff_start")) & (F.col("eff_end").isNull() | (F.col("_day") <= F.col("eff_end")))
+    within = (F.col("eff_start").isNull() | (F.col("_day") >= F.col("eff_start"))) & (F.col("eff_end").isNull() | (F.col("_day") <= F.col("eff_end")))
     resolved = (
         need.join(hist, (need["dx_id"] == hist["_h_id"]) & within)
         .groupBy("dx_id", "_day")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harmonia.functions import labs as L
+from harmonia.functions.dates import unify_mixed_date
 from harmonia.functions.units import apply_function, round_half_up, scaled
 from harmonia.operators.conform import conform, stamp_tenant
 from harmonia.operators.links import fill_from_siblings
@@ -299,6 +300,12 @@ def remapped_lab_units(labs: DataFrame, remaps: DataFrame, concepts: DataFrame,
     return rows.select("labresultid", "groupid", "localcode", "test_cui", "local_unit", unit_cui.alias("unit_cui"), "tier", "final_unit", "normalizedvalue")
 
 
+def date_valued_results(events: DataFrame) -> DataFrame:
+    """Current lab results whose whole text is a date (such as 5/7/2019), with that date."""
+    rows = current_events(events, "LAB").withColumn("result_date", unify_mixed_date(F.col("result_val"))).where("result_date IS NOT NULL")
+    return rows.select(F.col("event_id").alias("labresultid"), "groupid", F.col("person_id").alias("patientid"), F.col("event_cd").alias("localcode"), F.col("result_val").alias("localresult"), "result_date")
+
+
 def panel_dated_results(events: DataFrame) -> DataFrame:
     """Current lab results with their collection time; one without takes that of the result last updated in its panel."""
     rows = fill_from_siblings(current_events(events, "LAB"), ["groupid", "parent_event_id"], "event_end_dt_tm", F.col("updt_dt_tm"), "datecollected")
@@ -417,3 +424,7 @@ def reassigned_lab_test_table(spark: SparkSession, root: str) -> DataFrame:
 
 def panel_dated_result_table(spark: SparkSession, root: str) -> DataFrame:
     return panel_dated_results(Staging(spark, root).clinical_events)
+
+
+def date_valued_result_table(spark: SparkSession, root: str) -> DataFrame:
+    return date_valued_results(Staging(spark, root).clinical_events)

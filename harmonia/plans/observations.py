@@ -106,7 +106,7 @@ def compound_measurements(events: DataFrame, unit_rules: DataFrame) -> DataFrame
     return rows.select("event_id", "event_cd", "result_val", F.col("compound_unit").alias("std_unit"), F.col("compound_value").alias("value"))
 
 
-def round_to(x: Column, places: Column, max_places: int = 6) -> Column:
+def round_to(x: Column, places: Column, max_places: int = 10) -> Column:
     """Round half up to a per-row number of places (0..max_places)."""
     expr = None
     for p in range(max_places + 1):

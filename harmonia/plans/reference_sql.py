@@ -108,6 +108,8 @@ REFERENCES: dict[str, tuple[str, str]] = {
     "build_provider_contact": ("provider_contact_table.sql", "harmonia.plans.orders:provider_contact_table"),
     "build_provider_identifier": ("provider_identifier_table.sql", "harmonia.plans.orders:provider_identifier_table"),
     "number_provider_slots": ("provider_slot_table.sql", "harmonia.plans.orders:provider_slot_table"),
+    "date_valued_results": ("date_valued_result_table.sql", "harmonia.plans.labs:date_valued_result_table"),
+    "build_match_keys": ("match_key_table.sql", "harmonia.plans.registrations:match_key_table"),
     "unify_linked_registrations": ("unified_registration_table.sql", "harmonia.plans.registrations:unified_registration_table"),
     "match_charges_to_visits": ("charge_visit_table.sql", "harmonia.plans.encounters:charge_visit_table"),
     "date_panel_results": ("panel_dated_result_table.sql", "harmonia.plans.labs:panel_dated_result_table"),

@@ -139,13 +139,3 @@ def export_verified(df: DataFrame, path: str, fmt: str = "orc") -> tuple[int, in
     if written != read:
         raise ValueError(f"export to {path} wrote {written} rows but {read} were read back")
     return written, read
-
-
-def write_entities(tables: dict[str, DataFrame], root: str, mode: str = "overwrite", distinct: bool = False) -> dict[str, str]:
-    """One Parquet folder per entity under ``root``."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{root.rstrip('/')}/{name}"
-        (df.distinct() if distinct else df).write.mode(mode).parquet(path)
-        paths[name] = path
-    return paths

@@ -12,6 +12,7 @@ import glob
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,16 +27,25 @@ def _candidates(root: str, name: str) -> list[str]:
     return seen
 
 
+def _exists(path: str) -> bool:
+    if "://" not in path:
+        return os.path.exists(path) or bool(glob.glob(path))
+    try:
+        SparkSession.active().read.format("binaryFile").load(path)  # looks for the path and opens no file
+        return True
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def locate_table(roots: str | Sequence[str], name: str) -> str:
-    """Path of the first layout of ``name`` found under the roots, in order."""
+    """Path of the first layout of ``name`` found under the roots, in order; remote roots are asked through Spark."""
     if isinstance(roots, str):
         roots = [roots]
     for root in roots:
-        if "://" in root:
-            # Remote file systems are not listed here; the canonical layout is assumed.
-            return os.path.join(root, f"{name}.parquet")
         for path in _candidates(root, name):
-            if os.path.exists(path) or glob.glob(path):
+            if _exists(path):
                 return path
     raise FileNotFoundError(f"table {name!r} not found under {list(roots)}")
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from harmonia.operators.versions import latest_record, newest_first
-from harmonia.session import work_dir
+from harmonia.session import resumable_dir
 from harmonia.sources.tables import locate_table
 
 RESULT_COLUMNS = [
@@ -71,9 +71,13 @@ def compact(spark: SparkSession, out_dir: str, target: str) -> DataFrame:
 
 
 def latest_results_from_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Run the stream over the result feed until it is drained and return the current table."""
+    """Run the stream over the result feed until it is drained and return the current table.
+
+    Progress and output stay in one folder per feed, so a run after a stop goes
+    on after the last batch that was finished.
+    """
     source = locate_table(root, "clinical_events")
-    base = work_dir(spark, "latest-results")
+    base = resumable_dir(spark, "latest-results", source)
     query = start_latest_results(spark, source, os.path.join(base, "out"), os.path.join(base, "checkpoint"))
     query.awaitTermination()
-    return current_results(spark, os.path.join(base, "out"))
+    return compact(spark, os.path.join(base, "out"), os.path.join(base, "table"))

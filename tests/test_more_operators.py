@@ -15,7 +15,7 @@ TS = dt.datetime
 def test_unify_mixed_dates(spark):
     df = spark.createDataFrame([("2019/03/07 10:00",), ("03/07/19",), ("07/mar/98",), ("1/2/1998",), (None,)], "v string")
     got = [r[0] for r in df.select(DT.unify_mixed_date(F.col("v"))).collect()]
-    assert got == [D(2019, 3, 7), D(2019, 3, 7), D(1998, 3, 7), None, None]
+    assert got == [D(2019, 3, 7), D(2019, 3, 7), D(1998, 3, 7), D(1998, 1, 2), None]
 
 
 def test_repair_partial_dates(spark):
