@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harmonia.llm.components import connected_components
@@ -167,6 +167,43 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, least:
     return judged.where(F.col("share") >= least + unsure).select("a", "b").unionByName(exact)
 
 
+def shingle_sets(docs: DataFrame) -> DataFrame:
+    """``id``, ``size`` and ``elements``: the shingles of each text, the second and later occurrences of one as elements of their own."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text", **PIECE):
+            of, mark = shingles(piece.column("text"))
+            with np.errstate(over="ignore"):
+                strip = mixed(mark + (_occurrences(of, mark).astype(np.uint64) + np.uint64(1)) * _STEP)
+            size = np.bincount(of, minlength=piece.num_rows)
+            ends = pa.array(np.concatenate([[0], np.cumsum(size)]), pa.int32())
+            yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(size, pa.int64()), pa.ListArray.from_arrays(ends, pa.array(strip.view(np.int64)))], names=["id", "size", "elements"])
+
+    return docs.mapInArrow(run, "id long, size long, elements array<long>")
+
+
+def rare_elements(sets: DataFrame, least: float) -> DataFrame:
+    """The elements by which similar sets must meet: ``element, id, size``, and ``short`` for the fewer that the smaller set needs.
+
+    Sorted by how many sets have them, rarest first, two sets with a Jaccard
+    similarity of ``least`` share one of the first ``size - least * size + 1``
+    elements of the larger set and, with ``2 * least / (1 + least)`` for
+    ``least``, of the smaller one.  So sets that share only a common passage do
+    not meet.  Elements of a single set are counted, but need no further look.
+    """
+    rows = sets.select("id", "size", F.explode("elements").alias("element"))
+    common = rows.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
+    met = rows.join(common, "element").groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("met"))
+
+    def first(share: float) -> Column:
+        # Small steps off a whole number are rounding.
+        return F.col("size") - F.ceil(F.col("size") * share - 1e-9) + 1
+
+    met = met.withColumn("alone", F.col("size") - F.size("met"))
+    ranked = met.select("id", "size", "alone", F.posexplode(F.slice("met", 1, F.greatest(first(least) - F.col("alone"), F.lit(0)).cast("int"))).alias("place", "rare"))
+    return ranked.select("rare.element", "id", "size", (F.col("place") + F.col("alone") < first(2 * least / (1 + least))).alias("short"))
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
     """One row ``id, class_id`` for each distinct non-NULL id; ``class_id`` is the smallest id of its group.
 
@@ -174,9 +211,11 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", lea
     five-word shingles is at least ``least``; groups are what links connect.
     Texts that share a band of the signature are candidates.  In each band all
     are first compared with the one that shares most bands with others, which
-    settles groups of copies.  Then every candidate pair that is not connected
-    yet is compared, so no link is lost.  Texts that are NULL or have no word
-    form groups of their own.
+    settles groups of copies.  Members of bands that are not connected by then
+    are paired again by their rare shingles, of which similar texts share one,
+    and every such pair is compared.  So no link is lost, and texts that share
+    only a common passage are not all paired.  Texts that are NULL or have no
+    word form groups of their own.
     """
     docs = docs.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     signed = stored(signature_table(docs, "id", "text"), "signatures")
@@ -195,10 +234,11 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", lea
     groups = connected_components(links)
     placed = members.select("band", "id").join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
     parts = placed.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("main"))
-    open_bands = stored(placed.join(parts.where("parts > 1"), "band"), "open-bands")
-    # One side of each open pair lies outside the largest group of its band.
-    outside = open_bands.where("component <> main").select("band", F.col("id").alias("x"), F.col("component").alias("of_x"))
-    pairs = outside.join(open_bands, "band").where("component <> of_x").select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
+    undecided = stored(placed.join(parts.where("parts > 1"), "band").groupBy("id").agg(F.first("component").alias("component")), "undecided")
+    rare = stored(rare_elements(shingle_sets(docs.join(undecided, "id", "left_semi")), least).join(undecided, "id"), "rare-shingles")
+    smaller = rare.where("short").select("element", F.col("id").alias("x"), F.col("size").alias("size_x"), F.col("component").alias("of_x"))
+    fits = (F.col("component") != F.col("of_x")) & (F.col("size_x") <= F.col("size")) & (F.col("size_x") >= F.col("size") * least - 1e-9)
+    pairs = smaller.join(rare, "element").where(fits).select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
     more = stored(similar_pairs(pairs, classes, docs, least), "similar-pairs")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))

@@ -141,3 +141,15 @@ def test_texts_with_equal_signatures_keep_their_own_links(spark):
     assert similarity(base, part) >= 0.8 > similarity(twin, part)
     docs = spark.createDataFrame([(1, twin), (2, base), (3, part)], "doc_id long, text string")
     assert {r.id: r.class_id for r in minhash.near_duplicates(docs).collect()} == {1: 1, 2: 1, 3: 1}
+
+
+def test_texts_that_share_only_a_passage_do_not_meet(spark):
+    rng = np.random.default_rng(8)
+    passage = " ".join(f"p{i}" for i in range(200))
+    texts = [f"{passage} {' '.join(f'u{n}' for n in rng.integers(0, 10**6, 60))}" for _ in range(60)]
+    texts += [t + " one more" for t in texts[:10]]
+    sets = minhash.shingle_sets(spark.createDataFrame(list(enumerate(texts)), "id long, text string"))
+    rare = minhash.rare_elements(sets, 0.8)
+    other = rare.where("short").selectExpr("element", "id AS x", "size AS size_x")
+    met = {(min(r), max(r)) for r in rare.join(other, "element").where("id <> x AND size_x <= size").select("id", "x").distinct().collect()}
+    assert met == {(i, 60 + i) for i in range(10)}
