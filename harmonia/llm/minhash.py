@@ -183,7 +183,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def rare_elements(sets: DataFrame, least: float) -> DataFrame:
-    """The elements by which similar sets must meet: ``element, id, size``, and ``short`` for the fewer that the smaller set needs.
+    """The elements by which similar sets must meet: ``element, id, size``, how many of the set are ``left`` from there on, and ``short`` for the fewer that the smaller set needs.
 
     Sorted by how many sets have them, rarest first, two sets with a Jaccard
     similarity of ``least`` share one of the first ``size - least * size + 1``
@@ -201,7 +201,20 @@ def rare_elements(sets: DataFrame, least: float) -> DataFrame:
 
     met = met.withColumn("alone", F.col("size") - F.size("met"))
     ranked = met.select("id", "size", "alone", F.posexplode(F.slice("met", 1, F.greatest(first(least) - F.col("alone"), F.lit(0)).cast("int"))).alias("place", "rare"))
-    return ranked.select("rare.element", "id", "size", (F.col("place") + F.col("alone") < first(2 * least / (1 + least))).alias("short"))
+    at = F.col("place") + F.col("alone")
+    return ranked.select("rare.element", "id", "size", (F.col("size") - at).alias("left"), (at < first(2 * least / (1 + least))).alias("short"))
+
+
+def meeting_pairs(rare: DataFrame, least: float) -> DataFrame:
+    """Distinct ids ``a < b`` of different components that meet in an element and may be similar.
+
+    Where two sets first meet, all that they share is still to come.  So too
+    few elements left in either rule the pair out.
+    """
+    smaller = rare.where("short").select("element", F.col("id").alias("x"), F.col("size").alias("size_x"), F.col("left").alias("left_x"), F.col("component").alias("of_x"))
+    fits = (F.col("component") != F.col("of_x")) & (F.col("size_x") <= F.col("size")) & (F.col("size_x") >= F.col("size") * least - 1e-9)
+    enough = F.least("left", "left_x") >= (F.col("size") + F.col("size_x")) * (least / (1 + least)) - 1e-9
+    return smaller.join(rare, "element").where(fits & enough).select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
@@ -236,10 +249,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", lea
     parts = placed.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("main"))
     undecided = stored(placed.join(parts.where("parts > 1"), "band").groupBy("id").agg(F.first("component").alias("component")), "undecided")
     rare = stored(rare_elements(shingle_sets(docs.join(undecided, "id", "left_semi")), least).join(undecided, "id"), "rare-shingles")
-    smaller = rare.where("short").select("element", F.col("id").alias("x"), F.col("size").alias("size_x"), F.col("component").alias("of_x"))
-    fits = (F.col("component") != F.col("of_x")) & (F.col("size_x") <= F.col("size")) & (F.col("size_x") >= F.col("size") * least - 1e-9)
-    pairs = smaller.join(rare, "element").where(fits).select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
-    more = stored(similar_pairs(pairs, classes, docs, least), "similar-pairs")
+    more = stored(similar_pairs(meeting_pairs(rare, least), classes, docs, least), "similar-pairs")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 

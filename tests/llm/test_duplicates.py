@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from harmonia.llm import embeddings, minhash, repeated_text
 from harmonia.llm.components import connected_components
@@ -149,7 +150,15 @@ def test_texts_that_share_only_a_passage_do_not_meet(spark):
     texts = [f"{passage} {' '.join(f'u{n}' for n in rng.integers(0, 10**6, 60))}" for _ in range(60)]
     texts += [t + " one more" for t in texts[:10]]
     sets = minhash.shingle_sets(spark.createDataFrame(list(enumerate(texts)), "id long, text string"))
-    rare = minhash.rare_elements(sets, 0.8)
-    other = rare.where("short").selectExpr("element", "id AS x", "size AS size_x")
-    met = {(min(r), max(r)) for r in rare.join(other, "element").where("id <> x AND size_x <= size").select("id", "x").distinct().collect()}
-    assert met == {(i, 60 + i) for i in range(10)}
+    rare = minhash.rare_elements(sets, 0.8).withColumn("component", F.col("id"))
+    assert {tuple(r) for r in minhash.meeting_pairs(rare, 0.8).collect()} == {(i, 60 + i) for i in range(10)}
+
+
+def test_similar_sets_always_meet(spark):
+    rng = np.random.default_rng(9)
+    sets = [sorted({int(x) for x in rng.integers(0, 40, 30)}) for _ in range(40)]
+    sets += [[*s[: len(s) - int(cut)], *range(100, 100 + int(new))] for s in sets for cut, new in [rng.integers(0, 4, 2)]]
+    rows = spark.createDataFrame([(i, len(s), s) for i, s in enumerate(sets)], "id long, size long, elements array<long>")
+    met = {tuple(r) for r in minhash.meeting_pairs(minhash.rare_elements(rows, 0.8).withColumn("component", F.col("id")), 0.8).collect()}
+    similar = {(i, j) for j in range(len(sets)) for i in range(j) if len({*sets[i]} & {*sets[j]}) / len({*sets[i]} | {*sets[j]}) >= 0.8}
+    assert len(similar) > 20 and similar <= met
