@@ -17,6 +17,7 @@ def scaled(value: Column, factor: Column) -> Column:
     One multiplication holds up to 18 digits before the point.  Longer values
     are multiplied in parts, whole numbers and fractions, each of which fits.
     """
+    value, factor = value.try_cast(VALUE_TYPE), factor.try_cast("decimal(20,8)")
     exact = F.try_multiply(value.try_cast("decimal(28,10)"), factor.try_cast("decimal(16,8)"))
 
     def product(a: Column, b: Column) -> Column:

@@ -42,9 +42,9 @@ def test_exported_text_comes_back_unchanged(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
 
 
-def test_very_long_number_does_not_end_a_conversion(spark):
+def test_very_long_number_is_converted_exactly(spark):
     rows = spark.sql("SELECT * FROM VALUES (CAST('12345678901234567890' AS DECIMAL(38,10))), (CAST(2 AS DECIMAL(38,10))) AS t(x)")
-    assert [r[0] and float(r[0]) for r in rows.select(scaled(F.col("x"), F.lit("1.5"))).collect()] == [None, 3.0]
+    assert [r[0] for r in rows.select(scaled(F.col("x"), F.lit("1.5"))).collect()] == [18518518351851851835, 3]
 
 
 def test_units_in_the_plural(spark, root):
