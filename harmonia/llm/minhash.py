@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harmonia.llm.components import connected_components
-from harmonia.llm.tables import corpus_table, stored
+from harmonia.llm.tables import corpus_table, settled, stored, tables_written
 from harmonia.llm.texts import Fingerprints, flat, mixed, pieces, with_line_ends, word_spans
 
 SHINGLE_WORDS = 5
@@ -230,6 +230,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", lea
     only a common passage are not all paired.  Texts that are NULL or have no
     word form groups of their own.
     """
+    begun = tables_written()
     docs = docs.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     signed = stored(signature_table(docs, "id", "text"), "signatures")
     # Texts with the same shingles are one class, represented by its smallest id.  Equal signatures are not
@@ -257,7 +258,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", lea
     placed = firsts.join(groups.toDF("first", "component"), "first", "left").select("id", F.coalesce("component", "first").alias("first"))
     # An id that several rows have belongs to one group.
     least_of = placed.groupBy("id").agg(F.min("first").alias("class_id"))
-    return docs.select("id").distinct().join(least_of, "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id"))
+    found = docs.select("id").distinct().join(least_of, "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id"))
+    return settled(found, "near-duplicates", begun)
 
 
 def keep_one_of_each(docs: DataFrame, id: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
