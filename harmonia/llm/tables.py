@@ -9,10 +9,6 @@ from harmonia.session import work_dir
 from harmonia.sources.tables import read_table
 
 
-# Folders that ``stored`` made in this process and that are still there, oldest first.
-_WRITTEN: list[str] = []
-
-
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name, merge_schema=False)
 
@@ -25,27 +21,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
-    _WRITTEN.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def settled(df: DataFrame, name: str, since: int) -> DataFrame:
-    """``df`` stored as a result; the tables that were stored on the way to it are removed.
-
-    ``since`` is what ``tables_written()`` gave when the work began.
-    """
-    result = stored(df, name)
-    hadoop = df.sparkSession._jvm.org.apache.hadoop.fs
-    while len(_WRITTEN) > since + 1:
-        path = hadoop.Path(_WRITTEN.pop(since))
-        path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-    return result
-
-
-def tables_written() -> int:
-    return len(_WRITTEN)
-
-
 def bounded_sample(df: DataFrame, label: str, key: str, max_rows: int) -> DataFrame:
     """About ``max_rows`` rows at most, shared evenly among the values of ``label``.
 
