@@ -30,6 +30,8 @@ from harmonia.llm.texts import flat, pieces
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # One space between two word characters: a token always begins at that space, whatever surrounds it.
 _MEET = re.compile(r"\w(?= \w)")
+# White space too long for the splitting pattern, which steps back through all of it.  The pattern does not count U+001C to U+001F.
+_LONG_GAP = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{1000,}")
 CHUNK_BITS = 10  # a cut about every 1024 bytes
 PIECE = {"max_bytes": 4_000_000, "max_rows": 4096}
 CACHE_BYTES = 64_000_000
@@ -55,13 +57,25 @@ class ChunkEncoder:
 
     def __init__(self, vocabulary: dict):
         self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=vocabulary["tokens"], special_tokens=vocabulary["special"])
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str=r"(?s:.+)", mergeable_ranks=vocabulary["tokens"], special_tokens={})
         self.special = "all" if vocabulary["special"] else set()
+        self.special_texts = tuple(vocabulary["special"])
         self.chunks: OrderedDict[str, tuple[int, int, np.ndarray]] = OrderedDict()
         self.held = 0
         # A special token with a space inside could be cut in two; then texts are encoded whole.
         self.cuts = not any(" " in s for s in vocabulary["special"])
 
     def _tokens(self, text: str) -> np.ndarray:
+        out, at = [], 0
+        for gap in _LONG_GAP.finditer(text) if self.cuts else ():
+            # The last blank goes with the word after it; at the end and before a special token there is none.
+            end = gap.end() - (gap.end() < len(text) and not text.startswith(self.special_texts, gap.end()))
+            out += [self._split_tokens(text[at : gap.start()]), self.unsplit.encode_to_numpy(text[gap.start() : end], disallowed_special=()).astype(np.int32)]
+            at = end
+        rest = self._split_tokens(text[at:])
+        return np.concatenate([*out, rest]) if out else rest
+
+    def _split_tokens(self, text: str) -> np.ndarray:
         return self.encoding.encode_to_numpy(text, allowed_special=self.special, disallowed_special=()).astype(np.int32)
 
     def _chunk(self, text: str) -> tuple[int, int, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from harmonia.llm.tables import corpus_table, packed, unpacked
+from harmonia.llm.tables import corpus_table, packed, stored, unpacked
 from harmonia.llm.texts import Fingerprints, flat, pieces, with_line_ends
 
 SHARD = {"max_bytes": 3_000_000, "max_rows": 20_000}
@@ -79,11 +79,10 @@ def _search(array: list[np.ndarray], wanted: list[np.ndarray], after_equal: bool
 
 @dataclass
 class TestSuffixes:
-    """The suffixes of a block of benchmark items that have a whole window, ready for lookup."""
+    """The suffixes of a block of benchmark items that have a whole window, ready for lookup; windows that an item repeats are kept once."""
 
     item: list[str | None]
     of: np.ndarray
-    word: np.ndarray
     n_words: np.ndarray
     length: np.ndarray
     low: list[np.ndarray]
@@ -96,18 +95,21 @@ def test_suffixes(ids: list[str | None], texts: pa.Array, window: int) -> TestSu
     words = Words.of(texts)
     count = np.bincount(words.text, minlength=len(ids))
     first = np.concatenate([[0], np.cumsum(count)])[words.text]
-    word = np.arange(len(words.start)) - first
     size = np.minimum(count[words.text], window)
-    whole = word + size <= count[words.text]
+    whole = np.arange(len(words.start)) - first + size <= count[words.text]
     end = np.concatenate([words.start[1:], [len(words.data)]]) if len(words.start) else words.start
     at = np.flatnonzero(whole)
     start, stop = words.start[at], end[at + size[at] - 1]
-    length = stop - start
-    return TestSuffixes(ids, words.text[at], word[at], size[at], length, words.keys(start, length, 0), words.keys(start, length, 1), Fingerprints(words.data).of(start, stop))
+    fingerprint = Fingerprints(words.data).of(start, stop)
+    by = np.lexsort((fingerprint, words.text[at]))
+    own, mark = words.text[at][by], fingerprint[by]
+    once = np.sort(by[np.concatenate([[True], (own[1:] != own[:-1]) | (mark[1:] != mark[:-1])])[: len(by)]])
+    at, start, length = at[once], start[once], (stop - start)[once]
+    return TestSuffixes(ids, words.text[at], size[at], length, words.keys(start, length, 0), words.keys(start, length, 1), fingerprint[once])
 
 
 def shard_matches(words: Words, tests: TestSuffixes) -> tuple[np.ndarray, ...]:
-    """Longest matches in one shard: text, item, first word within the text, number of words."""
+    """Runs of words in one shard that repeat an item: text, item, first word within the text, number of words."""
     none = tuple(np.zeros(0, np.int64) for _ in range(4))
     if not len(words.start) or not len(tests.of):
         return none
@@ -129,33 +131,35 @@ def shard_matches(words: Words, tests: TestSuffixes) -> tuple[np.ndarray, ...]:
     test, word = test[same], word[same]
     if not len(test):
         return none
-    # Windows that follow each other in both texts make one longer match.
-    text, item, shift = words.text[word], tests.of[test], word - tests.word[test]
-    by = np.lexsort((word, shift, item, text))
-    text, item, shift, word, size = text[by], item[by], shift[by], word[by], tests.n_words[test][by]
-    new = np.concatenate([[True], (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (shift[1:] != shift[:-1]) | (word[1:] != word[:-1] + 1)])
+    # Windows of one item at consecutive words make one longer match.
+    text, item = words.text[word], tests.of[test]
+    by = np.lexsort((word, item, text))
+    text, item, word, size = text[by], item[by], word[by], tests.n_words[test][by]
+    new = np.concatenate([[True], (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (word[1:] != word[:-1] + 1)])
     first = np.flatnonzero(new)
     final = np.concatenate([first[1:], [len(word)]]) - 1
     return text[first], item[first], word[first] - np.searchsorted(words.text, text[first]), word[final] + size[final] - word[first]
 
 
-def find_matches(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = 10, block_bytes: int = 16_000_000) -> DataFrame:
+def find_matches(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = 10, block_bytes: int = 4_000_000) -> DataFrame:
     """Add ``n_words`` and ``matches`` to every document: which item it repeats, from which word on, for how many words.
 
     Words are runs of letters, digits and characters beyond ASCII, A-Z
     lower-cased.  Matches have at least ``window`` words, or all words of a
     shorter item.  A NULL or empty text has no words, and an item without
     words matches nothing.  Items come in blocks of about ``block_bytes`` of
-    text, each sent to all tasks and looked up in its own pass, so a
-    benchmark of any size fits.  Existing columns of the two names are
-    replaced.
+    text, each sent to all tasks and looked up in its own pass over the
+    documents; what earlier passes found is written between them, so a task
+    holds one block at a time.  Existing columns of the two names are replaced.
     """
     kept = [c for c in docs.columns if c.lower() not in ("n_words", "matches")]
     items = items.where(F.col(item_text).isNotNull()).select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).distinct()
     blocks = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes) + 1
     out = T.StructType([*(docs.schema[c] for c in kept), T.StructField("n_words", T.LongType()), T.StructField("matches", T._parse_datatype_string(MATCHES))])
     matches = pa.list_(pa.struct([("item", pa.string()), ("first_word", pa.int32()), ("n_words", pa.int32())]))
-    found = docs.select(*kept, F.lit(0).cast("long").alias("n_words"), F.array().cast(MATCHES).alias("matches"))
+    earlier = "earlier_matches"
+    while earlier in map(str.lower, kept):
+        earlier += "_"
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow().combine_chunks()
         tests = test_suffixes(rows["id"].to_pylist(), pa.concat_arrays(rows["text"].chunks) if rows.num_rows else pa.array([], pa.string()), window)
@@ -169,12 +173,12 @@ def find_matches(docs: DataFrame, items: DataFrame, text: str = "text", item_id:
                 counts = np.bincount(words.text, minlength=piece.num_rows)
                 yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in kept), pa.array(counts, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], names=[*kept, "n_words", "matches"])
 
-        earlier = found.withColumnRenamed("matches", "earlier_matches") if block else None
-        if earlier is None:
-            found = found.select(kept).mapInArrow(run, out)
+        if not block:
+            found = docs.select(kept).mapInArrow(run, out)
         else:
-            both = T.StructType([*out.fields[:-1], T.StructField("earlier_matches", out.fields[-1].dataType), out.fields[-1]])
-            found = earlier.mapInArrow(_carrying(run, "earlier_matches"), both).select(*kept, "n_words", F.concat("earlier_matches", "matches").alias("matches"))
+            both = T.StructType([*out.fields[:-1], T.StructField(earlier, out.fields[-1].dataType), out.fields[-1]])
+            found = stored(found, "benchmark-matches").withColumnRenamed("matches", earlier)
+            found = found.mapInArrow(_carrying(run, earlier), both).select(*kept, "n_words", F.concat(earlier, "matches").alias("matches"))
     return found
 
 

@@ -22,11 +22,14 @@ from pyspark.sql import types as T
 
 from harmonia.llm.tables import corpus_table
 
-# Comments, elements whose content is not markup, and tags; an unclosed comment or script runs to the end.
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|</?[a-z][^>]*>|<[!?][^>]*>""",
-    re.I | re.S,
+# Comments, elements whose content is not markup, and tags; each runs to the end of the page if it is not closed, so no part is read twice.
+_MARKUP, _MARKUP_WITHOUT_QUOTES = (
+    re.compile(
+        r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|title)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+        r"|<(/?)([a-z][a-z0-9:-]*+)((?:" + quoted + r"[^>])*+)(>|\Z)|<[!?][^>]*+(>|\Z)",
+        re.I | re.S,
+    )
+    for quoted in (r'''"[^"]*+"|'[^']*+'|''', "")
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -55,31 +58,52 @@ CLOSED_BY = {"p": frozenset("p div ul ol table h1 h2 h3 h4 h5 h6 article section
 KNOWN = INLINE | VOID | ASIDE | MARKED | frozenset("p div ul ol li table tr td th tbody thead h1 h2 h3 h4 h5 h6 section header blockquote pre dl dt dd figure figcaption body html center main".split())
 
 
-# Elements that hold the main text whatever their names say.
-NEVER_ASIDE = MARKED | {"html", "body"}
+# What readers wrote; an article of such a name is never the main one.
+READER_NAMES = frozenset("comment comments reply replies".split())
+# Words that make a compound speak of another part of the page (``has-sidebar``).
+ABOUT_OTHERS = frozenset("has hide layout no not show with without".split())
 
 
-def _named_aside(element: str, attributes: str) -> bool:
-    """Whether a whole class name, id or role marks the element as an aside; ``no-sidebar`` does not."""
-    if element in NEVER_ASIDE or "=" not in attributes:
-        return False
-    return any(name in ASIDE_NAMES for found in _NAMES.findall(attributes) for part in found for name in part.lower().replace("_", "-").split())
+def _aside_words(element: str, attributes: str) -> set[str]:
+    """The class names, ids and roles that mark the element as an aside.
+
+    Of a compound the last word counts, numbers left out: ``user-comments``
+    and ``ad-300x250`` are asides, ``comments-open`` and ``no-sidebar`` are not.
+    """
+    if element in ("html", "body") or "=" not in attributes:
+        return set()
+    names = {name for found in _NAMES.findall(attributes) for part in found for name in part.lower().replace("_", "-").split()}
+    compounds = [[w for w in name.split("-") if w and not w[0].isdigit()] for name in names if "-" in name]
+    return ASIDE_NAMES & (names | {words[-1] for words in compounds if words and ABOUT_OTHERS.isdisjoint(words)})
+
+
+def _markup(page: str) -> Iterator[re.Match]:
+    """All markup of a page.  Where quotes do not pair up and hide the end of every tag, the rest is read without regard to them."""
+    for found in _MARKUP.finditer(page):
+        if found[5] == "" and ">" in found[4]:
+            yield from _MARKUP_WITHOUT_QUOTES.finditer(page, found.start())
+            return
+        yield found
 
 
 def page_tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     """The page as ``(element, text, marked, aside)``: a tag has no text, a run of text names its element.
 
     Names do not make an aside of an element that holds the first ``article``
-    or ``main`` of the page.  Later ones can be comments or teasers, which
-    pages also write as articles.
+    or ``main`` of the page, nor of that one itself, unless it is named as a
+    comment.  Later ones can be comments or teasers, which pages also write as
+    articles.
     """
     # For each element in order of its start: the one around it, in marked content, aside by its kind, aside by its name.
     around, marked, aside, named = [0], [False], [False], [False]
     stack = [("body", 0)]
     tokens: list[tuple[str, str, int]] = []
     met: set[str] = set()
+    opened = Counter()
     at = 0
-    for found in _MARKUP.finditer(page):
+    for found in _markup(page):
+        if found[5] == "" or found[6] == "":  # never closed: text
+            break
         if found.start() > at:
             tokens.append((stack[-1][0], page[at : found.start()], stack[-1][1]))
         at = found.end()
@@ -87,26 +111,29 @@ def page_tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
         if not name:
             continue
         if found[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-            if depth:
-                tokens.append((name, "", stack[depth][1]))
-                del stack[depth:]
+            if opened[name]:
+                while stack[-1][0] != name:
+                    opened[stack.pop()[0]] -= 1
+                tokens.append((name, "", stack[-1][1]))
+                opened[stack.pop()[0]] -= 1
             continue
         while len(stack) > 1 and name in CLOSED_BY.get(stack[-1][0], ()):
-            stack.pop()
+            opened[stack.pop()[0]] -= 1
         parent, this, attributes = stack[-1][1], len(around), found[4] or ""
         around.append(parent)
         aside.append(aside[parent] or name in ASIDE or (name == "header" and not marked[parent]))
         marked.append(marked[parent] or name in MARKED)
-        named.append(_named_aside(name, attributes))
-        if name in MARKED and name not in met and not aside[this]:
+        by = _aside_words(name, attributes)
+        named.append(bool(by))
+        if name in MARKED and name not in met and not aside[this] and by.isdisjoint(READER_NAMES):
             # The first article inside main counts anew: one before it can be a teaser.
             met = {name} if name == "main" else met | {name}
-            for _, holder in stack:
+            for _, holder in [*stack, (name, this)]:
                 named[holder] = False
         tokens.append((name, "", this))
         if name not in VOID and not attributes.endswith("/"):
             stack.append((name, this))
+            opened[name] += 1
     if at < len(page):
         tokens.append((stack[-1][0], page[at:], stack[-1][1]))
     for i in range(1, len(around)):

@@ -39,6 +39,19 @@ FIRST_NAMES = (
     "Margaret Maria Marie Mark Martin Mary Matthew Michael Michelle Monika Nancy Nicole Olivia Patricia Paul Pedro Peter Philippe Pierre "
     "Richard Robert Sandra Sarah Sophie Stefan Steven Susan Thomas Ursula William Wolfgang"
 ).split()
+# Common family names.
+LAST_NAMES = (
+    "Adams Allen Anderson Baker Becker Bernard Brown Campbell Carter Clark Collins Davis Diaz Dubois Durand Edwards Evans Fernandez Fischer "
+    "Garcia Gomez Gonzalez Green Hall Harris Hernandez Hoffmann Jackson Johnson Jones Klein Lee Lewis Lopez Martin Martinez Meyer Miller "
+    "Mitchell Moore Moreau Morgan Morris Müller Nelson Nguyen Parker Perez Petit Phillips Roberts Robinson Rodriguez Sanchez Schmidt Schneider "
+    "Schulz Scott Simon Smith Taylor Thomas Thompson Torres Turner Wagner Walker Weber White Williams Wilson Wright Young"
+).split()
+# Words that follow a first name in the names of places, bodies and things.
+PLACE_WORDS = (
+    "Airport Avenue Award Bay Beach Boulevard Bridge Castle Cathedral Chapel Church City College County Court Creek Day Drive Fort Foundation "
+    "Gardens Hill Hospital Hotel House Institute Island Islands Lake Lane Library Memorial Mountain Museum Palace Park Plaza Point Prize River "
+    "Road School Sound Square Stadium State Station Street Tower University Valley"
+).split()
 # Beginnings of well-known access keys.
 KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "eyJ", "gh[opsu]_", "glpat-", "hf_", "sk-", "sk_live_", "xox[abp]-")
 # Words before a span that speak for or against it, by kind.
@@ -50,12 +63,40 @@ CUES = {
 CANDIDATES = (
     r"(?<![A-Za-z0-9_+/=.@-])(?:"
     r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![A-Za-z0-9_-])"
-    r"|(?=[A-Za-z_+/=-]*+[0-9])(?=[^A-Za-z]{0,64}[A-Za-z])[A-Za-z0-9_+/=-]{20,}+(?![.@][A-Za-z0-9])"
+    r"|(?=[A-Za-z_+/=-]*+[0-9])(?=[0-9_+/=-]*+[A-Za-z])[A-Za-z0-9_+/=-]{20,}+(?![.@][A-Za-z0-9])"
     r"|(?:" + "|".join(FIRST_NAMES) + r") \p{Lu}\p{Ll}+(?![\p{L}\p{N}]))"
 )
 LABELERS = ("form", "gazetteer", "context")
 
 
+BLOCK = 200
+
+
+def bound(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` worked out once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def fold_in_blocks(items: Column, element: str, step, rest=lambda at, block: F.lit(None).cast("string")) -> Column:
+    """Fold over ``items`` with a state ``at, rest, out``, where ``step`` appends values of type ``element`` to ``out``.
+
+    Appending copies what is there, so each block of items has an ``out`` and
+    a ``rest(at, block)`` of its own.  Returns the state after each block;
+    ``items`` must not be empty.
+    """
+
+    def blocks(whole: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(whole) - 1) / BLOCK).cast("int")), lambda b: F.slice(whole, b * BLOCK + 1, F.lit(BLOCK)))
+
+    def fold(done: Column, block: Column) -> Column:
+        at = F.coalesce(F.get(done, F.size(done) - 1)["at"], F.lit(0))
+        start = F.struct(at.alias("at"), rest(at, block).alias("rest"), F.array().cast(f"array<{element}>").alias("out"))
+        return F.concat(done, F.array(F.aggregate(block, start, step)))
+
+    none = F.array().cast(f"array<struct<at:int,rest:string,out:array<{element}>>>")
+    return bound(items, lambda whole: F.aggregate(blocks(whole), none, fold))
+
+
 def located(text: Column, pattern: str) -> tuple[Column, Column]:
     """All leftmost, non-overlapping matches, and the texts before each match and after the last."""
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
@@ -65,15 +106,14 @@ def _with_places(found: Column, between: Column) -> Column:
     """Matches as ``text, start, end, before``; offsets are code points, ``before`` the 40 characters before the match."""
     place = "struct<text:string,start:int,end:int,before:string>"
     steps = F.arrays_zip(found.alias("m"), F.slice(between, F.lit(1), F.size(found)).alias("b"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{place}>").alias("out"))
 
     def step(done: Column, x: Column) -> Column:
         begin = done["at"] + F.length(x["b"])
         end = begin + F.length(x["m"])
         span = F.struct(x["m"].alias("text"), begin.alias("start"), end.alias("end"), F.right(x["b"], F.lit(40)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["out"], F.array(span)).alias("out"))
+        return F.struct(end.alias("at"), done["rest"].alias("rest"), F.concat(done["out"], F.array(span)).alias("out"))
 
-    return F.when(F.size(found) > 0, F.aggregate(steps, start, step, lambda done: done["out"])).otherwise(F.array().cast(f"array<{place}>"))
+    return F.when(F.size(found) > 0, F.flatten(fold_in_blocks(steps, place, step)["out"])).otherwise(F.array().cast(f"array<{place}>"))
 
 
 def _digits(x: Column) -> Column:
@@ -120,10 +160,10 @@ def _votes(span: Column) -> Column:
     digits = F.length(_digits(text))
     form = (
         F.when(kind == "ssn", F.when(text.rlike(r"^(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)"), 1).otherwise(-1))
-        .when(kind == "name", F.when(F.length(text).between(7, 30), 1).otherwise(0))
+        .when(kind == "name", F.when(F.substring_index(text, " ", -1).isin(PLACE_WORDS) | span["before"].rlike(r"\b(?:San|Santa|Saint|Sainte|St\.?|Sankt) $"), -1).otherwise(0))
         .otherwise(F.when(text.rlike(r"^(?:[0-9a-f]{32,}|[0-9A-F]{32,})$") | ((digits >= 3) & text.rlike("[a-z]") & text.rlike("[A-Z]")), 1).when(text.rlike(r"[-_/+=].*[-_/+=].*[-_/+=]") | (digits < 3), -1).otherwise(0))
     )
-    gazetteer = F.when(kind == "ssn", F.when(text.isin("078-05-1120", "219-09-9999", "123-45-6789"), -1).otherwise(0)).when(kind == "name", 1).otherwise(F.when(text.rlike("^(?:" + "|".join(KEY_PREFIXES) + ")"), 1).otherwise(0))
+    gazetteer = F.when(kind == "ssn", F.when(text.isin("078-05-1120", "219-09-9999", "123-45-6789"), -1).otherwise(0)).when(kind == "name", F.when(F.substring_index(text, " ", -1).isin(LAST_NAMES), 1).otherwise(0)).otherwise(F.when(text.rlike("^(?:" + "|".join(KEY_PREFIXES) + ")"), 1).otherwise(0))
     context = F.lit(0)
     for name, (good, bad) in CUES.items():
         context = F.when(kind == name, F.when(before.rlike(f"(?:{good})[^a-z]*$") | before.rlike(good), 1).when(before.rlike(bad), -1).otherwise(0)).otherwise(context)
@@ -133,6 +173,7 @@ def _votes(span: Column) -> Column:
         F.concat(F.lit("letters "), F.when(text.rlike("[a-z]") & text.rlike("[A-Z]"), "mixed").when(text.rlike("[a-z]"), "lower").when(text.rlike("[A-Z]"), "upper").otherwise("none")),
         F.concat(F.lit("after "), F.when(before.rlike(r"[=:]\s*[\"']?$"), "sign").when(before.rlike(r"[\"'(\[<]$"), "quote").otherwise("other")),
         F.concat(F.lit("cue "), context.cast("string")),
+        F.concat(F.lit("listed "), gazetteer.cast("string")),
     )
     return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"), F.array(form, gazetteer, context).alias("votes"), features.alias("features"))
 
@@ -171,7 +212,7 @@ def fit_span_classifier(candidates: DataFrame) -> dict[str, dict[str, float]]:
     ``candidates`` has one row ``kind, votes, features`` per candidate span.
     """
     counts = candidates.groupBy("kind", "votes", "features").count()
-    # Votes take 27 forms; all their features together a few thousand.
+    # Votes take 27 forms; all their features together some thousands.
     rows = [(r.kind, tuple(r.votes), r.features, r["count"]) for r in counts.collect()]
     model = {}
     for kind in sorted({r[0] for r in rows}):
@@ -195,8 +236,9 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``base`` and ``spans``: arrays of ``start, kind, end`` in code points, sorted; ``kind`` is a place in ``KINDS``.
 
     ``base`` holds e-mail addresses, IP addresses, card and phone numbers;
-    ``spans`` these and what the classifier accepts beside them.  A NULL or
-    empty text has no spans.  Existing columns of the two names are replaced.
+    ``spans`` these and, beside them, what at least one labeler votes for and
+    the classifier accepts.  A NULL or empty text has no spans.  Existing
+    columns of the two names are replaced.
     """
     kept = [c for c in docs.columns if c.lower() not in ("base", "spans")]
     rows = docs.select(*kept, F.coalesce(F.col(text), F.lit("")).alias("__text"))
@@ -222,7 +264,7 @@ def _accepted(candidate: Column, model: dict[str, dict[str, float]]) -> Column:
     verdict = F.lit(False)
     for kind, weights in model.items():
         verdict = F.when(candidate["kind"] == kind, _score(candidate, weights) > 0).otherwise(verdict)
-    return verdict
+    return verdict & F.array_contains(candidate["votes"], 1)
 
 
 def count_of(spans: Column, kind: str) -> Column:
@@ -242,15 +284,19 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     they are.
     """
     names = F.array(*map(F.lit, KINDS))
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("out"))
 
     def step(done: Column, s: Column) -> Column:
-        gap = F.substr(F.col("text"), done["end"] + 1, s["start"] - done["end"])
+        gap = F.substr(done["rest"], F.lit(1), s["start"] - done["at"])
         parts = F.array(gap, F.concat(F.lit("<"), F.element_at(names, s["kind"] + 1), F.lit(">")))
-        apart = s["start"] >= done["end"]
-        return F.struct(F.greatest(done["end"], s["end"]).alias("end"), F.when(apart, F.concat(done["out"], parts)).otherwise(done["out"]).alias("out"))
+        apart, end = s["start"] >= done["at"], F.greatest(done["at"], s["end"])
+        out = F.when(apart, F.concat(done["out"], parts)).otherwise(done["out"])
+        return F.struct(end.alias("at"), F.substr(done["rest"], end - done["at"] + 1).alias("rest"), out.alias("out"))
+
+    def rest(at: Column, block: Column) -> Column:
+        """The text up to the last span of a block."""
+        return F.substr(F.col("text"), at + 1, F.get(block, F.size(block) - 1)["start"] - at)
 
-    clean = F.aggregate("spans", start, step, lambda done: F.concat(F.array_join(done["out"], ""), F.substr(F.col("text"), done["end"] + 1)))
+    clean = bound(fold_in_blocks(F.col("spans"), "string", step, rest), lambda f: F.concat(F.array_join(F.flatten(f["out"]), ""), F.substr(F.col("text"), F.element_at(f, -1)["at"] + 1)))
     found = find_personal_data(packed(docs, text))
     return unpacked(found.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))), docs.columns, text)
 

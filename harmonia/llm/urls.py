@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from harmonia.llm.tables import corpus_table, stored
 
-LONGEST_WORD = 20
+LONGEST_WORD = 63  # letters in one label of a host name at most
 
 
 class UrlRule(NamedTuple):
@@ -58,7 +58,7 @@ def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> tuple
 
 
 def word_counts(texts: DataFrame, column: str) -> DataFrame:
-    """How often each lower-case word of 2 to 20 letters occurs in all texts, markup left out."""
+    """How often each lower-case word of 2 to 63 letters occurs in all texts, markup left out."""
     plain = F.lower(F.regexp_replace(F.col(column), r"<[^>]*+>", " "))
     words = texts.select(F.explode(F.split(plain, r"[^\p{L}]+")).alias("word"))
     return words.where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").count()
@@ -89,12 +89,12 @@ def _cheapest_split(names: pd.Series, found: pd.Series, total: float) -> pd.Seri
 def segment_names(names: DataFrame, counts: DataFrame) -> DataFrame:
     """Split every distinct ``name`` into its most probable words: one row ``name, words`` each.
 
-    All substrings of up to 20 letters are looked up by a join, so the word
+    All substrings that could be a word are looked up by a join, so the word
     list may be of any size.
     """
     names = names.where(F.length("name") > 0).distinct()
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n")).first().n + 1.0
-    cuts = F.flatten(F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.transform(F.sequence(F.lit(2), F.lit(LONGEST_WORD)), lambda n: F.substr("name", i, n))))
+    cuts = F.flatten(F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.transform(F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("name") - i + 1)), lambda n: F.substr("name", i, n))))
     parts = names.select("name", F.explode(F.array_distinct(cuts)).alias("word")).where(F.length("word") > 1)
     known = parts.join(counts, "word").groupBy("name").agg(F.collect_list(F.struct("word", "count")).alias("found"))
 
@@ -131,7 +131,7 @@ def judge_urls(pages: DataFrame, counts: DataFrame, rules: Sequence[UrlRule] = S
     """
     kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
     host, path = url_parts(F.col(url))
-    pages = pages.select(*kept, host.alias("host"), path.alias("path"))
+    pages = pages.select(F.struct(*kept).alias("row"), host.alias("host"), path.alias("path"))
     seeds = pages.sparkSession.createDataFrame([(w, 1) for w in unwanted], "word string, count long")
     counts = counts.unionByName(seeds).groupBy("word").agg(F.sum("count").alias("count"))
     tokens = stored(address_tokens(pages.select("host", "path").distinct(), counts, unwanted), "address-tokens")
@@ -146,7 +146,7 @@ def judge_urls(pages: DataFrame, counts: DataFrame, rules: Sequence[UrlRule] = S
     scores = tokens.join(per_token.select("token", weight.alias("weight")), "token").groupBy("host", "path").agg(F.sum("weight").alias("score"))
     judged = F.when(F.col("score") + start > 0, "block").otherwise("allow")
     name, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    return pages.join(scores, ["host", "path"], "left").select(*kept, "host", "path", name.alias("rule"), F.coalesce(verdict, judged).alias("verdict"))
+    return pages.join(scores, ["host", "path"], "left").select("row.*", "host", "path", name.alias("rule"), F.coalesce(verdict, judged).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Language, quality, URL and benchmark filters, and main text of pages."""
 
 import re
+import time
 
 import numpy as np
 import pytest
@@ -88,6 +89,11 @@ def test_url_rules_and_words(spark):
     words = {r.name: r.words for r in urls.segment_names(spark.createDataFrame([("warmhousenight",), ("",)], "name string"), counts).collect()}
     assert words == {"warmhousenight": ["warm", "house", "night"]}
     assert urls.judge_urls(pages.where("false").drop("rule"), counts).count() == 0
+    clashing = urls.judge_urls(pages.selectExpr("url", "1 AS score", "2 AS row"), counts)
+    assert clashing.columns == ["url", "score", "row", "host", "path", "rule", "verdict"] and {(r.score, r.row) for r in clashing.collect()} == {(1, 2)}
+    long_word = "donaudampfschifffahrtsgesellschaft"
+    known = counts.union(spark.createDataFrame([(long_word, 50)], counts.schema))
+    assert urls.segment_names(spark.createDataFrame([("warm" + long_word,)], "name string"), known).first().words == ["warm", long_word]
 
 
 def words_of(text):
@@ -123,6 +129,17 @@ def test_benchmark_matches_equal_a_plain_search(spark):
     assert decontamination.find_matches(table, tests.where("false")).where("size(matches) > 0").count() == 0
 
 
+def test_benchmark_items_of_repeated_words(spark):
+    docs = spark.createDataFrame([(1, "the " * 20000, 5), (2, "the " * 9, 5)], "doc_id long, text string, earlier_matches int")
+    items = spark.createDataFrame([(1, "the " * 4000), (2, "The the"), (3, "other words")], "item_id long, text string")
+    for block_bytes in (10**6, 100):
+        found = decontamination.find_matches(docs, items, block_bytes=block_bytes).withColumn("hit", decontamination.words_hit("matches"))
+        assert sorted((r.doc_id, r.earlier_matches, r.hit, sorted((m.item, m.first_word, m.n_words) for m in r.matches)) for r in found.collect()) == [
+            (1, 5, 20000, [("1", 0, 20000), ("2", 0, 20000)]),
+            (2, 5, 9, [("2", 0, 9)]),
+        ]
+
+
 PAGE = (
     '<!DOCTYPE html><html><head><title>News</title><script>var t="</p>";</script></head><body><nav><ul><li><a href="/">Home</a></li><li><a href="/x">More</a></li></ul></nav>'
     '<div class="ad">Buy this now, it is cheap</div>{open}<h1>Big  day</h1><p>It was a <b>very</b> fine day &amp; all\n was well.<p>More to say<br>here.</p>'
@@ -168,3 +185,32 @@ def test_lists_and_link_boxes_do_not_cut_an_article(spark):
 def test_names_of_wrappers_do_not_hide_the_text(page):
     text = "It was a fine day and all was well."
     assert html_text.main_text(page.format(text), {}) == text
+
+
+@pytest.mark.parametrize(
+    "extra",
+    [
+        '<article class="comment"><p>I was first</p></article>',
+        '<div class="user-comments">I was first</div>',
+        '<div id="comments-12">I was first</div>',
+        '<div class="ad-300x250">Buy now</div>',
+        '<section class="post_ad">Buy now</section>',
+    ],
+)
+def test_comments_and_adverts_are_left_out(extra):
+    text = "It was a fine day and all was well."
+    assert html_text.main_text(f"<body><article><p>{text}</p>{extra}</article></body>", {}) == text
+    assert html_text.main_text(f"<body><article><p>{text}</p></article>{extra}</body>", {}) == text
+    assert html_text.main_text(f"<body>{extra}<article><p>{text}</p></article></body>", {}) == text
+
+
+@pytest.mark.parametrize("broken", ["<a", '<a href="', "<a <b '", "<!", "<script", "</b", "<i></b>", '<a title="x>y</a>', "<i><b></u>"])
+def test_broken_pages_are_read_in_one_pass(broken):
+    start = time.monotonic()
+    found = html_text.main_text("<p>Some words here.</p>" + broken * 50_000, {})
+    assert found.startswith("Some words here.") and time.monotonic() - start < 10
+
+
+def test_quotes_that_do_not_pair_hide_no_text():
+    assert html_text.main_text('<article><p>One two</p><a title="x>three</a><p>four</p></article>', {}) == "One two three four"
+    assert html_text.main_text("<article><p>One two</p><p>if a <b and c", {}) == "One two if a <b and c"

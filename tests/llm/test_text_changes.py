@@ -49,6 +49,21 @@ def test_redaction(spark):
     assert personal_data.redact(docs.where("false")).count() == 0
 
 
+def test_names_of_places_stay_and_names_of_persons_go(spark):
+    # All texts are made up for the test.
+    texts = ["We walked along the Charles River.", "He wrote about Martin Luther today.", "It is in Paul Street now.", "She studied at San Jose State then.", "Dear Anna Smith, hello"]
+    clean = {r.id: r.text for r in personal_data.redact(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).collect()}
+    assert clean == dict(enumerate([*texts[:4], "Dear <name>, hello"]))
+
+
+def test_a_text_of_very_many_addresses_and_a_late_letter(spark):
+    # Addresses and keys are made up for the test.
+    many = [f"10.{i // 62500}.{i // 250 % 250}.{i % 250}" for i in range(20000)]
+    key = "7" * 90 + "ab1C" * 9
+    docs = spark.createDataFrame([(1, "é " + " ".join(many) + " end"), (2, f"token = {key} end")], "id int, text string")
+    assert {r.id: r.text for r in personal_data.redact(docs).collect()} == {1: "é " + "<ip> " * 20000 + "end", 2: "token = <secret> end"}
+
+
 def test_labelers_that_agree_are_trusted():
     share, chance = personal_data.estimate_labelers([((1, 0, 1), 40), ((-1, 0, 0), 60), ((1, 0, 0), 5)])
     assert personal_data.posterior((1, 0, 1), share, chance) > 0.9 > 0.2 > personal_data.posterior((-1, 0, 0), share, chance)
@@ -74,6 +89,16 @@ def test_tokens_equal_the_tokenizers_library(spark, vocabulary):
     assert bpe.encode_texts(docs.where("false"), vocabulary).count() == 0
 
 
+@pytest.mark.parametrize("text", ["{}", "a{}", "a{}b", "{}<|endoftext|>b", "a b{}\n{}x", "a{}\x1c{} 1"])
+@pytest.mark.parametrize("blank", [" ", "\n"])
+def test_very_long_white_space(vocabulary, text, blank):
+    library, encoder = Tokenizer.from_file(vocabulary), bpe.ChunkEncoder(bpe.read_vocabulary(vocabulary))
+    whole = text.replace("{}", blank * 300_000)
+    wanted = library.encode(whole, add_special_tokens=False).ids
+    assert encoder.encode([whole]).tolist() == wanted
+    assert encoder.encode([whole[:1500], whole[1500:200_000], whole[200_000:]]).tolist() == wanted
+
+
 def test_any_cut_gives_the_same_tokens(vocabulary):
     library, encoder, rng = Tokenizer.from_file(vocabulary), bpe.ChunkEncoder(bpe.read_vocabulary(vocabulary)), random.Random(3)
     for _ in range(500):
