@@ -2,10 +2,12 @@
 
 Unit vectors whose cosine is at least ``c`` lie at most ``sqrt(2 - 2c)``
 apart.  Vectors are sorted by their cells in a grid of that width on the
-leading principal dimensions.  The sorted sequence is cut into intervals of
-intervals; pairs of intervals are refined step by step, and a pair is dropped
-as soon as the boxes around its vectors are farther apart than the grid
-width.  Only the blocks of the remaining pairs are compared vector by vector.
+leading principal dimensions, and the sorted sequence is cut into intervals.
+Pairs of intervals are dropped if the boxes around their vectors are farther
+apart than the grid width; within the others, so are pairs of blocks, and then
+pairs of vectors.  All this works on short codes, one byte for each of the
+leading principal dimensions.  Whole vectors are sent, and compared in double
+precision, only where their codes are near enough.
 """
 
 from __future__ import annotations
@@ -15,21 +17,33 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from harmonia.llm.components import connected_components
 from harmonia.llm.tables import corpus_table, stored
 
 BLOCK_ROWS = 512
-FAN_OUT = 8
+INTERVAL_BYTES = 32 << 20  # of whole vectors, 4 bytes a number
 GRID_DIMENSIONS = 4
 BOX_DIMENSIONS = 8
+CODE_DIMENSIONS = 32
+CODE_STEPS = 127  # steps of a code for a length of 1
+
+
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _unit(x: np.ndarray) -> np.ndarray:
+    x = x.astype(np.float64)
+    return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
 def principal_dimensions(vectors: DataFrame, count: int) -> np.ndarray:
-    """The leading principal directions of all vectors, as columns.
+    """The leading principal directions of all vectors, scaled to length 1, as columns.
 
     Each task sums up its own vectors; the sums are added by Spark, and one
     number for each pair of dimensions arrives here.
@@ -39,14 +53,14 @@ def principal_dimensions(vectors: DataFrame, count: int) -> np.ndarray:
         total = None
         for batch in batches:
             if batch.num_rows:
-                x = _matrix(batch.column(0))
+                x = _unit(_matrix(batch.column(0)))
                 x = np.hstack([x, np.ones((len(x), 1))])
                 total = x.T @ x if total is None else total + x.T @ x
         if total is not None:
             i, j = np.indices(total.shape)
             yield pa.RecordBatch.from_arrays([pa.array(i.ravel(), pa.int32()), pa.array(j.ravel(), pa.int32()), pa.array(total.ravel())], names=["i", "j", "x"])
 
-    rows = vectors.select("unit").mapInArrow(moments, "i int, j int, x double").groupBy("i", "j").agg(F.sum("x").alias("x")).collect()
+    rows = vectors.select("vector").mapInArrow(moments, "i int, j int, x double").groupBy("i", "j").agg(F.sum("x").alias("x")).collect()
     size = max((r.i for r in rows), default=0)
     total = np.zeros((size + 1, size + 1))
     for r in rows:
@@ -58,141 +72,167 @@ def principal_dimensions(vectors: DataFrame, count: int) -> np.ndarray:
     return directions[:, ::-1][:, :count]
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+def coded_vectors(vectors: DataFrame, width: float) -> DataFrame:
+    """``group, key, id, cell, code`` of each vector: its place in the grid and its rounded principal dimensions."""
+    directions = principal_dimensions(vectors, CODE_DIMENSIONS)
+    cell_steps = max(width * CODE_STEPS, 1)
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                code = np.zeros((batch.num_rows, CODE_DIMENSIONS), np.int8)
+                code[:, : directions.shape[1]] = np.rint(_unit(_matrix(batch.column("vector"))) @ directions * CODE_STEPS)
+                cell = ((code[:, :GRID_DIMENSIONS].astype(np.int64) + CODE_STEPS) // cell_steps).astype(np.uint8)
+                values = [pa.array([row.tobytes() for row in x], pa.binary()) for x in (cell, code)]
+                yield pa.RecordBatch.from_arrays([batch.column("group"), batch.column("key"), batch.column("id"), *values], names=["group", "key", "id", "cell", "code"])
 
-def unit_vectors(rows: DataFrame, vector: str, label: str) -> DataFrame:
-    """Distinct usable vectors of each label, scaled to length 1: ``label, vector, unit, id`` (smallest id), ``copies``."""
-    size = F.aggregate(vector, F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
-    usable = rows.where(F.col(label).isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))).where(size > 0)
-    groups = usable.groupBy(F.col(label).alias("label"), F.col(vector).alias("vector")).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
-    return groups.withColumn("norm", norm).withColumn("unit", F.transform("vector", lambda x: x.cast("double") / F.col("norm"))).drop("norm")
+    return vectors.select("group", "key", "id", "vector").mapInArrow(encode, "group long, key long, id long, cell binary, code binary")
 
 
-def grid_blocks(vectors: DataFrame, width: float) -> DataFrame:
-    """Vectors in epsilon grid order, cut into blocks of one label and length.
+def grid_blocks(classes: DataFrame, interval_rows: int) -> DataFrame:
+    """Codes in epsilon grid order, cut into blocks of one group.
 
-    One row per block: its label, vector size, number in the order, box on
-    the leading principal dimensions, and its vectors.
+    One row per block: its group, the number of its interval in the order, box
+    on the leading principal dimensions, and its keys and codes.
     """
-    directions = principal_dimensions(vectors, BOX_DIMENSIONS)
-    used = directions.shape[1]
-    place = T.StructType([*vectors.schema.fields, T.StructField("at", T.ArrayType(T.DoubleType()))])
-
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                at = _matrix(batch.column("unit")) @ directions
-                values = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * used, pa.int32()), pa.array(at.ravel()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, values], names=[*batch.schema.names, "at"])
-
-    cells = [F.floor(F.get("at", F.lit(i)) / width) for i in range(GRID_DIMENSIONS)]
-    placed = vectors.mapInArrow(project, place)
-    ordered = placed.repartitionByRange("label", *cells, "id").sortWithinPartitions("label", *cells, "id")
-    out = "label long, part int, block int, low array<double>, high array<double>, ids array<long>, copies array<long>, vectors binary"
+    order = ["group", "cell", "key"]
+    ordered = classes.select("group", "cell", "key", "code").repartitionByRange(*order).sortWithinPartitions(*order)
+    sides = pa.list_(pa.int32())
+    schema = pa.schema([("group", pa.int64()), ("part", pa.int32()), ("place", pa.int64()), ("low", sides), ("high", sides), ("keys", pa.list_(pa.int64())), ("codes", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, block = TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            label = batch.column("label").to_numpy()
-            edges = np.flatnonzero(np.concatenate([[True], label[1:] != label[:-1]])).tolist() if len(label) else []
-            for start, end in zip(edges, [*edges[1:], len(label)], strict=True):
+            group = batch.column("group").to_numpy()
+            edges = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])).tolist() if len(group) else []
+            for start, end in zip(edges, [*edges[1:], len(group)], strict=True):
                 for a in range(start, end, BLOCK_ROWS):
                     own = batch.slice(a, min(BLOCK_ROWS, end - a))
-                    at = _matrix(own.column("at"))
-                    row = [int(label[a]), part, block, at.min(axis=0), at.max(axis=0), own.column("id").to_numpy(), own.column("copies").to_numpy(), _matrix(own.column("unit")).tobytes()]
+                    codes = b"".join(own.column("code").to_pylist())
+                    box = np.frombuffer(codes, np.int8).reshape(-1, CODE_DIMENSIONS)[:, :BOX_DIMENSIONS]
+                    row = [int(group[a]), part, before + a, box.min(axis=0).tolist(), box.max(axis=0).tolist(), own.column("key").to_numpy(), codes]
                     yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True))], schema=schema)
-                    block += 1
-
-    numbers = pa.list_(pa.float64())
-    schema = pa.schema([("label", pa.int64()), ("part", pa.int32()), ("block", pa.int32()), ("low", numbers), ("high", numbers), ("ids", pa.list_(pa.int64())), ("copies", pa.list_(pa.int64())), ("vectors", pa.binary())])
-    rows = stored(ordered.select("label", "id", "copies", "unit", "at").mapInArrow(cut, out), "grid-blocks")
-    # Blocks are few; a running number in sequence order gives the intervals their bounds.
-    sizes = rows.groupBy("part").agg((F.max("block") + 1).alias("n"))
-    first = {r.part: r.n for r in sizes.collect()}
+            before += batch.num_rows
+
+    rows = stored(ordered.mapInArrow(cut, "group long, part int, place long, low array<int>, high array<int>, keys array<long>, codes binary"), "grid-blocks")
+    # One number for each part of the sequence gives all rows their places in the whole.
+    sizes = {r.part: r.n for r in rows.groupBy("part").agg(F.max(F.col("place") + F.size("keys")).alias("n")).collect()}
     starts, total = [], 0
-    for part in sorted(first):
+    for part in sorted(sizes):
         starts.append((part, total))
-        total += first[part]
+        total += sizes[part]
     offsets = rows.sparkSession.createDataFrame(starts, "part int, start long")
-    return rows.join(offsets, "part").withColumn("number", F.col("start") + F.col("block")).drop("part", "block", "start")
-
+    interval = F.floor((F.col("start") + F.col("place")) / interval_rows)
+    return rows.join(F.broadcast(offsets), "part").select("group", interval.alias("interval"), "low", "high", "keys", "codes")
+
+
+def near_intervals(blocks: DataFrame, reach: float) -> DataFrame:
+    """``group, interval, a, b``: the pairs ``a <= b`` with boxes at most ``reach`` apart in which each interval takes part."""
+    bounds = [f(F.get(side, F.lit(i))).alias(f"{side}{i}") for side, f in (("low", F.min), ("high", F.max)) for i in range(BOX_DIMENSIONS)]
+    boxes = stored(blocks.groupBy("group", "interval").agg(*bounds), "intervals")
+    x, y = boxes.alias("x"), boxes.alias("y")
+    gaps = [F.greatest(F.col(f"x.low{i}") - F.col(f"y.high{i}"), F.col(f"y.low{i}") - F.col(f"x.high{i}"), F.lit(0)) for i in range(BOX_DIMENSIONS)]
+    near = (F.col("x.group") == F.col("y.group")) & (F.col("x.interval") <= F.col("y.interval")) & (sum((g * g for g in gaps), F.lit(0)) <= reach * reach)
+    pairs = x.join(y, near).select("x.group", F.col("x.interval").alias("a"), F.col("y.interval").alias("b"))
+    both = F.array_distinct(F.array("a", "b"))
+    return stored(pairs.select("group", F.explode(both).alias("interval"), "a", "b"), "near-intervals")
+
+
+def near_codes(blocks: DataFrame, pairs: DataFrame, reach: float) -> DataFrame:
+    """``group, a, b, interval, key``: the vectors with a code at most ``reach`` from another one in a pair of intervals."""
+
+    def meet(table: pa.Table) -> pa.Table:
+        a, b = table.column("a")[0].as_py(), table.column("b")[0].as_py()
+        sides = []
+        for interval in (a, b)[: 1 + (a != b)]:
+            own = table.filter(pa.array(table.column("interval").to_numpy() == interval))
+            code = np.frombuffer(b"".join(own.column("codes").to_pylist()), np.int8).reshape(-1, CODE_DIMENSIONS).astype(np.float32)
+            keys = own.column("keys").combine_chunks()
+            start = np.concatenate([[0], np.cumsum(keys.value_lengths().to_numpy())])
+            box = [f.reduceat(code, start[:-1]) for f in (np.minimum, np.maximum)]
+            sides.append((interval, keys.flatten(), code, (code * code).sum(axis=1, keepdims=True), start, box, np.zeros(len(code), bool)))
+        (_, _, x, size_x, start_x, (low_x, high_x), met_x), (_, _, y, size_y, start_y, (low_y, high_y), met_y) = sides[0], sides[-1]
+        # Squares and products of codes are small whole numbers, so these distances are exact.
+        left, right = np.hstack([x, size_x, np.ones_like(size_x)]), np.hstack([-2 * y, np.ones_like(size_y), size_y])
+        for i in range(len(low_x)):
+            gap = np.maximum(np.maximum(low_x[i] - high_y, low_y - high_x[i]), 0)
+            close = (gap * gap).sum(axis=1) <= reach * reach
+            if a == b:
+                close[:i] = False
+            at = np.flatnonzero(np.repeat(close, np.diff(start_y)))
+            rows = slice(start_x[i], start_x[i + 1])
+            for k in range(0, len(at), 8 * BLOCK_ROWS):
+                some = at[k : k + 8 * BLOCK_ROWS]
+                near = left[rows] @ right[some].T <= reach * reach
+                if a == b and k == 0:  # the block itself comes first
+                    np.fill_diagonal(near, False)
+                hit = near.any(axis=1)
+                if hit.any():
+                    met_x[rows] |= hit
+                    met_y[some] |= near[hit].any(axis=0)
+        group = table.column("group")[0].as_py()
+        found = [(interval, keys.filter(pa.array(met))) for interval, keys, *_, met in sides]
+        columns = [[pa.array(np.full(len(keys), value)) for value in (group, a, b, interval)] + [keys] for interval, keys in found]
+        return pa.table([pa.chunked_array(c) for c in zip(*columns, strict=True)], names=["group", "a", "b", "interval", "key"])
+
+    rows = blocks.select("group", "interval", "keys", "codes").join(pairs, ["group", "interval"])
+    return rows.groupBy("group", "a", "b").applyInArrow(meet, "group long, a long, b long, interval long, key long")
+
+
+def _new_links(component: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """``component`` after the links between places ``a`` and ``b``, and the places of links enough for that."""
+    kept, at = [], np.arange(len(a))
+    while True:
+        at = at[component[a[at]] != component[b[at]]]
+        if not len(at):
+            return component, kept
+        x, y = component[a[at]], component[b[at]]
+        high, first = np.unique(np.maximum(x, y), return_index=True)
+        kept.append(at[first])
+        to = np.arange(len(component))
+        to[high] = np.minimum(x, y)[first]
+        while (to[to] != to).any():
+            to = to[to]
+        component = to[component]
+
+
+def compare_vectors(vectors: DataFrame, least: float) -> DataFrame:
+    """``id, n, other``: vectors linked to ``id`` within one pair of intervals (copies counted), or one link with ``other``."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        # Rows given twice have equal keys.
+        ids, keys = table.column("id").to_numpy(), table.column("key").to_numpy()
+        table = table.take(pa.array(np.unique(np.stack([keys, ids]), axis=1, return_index=True)[1]))
+        ids, copies, vector = table.column("id").to_numpy(), table.column("copies").to_numpy(), _matrix(table.column("vector"))
+        same = table.column("a")[0].as_py() == table.column("b")[0].as_py()
+        first = table.column("interval").to_numpy() == table.column("a").to_numpy()
+        x = np.flatnonzero(first)
+        y = x if same else np.flatnonzero(~first)
+        count, component, links = np.zeros(len(ids), np.int64), np.arange(len(ids)), []
+        for i in range(0, len(x), BLOCK_ROWS):
+            left = _unit(vector[x[i : i + BLOCK_ROWS]])
+            for j in range(i if same else 0, len(y), BLOCK_ROWS):
+                a, b = np.nonzero(left @ _unit(vector[y[j : j + BLOCK_ROWS]]).T >= least)
+                a, b = x[i + a], y[j + b]
+                if same:
+                    a, b = a[a < b], b[a < b]
+                if len(a):
+                    count += np.bincount(a, copies[b], len(ids)).astype(np.int64) + np.bincount(b, copies[a], len(ids)).astype(np.int64)
+                    component, new = _new_links(component, a, b)
+                    links += [(a[k], b[k]) for k in new]
+        a, b = (np.concatenate([np.zeros(0, np.int64), *(link[side] for link in links)]) for side in (0, 1))
+        linked = count > 0
+        other = pa.concat_arrays([pa.nulls(int(linked.sum()), pa.int64()), pa.array(ids[b])])
+        return pa.table([pa.array(np.concatenate([ids[linked], ids[a]])), pa.array(np.concatenate([count[linked], np.zeros(len(a), np.int64)])), other], names=["id", "n", "other"])
 
-def near_blocks(blocks: DataFrame, width: float) -> DataFrame:
-    """Pairs ``a <= b`` of block numbers of one label whose boxes are at most ``width`` apart.
+    return vectors.groupBy("group", "a", "b").applyInArrow(compare, "id long, n long, other long")
 
-    Starts from whole labels and refines each remaining pair of intervals
-    into pairs of the ``FAN_OUT`` parts of both, down to single blocks.
-    """
-    boxes = blocks.select("label", "number", "low", "high")
-    top = boxes.agg(F.max("number")).first()[0] or 0
-    levels = max(1, math.ceil(math.log(top + 1, FAN_OUT))) if top else 1
-    tree = []
-    for level in range(levels + 1):
-        size = FAN_OUT**level
-        bounds = [F.struct(*(f(F.get(side, F.lit(i))).alias(f"x{i}") for i in range(BOX_DIMENSIONS))).alias(side) for side, f in (("low", F.min), ("high", F.max))]
-        tree.append(boxes.groupBy("label", F.floor(F.col("number") / size).alias("node")).agg(*bounds).withColumn("parent", F.floor(F.col("node") / FAN_OUT)))
-
-    def distance(x: str, y: str):
-        gaps = [F.greatest(F.col(f"{x}.low.x{i}") - F.col(f"{y}.high.x{i}"), F.col(f"{y}.low.x{i}") - F.col(f"{x}.high.x{i}"), F.lit(0.0)) for i in range(BOX_DIMENSIONS)]
-        return F.sqrt(sum((F.coalesce(g, F.lit(0.0)) * F.coalesce(g, F.lit(0.0)) for g in gaps), F.lit(0.0)))
-
-    roots = tree[-1].select("label", F.col("node").alias("a"))
-    pairs = roots.withColumn("b", F.col("a"))
-    for nodes in reversed(tree[:-1]):
-        part = F.struct("node", "low", "high")
-        left = pairs.join(nodes.select("label", F.col("parent").alias("a"), part.alias("x")), ["label", "a"])
-        both = left.join(nodes.select("label", F.col("parent").alias("b"), part.alias("y")), ["label", "b"])
-        near = both.where((F.col("x.node") <= F.col("y.node")) & (distance("x", "y") <= width * (1 + 1e-9)))
-        pairs = stored(near.select("label", F.col("x.node").alias("a"), F.col("y.node").alias("b")), "near-blocks")
-    return pairs
-
-
-def _forest(a: np.ndarray, b: np.ndarray, size: int) -> list[int]:
-    """Places of links that connect as much as all links do, without a ring."""
-    parent, kept = list(range(size)), []
-    for k, (i, j) in enumerate(zip(a.tolist(), b.tolist(), strict=True)):
-        while parent[i] != i:
-            parent[i] = i = parent[parent[i]]
-        while parent[j] != j:
-            parent[j] = j = parent[parent[j]]
-        if i != j:
-            parent[max(i, j)] = min(i, j)
-            kept.append(k)
-    return kept
-
-
-def compare_blocks(blocks: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
-    """``id, n, other``: vectors linked to ``id`` within one pair of blocks (copies counted), or one link with ``other``."""
-    side = F.struct("ids", "copies", "vectors")
-    rows = pairs.join(blocks.select(F.col("number").alias("a"), side.alias("x")), "a").join(blocks.select(F.col("number").alias("b"), side.alias("y")), "b")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                same = batch.column("a")[i].as_py() == batch.column("b")[i].as_py()
-                ids, copies, unit = [], [], []
-                for column in ("x", "y"):
-                    own = batch.column(column)[i]
-                    ids.append(own["ids"].values.to_numpy())
-                    copies.append(own["copies"].values.to_numpy())
-                    unit.append(np.frombuffer(own["vectors"].as_py(), np.float64).reshape(len(ids[-1]), -1))
-                near = unit[0] @ unit[1].T >= least
-                if same:
-                    np.fill_diagonal(near, False)
-                counts = [(ids[0], near @ copies[1])] + ([] if same else [(ids[1], copies[0] @ near)])
-                a, b = np.nonzero(np.triu(near) if same else near)
-                kept = _forest(a, b + (0 if same else len(ids[0])), len(ids[0]) + len(ids[1]))
-                of, n = np.concatenate([c[0] for c in counts]), np.concatenate([c[1] for c in counts])
-                of, n = of[n > 0], n[n > 0]
-                linked, other = ids[0][a[kept]], ids[1][b[kept]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([of, linked])), pa.array(np.concatenate([n, np.zeros(len(kept), np.int64)])), pa.concat_arrays([pa.nulls(len(of), pa.int64()), pa.array(other, pa.int64())])], names=["id", "n", "other"])
 
-    return rows.select("a", "b", "x", "y").repartition("a", "b").mapInArrow(compare, "id long, n long, other long")
+def _usable(vector: str, label: str) -> Column:
+    size = F.aggregate(vector, F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
+    return F.col(label).isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & (size > 0)
 
 
 def link_embeddings(rows: DataFrame, id: str = "vec_id", vector: str = "embedding", label: str = "label", least: float = 0.98) -> DataFrame:
@@ -202,22 +242,33 @@ def link_embeddings(rows: DataFrame, id: str = "vec_id", vector: str = "embeddin
     smallest id that links reach, its own included) and ``kept`` (whether that
     is its own).  Vectors that are NULL, zero or hold a NULL or non-finite
     number, and rows without a label, link with nothing.  Equal vectors are
-    compared once and counted as often as they occur.  Existing columns of
-    the three names are replaced.
+    compared once and counted as often as they occur; within a label, a 64-bit
+    hash tells vectors apart.  Existing columns of the three names are replaced.
     """
     width = math.sqrt(max(2 - 2 * least, 0))
+    # Rounding moves each dimension of a code by half a step at most.
+    reach = width * CODE_STEPS * (1 + 1e-9) + math.sqrt(CODE_DIMENSIONS) * (1 + 1e-6)
     kept = [c for c in rows.columns if c.lower() not in ("n_links", "component_id", "kept")]
-    classes = stored(unit_vectors(rows.withColumn("id", F.col(id).cast("long")), vector, label), "unit-vectors")
     # Vectors of other lengths belong to other groups; zeros at the end leave a cosine as it is.
-    longest = classes.agg(F.max(F.size("vector"))).first()[0] or 0
-    padded = F.concat("unit", F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("unit")))
-    blocks = stored(grid_blocks(classes.select(F.xxhash64("label", F.size("vector")).alias("label"), "id", "copies", padded.alias("unit")), width), "blocks")
-    found = stored(compare_blocks(blocks, near_blocks(blocks, width), least), "vector-links")
+    group, key = F.xxhash64(F.col(label), F.size(vector)), F.xxhash64(vector)
+    usable = rows.where(_usable(vector, label))
+    longest = usable.agg(F.max(F.size(vector))).first()[0] or 1
+    padded = F.when(F.size(vector) == longest, F.col(vector)).otherwise(F.concat(vector, F.array_repeat(F.lit(0).cast(rows.schema[vector].dataType.elementType), F.lit(longest) - F.size(vector))))
+    vectors = usable.select(group.alias("group"), key.alias("key"), F.col(id).cast("long").alias("id"), padded.alias("vector"))
+    coded = coded_vectors(vectors, width).groupBy("group", "key")
+    classes = stored(coded.agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("cell").alias("cell"), F.first("code").alias("code")), "coded-vectors")
+
+    blocks = grid_blocks(classes, max(INTERVAL_BYTES // (4 * longest), 1))
+    met = stored(near_codes(blocks, near_intervals(blocks, reach), reach), "near-codes")
+    named = met.join(classes.select("group", "key", "id", "copies"), ["group", "key"])
+    found = stored(compare_vectors(named.join(vectors, ["group", "key", "id"]), least), "vector-links")
+
     counts = found.where("other IS NULL").groupBy("id").agg(F.sum("n").alias("n"))
     components = connected_components(found.where("other IS NOT NULL").select(F.col("id").alias("a"), F.col("other").alias("b")))
-    known = classes.select("label", "vector", "id", "copies").join(counts, "id", "left").join(components, "id", "left")
-    known = known.select(F.col("label").alias("__label"), F.col("vector").alias("__vector"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-    joined = rows.select(kept).join(known, (F.col(label) == F.col("__label")) & (F.col(vector) == F.col("__vector")), "left")
+    known = classes.select("group", "key", "id", "copies").join(counts, "id", "left").join(components, "id", "left")
+    known = known.select(F.col("group").alias("__group"), F.col("key").alias("__key"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+    keyed = rows.select(*kept, F.when(_usable(vector, label), group).alias("__of_group"), key.alias("__of_key"))
+    joined = keyed.join(known, (F.col("__of_group") == F.col("__group")) & (F.col("__of_key") == F.col("__key")), "left")
     component = F.coalesce("component_id", F.col(id).cast("long"))
     return joined.select(*kept, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col(id), F.lit(True)).alias("kept"))
 

@@ -77,6 +77,31 @@ def test_linked_embeddings(spark, monkeypatch):
     assert embeddings.link_embeddings(table.where("false")).count() == 0
 
 
+def test_linked_embeddings_of_many_intervals(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(embeddings, "INTERVAL_BYTES", 100 * 4 * 40)
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(700, 40))
+    x = np.concatenate([base, base[:150] + rng.normal(size=(150, 40)) * 0.1, base[:30], base[:1] + rng.normal(size=(60, 40)) * 0.1]).astype(np.float32)
+    unit = x / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.98) & ~np.eye(len(x), dtype=bool)
+    component = groups(len(x), list(zip(*(i.tolist() for i in np.nonzero(near)), strict=True)))
+    table = spark.createDataFrame([(i, v.tolist(), "a") for i, v in enumerate(x)], "vec_id long, embedding array<float>, label string")
+    found = embeddings.link_embeddings(table).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(i, int(near[i].sum()), component[i]) for i in range(len(x))]
+
+
+def test_only_vectors_with_a_near_one_are_sent_whole(spark, monkeypatch):
+    sent = []
+    compare = embeddings.compare_vectors
+    monkeypatch.setattr(embeddings, "compare_vectors", lambda vectors, least: sent.append(vectors.count()) or compare(vectors, least))
+    x = np.random.default_rng(4).normal(size=(1500, 40))
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.concatenate([x, x[:20] * 2 + 0.01]))]
+    found = embeddings.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert found.where("n_links = 1").count() == 40
+    assert sent == [40]
+
+
 def test_repeated_bytes(spark):
     rng = np.random.default_rng(5)
     letters = list("abcdefgh é\n")
