@@ -10,6 +10,7 @@ before the cut to the first place after it where tokens certainly meet.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
@@ -35,6 +36,7 @@ _LONG_GAP = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{1000,}")
 CHUNK_BITS = 10  # a cut about every 1024 bytes
 PIECE = {"max_bytes": 4_000_000, "max_rows": 4096}
 CACHE_BYTES = 64_000_000
+ENTRY_BYTES = 500  # of a known chunk besides its tokens
 
 
 def read_vocabulary(path: str) -> dict:
@@ -60,7 +62,7 @@ class ChunkEncoder:
         self.unsplit = tiktoken.Encoding("unsplit", pat_str=r"(?s:.+)", mergeable_ranks=vocabulary["tokens"], special_tokens={})
         self.special = "all" if vocabulary["special"] else set()
         self.special_texts = tuple(vocabulary["special"])
-        self.chunks: OrderedDict[str, tuple[int, int, np.ndarray]] = OrderedDict()
+        self.chunks: OrderedDict[bytes, tuple[int, int, np.ndarray]] = OrderedDict()
         self.held = 0
         # A special token with a space inside could be cut in two; then texts are encoded whole.
         self.cuts = not any(" " in s for s in vocabulary["special"])
@@ -80,9 +82,11 @@ class ChunkEncoder:
 
     def _chunk(self, text: str) -> tuple[int, int, np.ndarray]:
         """First and last certain token start of a chunk, and the tokens between them (the same start if there is one or none)."""
-        known = self.chunks.get(text)
+        # A digest is far shorter than the chunk itself.
+        key = hashlib.blake2b(text.encode(), digest_size=16).digest()
+        known = self.chunks.get(key)
         if known is not None:
-            self.chunks.move_to_end(text)
+            self.chunks.move_to_end(key)
             return known
         first = _MEET.search(text)
         if first is None:
@@ -93,11 +97,11 @@ class ChunkEncoder:
             end = text.rfind(" ", 0, end)
         end = max(end, start)
         known = start, end, self._tokens(text[start:end])
-        self.chunks[text] = known
-        self.held += 2 * len(text) + known[2].nbytes
+        self.chunks[key] = known
+        self.held += ENTRY_BYTES + known[2].nbytes
         while self.held > CACHE_BYTES:
-            old, (_, _, tokens) = self.chunks.popitem(last=False)
-            self.held -= 2 * len(old) + tokens.nbytes
+            _, (_, _, tokens) = self.chunks.popitem(last=False)
+            self.held -= ENTRY_BYTES + tokens.nbytes
         return known
 
     def encode(self, chunks: list[str]) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from harmonia.llm.components import connected_components
 from harmonia.llm.tables import corpus_table, stored
-from harmonia.llm.texts import Fingerprints, flat, mixed, pieces, with_line_ends, word_spans
+from harmonia.llm.texts import flat, mixed, pieces, with_line_ends, word_fingerprints, word_spans
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 25, 5
@@ -41,7 +41,7 @@ def shingles(column: pa.Array, words: int = SHINGLE_WORDS) -> tuple[np.ndarray,
     if not len(start):
         return text, np.zeros(0, np.uint64)
     # Words are fingerprinted first, so that what stands between them does not count.
-    word = Fingerprints(data).of(start, end)
+    word = word_fingerprints(data, start, end)
     count = np.bincount(text, minlength=len(offsets) - 1)
     place = np.arange(len(text)) - np.concatenate([[0], np.cumsum(count)])[text]
     first = np.flatnonzero((place + words <= count[text]) | (place == 0))

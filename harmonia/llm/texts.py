@@ -15,6 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+NGRAM_ROWS = 32  # texts counted at once
+WORD_SLICE = 1 << 18  # bytes of text fingerprinted at once
+
+
 def flat(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and the offsets that cut them apart (NULL is empty)."""
     if isinstance(column, pa.ChunkedArray):
@@ -49,11 +53,17 @@ def ngram_counts(data: np.ndarray, offsets: np.ndarray, n: int, bits: int) -> np
     key = np.zeros(len(data) - n + 1, np.uint64)
     for i in range(n):
         key = (key << np.uint64(8)) | data[i : len(data) - n + 1 + i]
-    bucket = ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
-    lengths = np.diff(offsets)
-    row = np.repeat(np.arange(rows), lengths)[: len(key)]
-    inside = np.arange(len(key)) + n <= offsets[1:][row]
-    return np.bincount(row[inside] * buckets + bucket[inside], minlength=rows * buckets).reshape(rows, buckets).astype(np.float32)
+    counts = np.empty((rows, buckets), np.float32)
+    # Some rows at a time: the working arrays are several times as large as the counts.
+    for start in range(0, rows, NGRAM_ROWS):
+        ends = np.minimum(offsets[start : start + NGRAM_ROWS + 1], len(key))
+        own = key[ends[0] : ends[-1]]
+        bucket = ((own * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
+        row = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+        inside = np.arange(ends[0], ends[-1]) + n <= offsets[start + 1 :][row]
+        some = np.bincount(row[inside] * buckets + bucket[inside], minlength=(len(ends) - 1) * buckets)
+        counts[start : start + NGRAM_ROWS] = some.reshape(-1, buckets)
+    return counts
 
 
 # Odd multipliers for polynomial fingerprints modulo 2**64, and their inverses.
@@ -90,6 +100,16 @@ class Fingerprints:
             return mixed((self.sums[end] - self.sums[start]) * self.inverse[start] + (end - start).astype(np.uint64))
 
 
+def word_fingerprints(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Fingerprints of successive words, with working memory for a slice of the text instead of all of it."""
+    out, a = np.empty(len(start), np.uint64), 0
+    while a < len(start):
+        b = max(int(np.searchsorted(end, start[a] + WORD_SLICE, "right")), a + 1)
+        out[a:b] = Fingerprints(data[start[a] : end[b - 1]]).of(start[a:b] - start[a], end[a:b] - start[a])
+        a = b
+    return out
+
+
 def with_line_ends(column: pa.Array) -> pa.Array:
     """Every text followed by a line break, so that words of neighbours in a flat array stay apart."""
     texts = pc.fill_null(column.cast(pa.large_string()), "")

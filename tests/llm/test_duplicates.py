@@ -1,5 +1,6 @@
 """Near-duplicate documents and embeddings, and repeated passages, against plain comparisons of all pairs."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from harmonia.llm import embeddings, minhash, repeated_text
 from harmonia.llm.components import connected_components
+from harmonia.llm.texts import flat, ngram_counts
 
 
 def groups(n, links):
@@ -187,3 +189,20 @@ def test_similar_sets_always_meet(spark):
     met = {tuple(r) for r in minhash.meeting_pairs(minhash.rare_elements(rows, 0.8).withColumn("component", F.col("id")), 0.8).collect()}
     similar = {(i, j) for j in range(len(sets)) for i in range(j) if len({*sets[i]} & {*sets[j]}) / len({*sets[i]} | {*sets[j]}) >= 0.8}
     assert len(similar) > 20 and similar <= met
+
+
+def test_working_memory_stays_near_the_size_of_the_texts():
+    texts = pa.array([" ".join(["consideration"] * 200 + [f"number{i}"]) for i in range(1000)])
+    size = texts.nbytes
+
+    def peak(run):
+        tracemalloc.start()
+        run()
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(lambda: minhash.shingles(texts)) < 15 * size
+    data, offsets = flat(texts[:256])
+    counts = 256 * 4 * 2**14
+    assert peak(lambda: ngram_counts(data, offsets, 3, 14)) < 2 * counts + 20 * len(data)
