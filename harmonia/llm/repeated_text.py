@@ -160,14 +160,16 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     earliest = [F.min(F.struct("doc", "row", "first")).alias("earliest"), F.count("*").alias("n")]
     places = stored(shared(ranked_places(rows, length)), "ranked-places")
     ranks = stored(places.groupBy("rank", "context").agg(*earliest), "ranks")
-    whole = all_but_first(places, ranks).select("doc", "row", "first", "last")
+    # What is found is written before the texts are joined with it, so the shuffles behind it are gone by then.
+    whole = stored(all_but_first(places, ranks).select("doc", "row", "first", "last"), "repeated-places")
 
     unequal = ranks.groupBy("rank").agg(F.count("*").alias("contexts")).where("contexts > 1").select("rank")
     # The earliest of each context speaks for all with that context.
     by_row = ranks.join(unequal, "rank", "left_semi").groupBy("earliest.doc", "earliest.row").agg(F.collect_list("earliest.first").alias("firsts"))
     cores = stored(ranked_cores(with_row(rows, by_row).select("doc", "row", "text", "firsts"), length), "ranked-cores")
     strings = stored(ranked_strings(shared(cores)), "ranked-strings")
-    single = all_but_first(strings, strings.groupBy("rank", "context").agg(*earliest)).select("doc", "row", "first", F.col("first").alias("last"))
+    single = all_but_first(strings, strings.groupBy("rank", "context").agg(*earliest))
+    single = stored(single.select("doc", "row", "first", F.col("first").alias("last")), "repeated-strings")
     return whole.unionByName(single)
 
 

@@ -1,5 +1,6 @@
 """Near-duplicate documents and embeddings, and repeated passages, against plain comparisons of all pairs."""
 
+import time
 import tracemalloc
 from collections import Counter
 
@@ -124,6 +125,22 @@ def test_repeated_bytes(spark):
     assert repeated_text.remove_repeats(table.where("false")).count() == 0
 
 
+def test_finding_repeats_leaves_no_shuffle_files(spark):
+    def shuffles():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {x for x in files.split("\n") if "/shuffle_" in x}
+
+    passage = " ".join(map(str, range(1000, 1030)))
+    table = spark.createDataFrame([(i, f"{i} {passage} {i}") for i in range(20)], "doc_id long, text string")
+    rows, before = repeated_text.numbered(table.select(F.col("doc_id").alias("doc"), "text")), shuffles()
+    spans = repeated_text.repeated_spans(rows, 100)
+    ends = time.time() + 10  # files are removed in the background
+    while shuffles() - before and time.time() < ends:
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert {r.doc for r in spans.collect()} == set(range(1, 20))
+
+
 def test_repeats_do_not_depend_on_how_files_are_split(spark, tmp_path, monkeypatch):
     rng = np.random.default_rng(6)
     passage = "".join(rng.choice(list("abcdefgh "), 200))
