@@ -237,27 +237,28 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", lea
     classes = stored(signed.groupBy("key").agg(F.min("id").alias("id"), F.first("signature").alias("signature"), F.first("bands").alias("bands")), "classes")
     members = classes.select("id", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(shared, "band"), "band-members")
-
-    reach = members.groupBy("id").agg(F.sum("n").alias("reach"))
-    centres = members.join(reach, "id").groupBy("band").agg(F.max_by("id", F.struct("reach", "id")).alias("centre"))
-    pairs = members.join(centres, "band").where("id <> centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-    links = stored(similar_pairs(pairs, classes, docs, least), "similar-pairs")
-
-    groups = connected_components(links)
+    reaching = members.join(shared, "band").groupBy("id").agg(F.sum("n").alias("reach"), F.collect_list("band").alias("bands"))
+    members = stored(reaching.select("id", "reach", F.explode("bands").alias("band")), "band-members")
+
+    # Of members with equal reach the smallest id is the centre, so most links lead to it at once.
+    centres = members.groupBy("band").agg(F.max_by("id", F.struct("reach", -F.col("id"))).alias("centre"))
+    # Grouped by id, the pairs are distinct and lie where the join with the signatures needs them.
+    compared = members.join(centres, "band").where("id <> centre").groupBy("id").agg(F.collect_set("centre").alias("centres"))
+    pairs = compared.select(F.col("id").alias("a"), F.explode("centres").alias("b"))
+    groups = connected_components(similar_pairs(pairs, classes, docs, least))
     placed = members.select("band", "id").join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    parts = placed.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("main"))
-    undecided = stored(placed.join(parts.where("parts > 1"), "band").groupBy("id").agg(F.first("component").alias("component")), "undecided")
+    apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    undecided = stored(placed.join(apart, "band").groupBy("id").agg(F.first("component").alias("component")), "undecided")
     rare = stored(rare_elements(shingle_sets(docs.join(undecided, "id", "left_semi")), least).join(undecided, "id"), "rare-shingles")
     more = stored(similar_pairs(meeting_pairs(rare, least), classes, docs, least), "similar-pairs")
     if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+        groups = connected_components(groups.toDF("a", "b").unionByName(more))
 
     firsts = signed.join(classes.select("key", F.col("id").alias("first")), "key").select("id", "first")
     placed = firsts.join(groups.toDF("first", "component"), "first", "left").select("id", F.coalesce("component", "first").alias("first"))
-    # An id that several rows have belongs to one group.
-    least_of = placed.groupBy("id").agg(F.min("first").alias("class_id"))
-    return docs.select("id").distinct().join(least_of, "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id"))
+    # An id that several rows have belongs to one group; one without a word has no place yet.
+    every = placed.unionByName(docs.select("id", F.lit(None).cast("long").alias("first")))
+    return every.groupBy("id").agg(F.coalesce(F.min("first"), "id").alias("class_id"))
 
 
 def keep_one_of_each(docs: DataFrame, id: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from harmonia.llm import embeddings, minhash, repeated_text
+from harmonia.llm import components, embeddings, minhash, repeated_text
 from harmonia.llm.components import connected_components
 from harmonia.llm.texts import flat, ngram_counts
 
@@ -33,6 +33,15 @@ def test_components_of_chains_and_stars(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_links_that_are_stars_are_written_once(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, name, write=components.stored: written.append(name) or write(df, name))
+    links = [(i, 3) for i in range(4, 40)] + [(50, i) for i in range(51, 60)]
+    found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {i: 3 for i in range(3, 40)} | {i: 50 for i in range(50, 60)}
+    assert len(written) == 1
+
+
 def similarity(a, b):
     sets = [Counter(tuple(t.lower().split()[i : i + 5]) for i in range(max(1, len(t.split()) - 4))) for t in (a, b)]
     return sum((sets[0] & sets[1]).values()) / sum((sets[0] | sets[1]).values())
