@@ -4,10 +4,11 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from harmonia.llm import bpe, personal_data
+from harmonia.llm import bpe, personal_data, tables
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -122,3 +123,26 @@ def test_pipeline_stages_keep_the_columns(spark, tmp_path):
     assert out.columns == [*docs.columns, "token_ids", "lossless"]
     assert sorted((r.doc_id, r.lossless) for r in out.collect()) == [(i, True) for i in range(12)]
     assert all(os.path.isdir(p) for p in (tmp_path / "documents.parquet", tmp_path / "benchmark.parquet"))
+
+
+def test_pipeline_stages_pass_long_texts_in_small_batches(spark):
+    import corpus_pipeline
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], names=["n", "bytes"])
+
+    for name, stage in corpus_pipeline.STAGES[1:2] + corpus_pipeline.STAGES[3:]:
+        session = spark.newSession()
+        docs = session.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 1000) AS text")
+        stage(session, docs.limit(1), "")
+        found = docs.mapInArrow(sizes, "n long, bytes long").collect()
+        assert sum(r.n for r in found) == 3000, name
+        assert max(r.bytes for r in found) < 4_000_000, name
+
+
+def test_a_batch_limit_of_the_session_stays(spark):
+    session = spark.newSession()
+    session.conf.set(tables.BATCH_LIMIT, "1m")
+    tables.limit_batches(session)
+    assert session.conf.get(tables.BATCH_LIMIT) == "1m"
